@@ -48,7 +48,8 @@ def customer_clusters(
         for trait, (mean, deviation, varies) in zip(traits, moments)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, solver="row")
     model = kmeans.fit(repeatably_partitioned(points, ["customer_id"], count))
 
     spending = [tuple(centre) for centre in model.clusterCenters()]

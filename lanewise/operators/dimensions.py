@@ -37,15 +37,21 @@ def carrier_dim(source: DataFrame, **mapping: Column | str) -> DataFrame:
     return _conform(source, schemas.CARRIER, mapping)
 
 
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """The calendar's columns for a day. The ISO week stands beside the plain year, not its own."""
+    return {
+        "date": day,
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "month": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "iso_week": F.weekofyear(day),
+        "day_name": F.date_format(day, "EEEE"),
+    }
+
+
 def calendar_dim(spark: SparkSession, span: DateRange = CALENDAR) -> DataFrame:
-    """One row per day. The ISO week stands beside the calendar year, not the ISO year."""
+    """One row for each day of ``span``."""
     days = spark.range(max((span.last - span.first).days + 1, 0), numPartitions=1)
-    return days.select(F.date_add(F.lit(span.first), F.col("id").cast("int")).alias("date")).select(
-        "date",
-        F.year("date").alias("year"),
-        F.quarter("date").alias("quarter"),
-        F.month("date").alias("month"),
-        F.date_format("date", "MMMM").alias("month_name"),
-        F.weekofyear("date").alias("iso_week"),
-        F.date_format("date", "EEEE").alias("day_name"),
-    )
+    day = F.date_add(F.lit(span.first), F.col("id").cast("int"))
+    return days.withColumns(calendar_attributes(day)).drop("id")

@@ -1,7 +1,6 @@
 """Any measures under any grouping, filter and period of the star, in one pass over the fact."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +9,23 @@ from pyspark.sql import functions as F
 from lanewise.domain import DateRange
 from lanewise.functions.dates import period_start
 from lanewise.functions.measures import MEASURES, OF_ORDERS, OF_SUBTOTALS, Measure, Totals
+from lanewise.operators.dimensions import calendar_attributes
 from lanewise.operators.periods import PERIOD, SeriesTotals, fill_periods
 from lanewise.operators.star import Star, join_star, ordered_within
+from lanewise.sources import schemas
 
 Measures = Iterable[str | Measure] | Mapping[str, str | Measure | Column]
 Grouping = Sequence[str] | Mapping[str, str | Column]
 Slicers = Mapping[str, Any | Callable[[Column], Column]]
 
+# The calendar's columns that have a single value throughout a period of each grain.
+_PERIOD_ATTRIBUTES = {
+    "year": ["year"],
+    "quarter": ["year", "quarter"],
+    "month": ["year", "quarter", "month", "month_name"],
+    "day": schemas.CALENDAR.names,
+}
+
 
 def evaluate_measures(
     star: Star,
@@ -48,25 +57,27 @@ def evaluate_over_time(
     """Measures for each group and each day, month, quarter or year, starting on ``period_start``.
 
     Here measures may look back to last year or to 1 January. Every period of the calendar gets a
-    row, with or without orders, and orders outside the calendar don't count. ``period`` chooses
-    the whole periods that are shown, and never cuts off what they look back to. The other
-    arguments are those of :func:`evaluate_measures`.
+    row, with or without orders, and orders outside the calendar don't count. ``period``, and
+    filters on calendar columns that whole periods share, choose the periods that are shown and
+    never cut off what they look back to. The arguments are those of :func:`evaluate_measures`.
     """
-    span = _look_back(star.span, period) if period else star.span
-    orders, keys = _sliced(star, by, where, span)
+    start = period_start("order_date", grain).alias(PERIOD)
+    on_orders = dict(where or {})
+    on_periods = {n: on_orders.pop(n) for n in _PERIOD_ATTRIBUTES[grain] if n in on_orders}
+    orders, keys = _sliced(star, by, on_orders, star.span)
     chosen = _by_name(measures)
     direct = [value.alias(name) for name, value in chosen.items() if isinstance(value, Column)]
 
     # The optimizer drops the totals that no chosen measure reads, along with their columns.
-    totals = orders.groupBy(*keys, period_start("order_date", grain).alias(PERIOD)).agg(
-        *OF_ORDERS.columns(), *direct
-    )
+    totals = orders.groupBy(*keys, start).agg(*OF_ORDERS.columns(), *direct)
     per_row = {
         name: F.col(name) if isinstance(value, Column) else value for name, value in chosen.items()
     }
-    series = fill_periods(totals, keys, grain, span).select(
+    series = fill_periods(totals, keys, grain, star.span).select(
         *keys, PERIOD, *_columns(per_row, SeriesTotals(keys, grain))
     )
+    for name, choice in on_periods.items():
+        series = series.where(_condition(calendar_attributes(F.col(PERIOD))[name], choice))
     if not period:
         return series
     first_shown = period_start(F.lit(period.first), grain)
@@ -103,13 +114,6 @@ def evaluate_subtotals(
     )
 
 
-def _look_back(calendar: DateRange, period: DateRange) -> DateRange:
-    """The part of the calendar that the measures of ``period`` can read."""
-    first = max(calendar.first, date(period.first.year - 1, 1, 1))
-    last = min(calendar.last, date(period.last.year, 12, 31))
-    return DateRange(first, last) if first <= last else calendar
-
-
 def _by_name(measures: Measures) -> dict[str, Measure | Column]:
     if not isinstance(measures, Mapping):
         measures = {item if isinstance(item, str) else item.__name__: item for item in measures}

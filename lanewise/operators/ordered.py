@@ -14,7 +14,7 @@ negate a number to sort it descending.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,11 +22,10 @@ from lanewise.functions.arithmetic import as_column
 
 Aggregate = tuple[Callable[[Column], Column], Column | str]
 
-# More blocks than shuffle partitions even out the luck of hashing them to tasks.
-_BLOCKS_PER_PARTITION = 4
+# There is one block for each shuffle partition, up to this many.
 _MAX_BLOCKS = 16_384
 # Keys drawn for each block to find its bounds. Every block but the last holds at least as many.
-_KEYS_PER_BLOCK = 64
+_KEYS_PER_BLOCK = 100
 
 _KEY, _BLOCK, _LAST_GROUP, _OWN = "_sort_key", "_block", "_last_group", "_own"
 _EXACT_JSON = {
@@ -36,9 +35,10 @@ _EXACT_JSON = {
 
 
 class _Blocks(NamedTuple):
-    """Rows with their block number, and the names of the columns that order a group."""
+    """Rows with their block, the number of blocks, and the columns that order a group."""
 
     rows: DataFrame
+    number: int
     order: list[str]
 
 
@@ -107,13 +107,18 @@ def _over_blocks(
     """Hand each block's lead-in rows to the next block, and window the blocks one by one."""
     handed_on = lead_in.withColumns({_BLOCK: F.col(_BLOCK) + 1, _OWN: F.lit(False)})
     own = blocks.rows.drop(_KEY, _LAST_GROUP).withColumn(_OWN, F.lit(True))
-    frame: WindowSpec = (
+    frame = (
         Window.partitionBy(*by, _BLOCK)
         .orderBy(_OWN, *blocks.order)
         .rowsBetween(frame_start, Window.currentRow)
     )
     results = {name: fn(F.col(name)).over(frame) for name, (fn, _) in aggregates.items()}
-    return own.unionByName(handed_on, allowMissingColumns=True).withColumns(results).where(_OWN)
+    return (
+        own.unionByName(handed_on, allowMissingColumns=True)
+        .repartitionById(blocks.number, F.col(_BLOCK))
+        .withColumns(results)
+        .where(_OWN)
+    )
 
 
 def _cut(
@@ -147,7 +152,7 @@ def _cut(
     last_group = F.get(constant(bounds)["group"], block)
     found = F.array(F.struct(block.alias("_found"), last_group.alias(_LAST_GROUP)))
     placed = keyed.select("*", F.inline(found)).drop(_BLOCK).withColumnRenamed("_found", _BLOCK)
-    return _Blocks(placed, names)
+    return _Blocks(placed, len(bounds) + 1, names)
 
 
 def _block_bounds(keys: DataFrame, keys_per_block: int) -> list[str]:
@@ -157,7 +162,7 @@ def _block_bounds(keys: DataFrame, keys_per_block: int) -> list[str]:
     blocks. They decide how evenly the work is spread and have no bearing on the result.
     """
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS) * keys_per_block
+    wanted = min(partitions, _MAX_BLOCKS) * keys_per_block
     total = keys.count()
     if total <= keys_per_block:
         return []

@@ -101,7 +101,7 @@ def lane_regime_changes(fact: DataFrame, criteria: ShiftCriteria = ShiftCriteria
     """The dates from which a lane's late rate stayed at a new level, with the levels on each side.
 
     Seasonal peaks, storms and outages are set aside first: they are the weeks in which the whole
-    network, the lane's region, its carrier or the lane itself strayed from the median of the
+    network, the lane's region, its carrier or the lane itself rose above the median of the
     surrounding months. A median follows a lasting step, so the weeks after a real change stay.
     Deliveries and rates in the result are those of the remaining, ordinary weeks.
     """
@@ -142,7 +142,7 @@ def _unusual_weeks(days: DataFrame, scope: Sequence[str], criteria: ShiftCriteri
     noise = SIGMAS * F.sqrt(trials * usual * (1 - usual) + 1)
     return (
         weeks.withColumn("usual_rate", F.percentile(events / trials, 0.5).over(surrounding))
-        .where(F.abs(events - trials * usual) > F.greatest(noise, trials * criteria.min_shift))
+        .where(events - trials * usual > F.greatest(noise, trials * criteria.min_shift))
         .select(*scope, "week")
     )
 

@@ -14,10 +14,14 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
 }
+_LINE_END = "\n"
+# Spark would otherwise cut times off at the millisecond.
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # A file that may hold quoted line breaks can't be split, so files are kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
@@ -29,7 +33,9 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     ``headers`` maps column names to the names that the files should carry.
     """
     writer = rows.withColumnsRenamed(dict(headers or {})).write.format("csv")
-    writer = writer.options(**DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = writer.options(
+        **DIALECT, lineSep=_LINE_END, timestampNTZFormat=_TIMESTAMP, maxRecordsPerFile=_ROWS_PER_FILE
+    )
     versions.publish(writer, versions.next_snapshot_folder(rows.sparkSession, path))
 
 
@@ -50,6 +56,10 @@ def read_csv(
     reader = spark.read.schema(schemas.declare(**file_types)).options(
         **DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(versions.latest_folder(spark, path)).select(
+    folder = versions.latest_folder(spark, path)
+    if folder != path:
+        # Only files from elsewhere need their line ending guessed, which costs them any NULs.
+        reader = reader.option("lineSep", _LINE_END)
+    return reader.csv(folder).select(
         *[F.col(in_file[field.name]).cast(field.dataType).alias(field.name) for field in schema]
     )

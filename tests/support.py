@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from lanewise import catalog
 from lanewise.operators.cleaning import clean_orders
-from lanewise.sources import schemas
+from lanewise.sources import schemas, versions
 
 
 def day(text: str, plus: int = 0) -> date:
@@ -86,6 +86,19 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def stop_after_write(monkeypatch, count: int) -> None:
+    """Make the job fail right after its ``count``-th table write has been published."""
+    publish, folders = versions.publish, []
+
+    def publish_and_stop(writer, folder):
+        publish(writer, folder)
+        folders.append(folder)
+        if len(folders) == count:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(versions, "publish", publish_and_stop)
+
+
 def query(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, over the input tables and the cleaned orders of a folder."""
     return run_sql(data_dir, catalog.over_cleaned_orders(statement))
