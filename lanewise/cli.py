@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise import catalog
 from lanewise.domain import DateRange
 from lanewise.plans.dashboard.kpis import register_views
+from lanewise.plans.staging.csv_import import import_csv
 from lanewise.session import build_session
 from lanewise.sources.csv_files import write_csv
 from lanewise.sources.tables import store
@@ -28,7 +29,14 @@ def date_range(text: str) -> DateRange:
 
 
 # How an option's text becomes its value. Options of any other type are given as JSON.
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat, DateRange: date_range, Pace: Pace}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    DateRange: date_range,
+    Pace: Pace,
+}
 
 
 def query_star(spark: SparkSession, data_dir: str, statement: str = "SHOW VIEWS") -> DataFrame:
@@ -50,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="lanewise", description="Shipment analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in [*catalog.jobs().values(), catalog.Job("sql", query_star)]:
+    tools = [catalog.Job("sql", query_star), catalog.Job("import_csv", import_csv)]
+    for job in [*catalog.jobs().values(), *tools]:
         command = commands.add_parser(
             job.name, help=job.purpose.replace("%", "%%"), description=inspect.getdoc(job.run)
         )
@@ -58,9 +67,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables, or of a warehouse")
         for option in job.options:
             command.add_argument(
-                f"--{option.name.replace('_', '-')}", type=_reader(option), default=option.default
+                f"--{option.name.replace('_', '-')}",
+                type=_reader(option),
+                default=option.default,
+                required=option.default is option.empty,
             )
-        command.add_argument("--save", metavar="PATH", help="write the result instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="where to write the result")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="of --save")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show")
     return parser
@@ -70,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     chosen = build_parser().parse_args(arguments)
     options = {option.name: getattr(chosen, option.name) for option in chosen.job.options}
-    result = chosen.job.run(build_session(f"lanewise {chosen.job.name}"), chosen.data_dir, **options)
+    spark = build_session(f"lanewise {chosen.job.name}")
+    result = chosen.job.run(spark, chosen.data_dir, **options)
     if chosen.save:
         _WRITERS[chosen.format](result, chosen.save)
     else:

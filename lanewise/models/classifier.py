@@ -41,15 +41,16 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str, p
     prior = spark.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    cells = materialize(counts.unionByName(prior, allowMissingColumns=True))
-    cell_count, example_count = cells.agg(F.count("*"), F.sum("count")).first()
-
     hasher = FeatureHasher(
         inputCols=list(features),
         categoricalCols=list(features),
         numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
+    hashed = hasher.transform(counts.unionByName(prior, allowMissingColumns=True))
+    cells = materialize(hashed.withColumn("cell", F.xxhash64("features")).drop(*features))
+    cell_count, example_count = cells.agg(F.count("*"), F.sum("count")).first()
+
     regression = LogisticRegression(
         family="binomial",
         weightCol="count",
@@ -57,8 +58,8 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str, p
         standardization=False,
         tol=1e-4,
     )
-    hashed = repeatably_partitioned(hasher.transform(cells), [*features, "label"], cell_count)
-    model = PipelineModel([hasher, regression.fit(hashed)])
+    fitted = regression.fit(repeatably_partitioned(cells, ["cell", "label", "count"], cell_count))
+    model = PipelineModel([hasher, fitted])
 
     folder = versions.next_snapshot_folder(spark, path)
     model.save(folder)
@@ -68,4 +69,5 @@ def train_classifier(examples: DataFrame, features: Sequence[str], label: str, p
 def predict_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add the column ``name``: the outcome's chance under the model last stored at ``path``."""
     model = PipelineModel.load(versions.latest_folder(rows.sparkSession, path))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    chance = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, chance.alias(name))

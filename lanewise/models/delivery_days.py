@@ -20,7 +20,7 @@ _MIN_EXAMPLES_BEYOND = 15
 
 
 def _days_quantile(star: Star, share: float, model_path: str, cutoff: date) -> DataFrame:
-    """Deliveries from ``cutoff`` on, with the ``days`` within which ``share`` of their like came."""
+    """Deliveries from ``cutoff`` on, with the ``days`` in which ``share`` of their like came."""
     # From the strongest influence to the weakest, which is the order in which groups narrow.
     used = {
         "service": F.col("sla_days"),
@@ -58,7 +58,10 @@ def promise_days(
 
 
 def run_transit_days_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Train, store and apply a model of the days that a delivery takes."""
     path = f"{output_folder(spark, output_dir)}/models/transit_days"
@@ -66,7 +69,10 @@ def run_transit_days_model(
 
 
 def run_promise_days_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Train, store and apply a model of the shortest promise that meets the on-time target."""
     path = f"{output_folder(spark, output_dir)}/models/promise_days"

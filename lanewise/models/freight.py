@@ -37,7 +37,8 @@ def impute_freight(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF)
         "destination": F.col("dest_region"),
     }
     kept = ["order_id", "sales_amount", "shipping_cost", "product_cost"]
-    past, recent = features.split_by_date(join_product(star.fact, star.products), used, kept, cutoff)
+    orders = join_product(star.fact, star.products)
+    past, recent = features.split_by_date(orders, used, kept, cutoff)
     known, cost = past.dropna(subset="shipping_cost"), _three_digits(F.col("shipping_cost"))
     train_quantile_tree(known, list(used), cost, 0.5, _MIN_EXAMPLES, model_path)
 
@@ -52,7 +53,10 @@ def impute_freight(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF)
 
 
 def run_freight_cost_imputation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Estimate freight costs, so that orders without one no longer drop out of the margin."""
     path = f"{output_folder(spark, output_dir)}/models/freight_cost"

@@ -45,7 +45,10 @@ def cancellation_risk(star: Star, model_path: str, cutoff: date = TRAINING_CUTOF
 
 
 def run_late_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Train, store and apply a model of the chance that a delivery misses its promise."""
     path = f"{output_folder(spark, output_dir)}/models/late_risk"
@@ -53,7 +56,10 @@ def run_late_risk_model(
 
 
 def run_cancellation_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Train, store and apply a model of the chance that an order is cancelled."""
     path = f"{output_folder(spark, output_dir)}/models/cancellation_risk"

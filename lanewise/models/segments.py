@@ -37,7 +37,12 @@ def customer_clusters(
     own, and all four traits are standardised so that they weigh the same.
     """
     profiles = materialize(customer_profiles(fact, as_of))
-    traits = [F.log("total_sales"), F.log("total_orders"), F.col("recency_days"), F.col("late_share")]
+    traits = [
+        F.log("total_sales"),
+        F.log("total_orders"),
+        F.col("recency_days"),
+        F.col("late_share"),
+    ]
     spreads = [F.struct(F.avg(t), F.stddev_pop(t), F.min(t) < F.max(t)) for t in traits]
     count, *moments = profiles.agg(F.count("*"), *spreads).first()
     if not count:

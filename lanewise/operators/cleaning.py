@@ -7,7 +7,7 @@ from lanewise.domain import UNKNOWN_STATUS
 from lanewise.functions import shipments
 from lanewise.functions.dates import parse_date
 from lanewise.operators.ordered import number_rows
-from lanewise.operators.relational import first_per_group
+from lanewise.operators.relational import computed_once, first_per_group
 from lanewise.sources.schemas import DATE_COLUMNS, RECORD
 
 ARRIVAL = "ingest_seq"
@@ -30,7 +30,7 @@ def filter_valid(records: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The raw records that can be booked, with their dates parsed."""
-    return filter_valid(normalize_dates(records))
+    return filter_valid(computed_once(normalize_dates(records), "order_date"))
 
 
 def _earliest_first(arrival: str | None) -> list[str]:

@@ -110,7 +110,7 @@ def _solve_directly(
     absorbed = (
         join_on_values(profiles, many, ["level"])
         .select("profile", "surplus", "weight")
-        .mapInArrow(partial(_absorbed_by_wide_levels, size), "row int, column int, value double")
+        .mapInArrow(partial(_absorbed_by_wide_levels, size), "row long, column long, value double")
     )
     row, column, value = _arrays(absorbed.groupBy("row", "column").sum("value"))
     system[row, column] -= value
@@ -146,9 +146,7 @@ def _absorbed_by_wide_levels(
         dense[:, size] = batch["surplus"].to_numpy()
         absorbed += (dense[:, :size].T / batch["weight"].to_numpy()) @ dense
     row, column = np.nonzero(absorbed)
-    yield pa.record_batch(
-        {"row": row.astype("int32"), "column": column.astype("int32"), "value": absorbed[row, column]}
-    )
+    yield pa.record_batch({"row": row, "column": column, "value": absorbed[row, column]})
 
 
 def _solve_iteratively(

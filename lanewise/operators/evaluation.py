@@ -102,6 +102,7 @@ def evaluate_subtotals(
     orders, keys = _sliced(star, by, where, period)
     finest = orders.groupBy(*keys).agg(*OF_ORDERS.columns())
     if total_if_empty:
+        # A row of nulls adds nothing to any total; groups that hold nothing else are dropped below.
         blank = orders.sparkSession.range(1, numPartitions=1).select()
         finest = finest.unionByName(blank, allowMissingColumns=True)
     levels = finest.cube(*keys) if cube else finest.rollup(*keys)

@@ -17,16 +17,20 @@ def purchase_sequence(orders: DataFrame) -> DataFrame:
     return number_rows(orders, ["customer_id"], order_sequence(), "purchase_seq")
 
 
-def moving_avg_delivery(orders: DataFrame, rows: int = MOVING_AVERAGE_ORDERS) -> DataFrame:
+def moving_avg_delivery(
+    orders: DataFrame, rows: int = MOVING_AVERAGE_ORDERS, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``moving_avg_days``: the mean lead time of the carrier's last ``rows`` orders.
 
-    An undelivered order takes a place in the window but is not averaged.
+    An undelivered order takes a place in the window but is not averaged. ``source`` may name a
+    table of the same orders that is cheaper to scan.
     """
     windowed = trailing(
         orders,
         ["carrier_id"],
         order_sequence(),
         rows,
+        source,
         _days=(F.sum, "actual_days"),
         _deliveries=(F.count, "actual_days"),
     )
@@ -36,7 +40,8 @@ def moving_avg_delivery(orders: DataFrame, rows: int = MOVING_AVERAGE_ORDERS) ->
 
 def with_sequence_columns(orders: DataFrame) -> DataFrame:
     """Add both columns that depend on an order's predecessors."""
-    return moving_avg_delivery(purchase_sequence(materialize(orders)))
+    stored = materialize(orders)
+    return moving_avg_delivery(purchase_sequence(stored), source=stored)
 
 
 def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:

@@ -2,23 +2,26 @@
 
 A plain window sorts a whole group in one task, and one carrier, or the guest account, can hold a
 third of all orders. Here the rows are cut into blocks of about equal size along the sort key
-``(*by, *order)``, so a hot group spreads over many blocks. Each block is handed a few lead-in
-rows that stand for everything before it, and is then windowed on its own. The full rows are
-shuffled once, as they would be for the plain window, and the result is exactly the same.
+``(*by, *order)``, so a hot group spreads over many tasks. Each block is handed a few lead-in rows
+that stand for everything before it, and is then windowed on its own. The full rows are shuffled
+once, as they would be for the plain window, and the result is exactly the same.
 
-The input is scanned several times, mostly for its key columns alone, so it should be a stored or
-materialized table. Sort keys ascend, with nulls first, and must tell the rows of a group apart;
-negate a number to sort it descending.
+The blocks' bounds and the lead-in rows take further scans of just the columns involved, so the
+input should be a stored or materialized table. If it is costly to compute, pass as ``source`` a
+table that has the same rows in those columns.
+
+Sort keys ascend, with nulls first, and must tell the rows of a group apart. Negate a number to
+sort it descending.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lanewise.functions.arithmetic import as_column
+from lanewise.operators.relational import computed_once, top_per_group
 
 Aggregate = tuple[Callable[[Column], Column], Column | str]
 
@@ -27,42 +30,41 @@ _MAX_BLOCKS = 16_384
 # Keys drawn for each block to find its bounds. Every block but the last holds at least as many.
 _KEYS_PER_BLOCK = 100
 
-_KEY, _BLOCK, _LAST_GROUP, _OWN = "_sort_key", "_block", "_last_group", "_own"
+_KEY, _BLOCK, _OWN = "_sort_key", "_block", "_own"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
-class _Blocks(NamedTuple):
-    """Rows with their block, the number of blocks, and the columns that order a group."""
-
-    rows: DataFrame
-    number: int
-    order: list[str]
-
-
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **aggregates: Aggregate
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    source: DataFrame | None = None,
+    **aggregates: Aggregate,
 ) -> DataFrame:
     """Add aggregates over each row and all that precede it in its group.
 
     An aggregate is a pair of a function and its input. The function must be able to combine its
     own results, as ``F.sum``, ``F.min`` and ``F.max`` do. Without ``by`` all rows form one group.
     """
-    blocks = _cut(rows, by, order, aggregates, _KEYS_PER_BLOCK)
-    runs_on = F.col(_KEY)["group"].eqNullSafe(F.col(_LAST_GROUP))
-    subtotals = blocks.rows.groupBy(_BLOCK, _LAST_GROUP).agg(
-        *[fn(F.when(runs_on, F.col(name))).alias(name) for name, (fn, _) in aggregates.items()]
-    )
-    so_far = Window.partitionBy(_LAST_GROUP).orderBy(_BLOCK)
-    lead_in = subtotals.select(
-        _BLOCK,
-        *[F.col(_LAST_GROUP)[name].alias(name) for name in by],
-        *[fn(F.col(name)).over(so_far).alias(name) for name, (fn, _) in aggregates.items()],
+    blocks = _Blocks(rows if source is None else source, by, order, aggregates, _KEYS_PER_BLOCK)
+    # Only one group can run on from a block into the next, and one row sums up its past.
+    group = F.col("_group")
+    runs_on = F.col(_KEY)["group"].eqNullSafe(blocks.group_at_end())
+    so_far = Window.partitionBy(group).orderBy(_BLOCK)
+    lead_in = (
+        blocks.source.groupBy(_BLOCK)
+        .agg(*[fn(F.when(runs_on, F.col(name))).alias(name) for name, fn in blocks.functions])
+        .withColumn("_group", blocks.group_at_end())
+        .select(
+            _BLOCK,
+            *[group[name].alias(name) for name in by],
+            *[fn(F.col(name)).over(so_far).alias(name) for name, fn in blocks.functions],
+        )
     )
-    windowed = _over_blocks(blocks, lead_in, by, aggregates, Window.unboundedPreceding)
-    return windowed.select(*rows.columns, *aggregates)
+    return blocks.window(rows, lead_in, Window.unboundedPreceding)
 
 
 def trailing(
@@ -70,6 +72,7 @@ def trailing(
     by: Sequence[str],
     order: Sequence[Column | str],
     length: int,
+    source: DataFrame | None = None,
     **aggregates: Aggregate,
 ) -> DataFrame:
     """Add aggregates over each row and the ``length - 1`` that precede it in its group.
@@ -78,16 +81,12 @@ def trailing(
     """
     if length < 1:
         raise ValueError("A trailing window holds at least one row")
-    blocks = _cut(rows, by, order, aggregates, max(_KEYS_PER_BLOCK, length))
-    backwards = Window.partitionBy(_BLOCK).orderBy(*map(F.desc, [*by, *blocks.order]))
-    lead_in = (
-        blocks.rows.select(_BLOCK, *by, *blocks.order, *aggregates)
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") < length)
-        .drop("_from_end")
-    )
-    windowed = _over_blocks(blocks, lead_in, by, aggregates, 1 - length)
-    return windowed.select(*rows.columns, *aggregates)
+    # No block is shorter than the window, so the end of one block is all that the next one needs.
+    min_rows = max(_KEYS_PER_BLOCK, length)
+    blocks = _Blocks(rows if source is None else source, by, order, aggregates, min_rows)
+    keys = [*by, *blocks.order]
+    ends = top_per_group(blocks.source, [_BLOCK], [F.desc(key) for key in keys], length - 1, "_n")
+    return blocks.window(rows, ends.select(_BLOCK, *keys, *aggregates), 1 - length)
 
 
 def number_rows(
@@ -97,76 +96,83 @@ def number_rows(
     return running(rows, by, order, **{name: (F.sum, F.lit(1))})
 
 
-def _over_blocks(
-    blocks: _Blocks,
-    lead_in: DataFrame,
-    by: Sequence[str],
-    aggregates: dict[str, Aggregate],
-    frame_start: int,
-) -> DataFrame:
-    """Hand each block's lead-in rows to the next block, and window the blocks one by one."""
-    handed_on = lead_in.withColumns({_BLOCK: F.col(_BLOCK) + 1, _OWN: F.lit(False)})
-    own = blocks.rows.drop(_KEY, _LAST_GROUP).withColumn(_OWN, F.lit(True))
-    frame = (
-        Window.partitionBy(*by, _BLOCK)
-        .orderBy(_OWN, *blocks.order)
-        .rowsBetween(frame_start, Window.currentRow)
-    )
-    results = {name: fn(F.col(name)).over(frame) for name, (fn, _) in aggregates.items()}
-    return (
-        own.unionByName(handed_on, allowMissingColumns=True)
-        .repartitionById(blocks.number, F.col(_BLOCK))
-        .withColumns(results)
-        .where(_OWN)
-    )
+class _Blocks:
+    """A division of the sort key's range into blocks, fitted to the rows of ``source``.
 
+    The bounds are constants of the plan. A row's block thus follows from its values alone, and is
+    the same in every scan and in every retry of a task.
+    """
 
-def _cut(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    aggregates: dict[str, Aggregate],
-    keys_per_block: int,
-) -> _Blocks:
-    """Give each row its block, and the one group that may run on into the following block."""
-    names = [key if isinstance(key, str) else f"_order_{i}" for i, key in enumerate(order)]
-    inputs = {name: as_column(value) for name, (_, value) in aggregates.items()}
-    group = F.struct(*by) if by else F.lit(0)
-    keyed = rows.withColumns(dict(zip(names, map(as_column, order))) | inputs).withColumns(
-        {_KEY: F.struct(group.alias("group"), *names), _BLOCK: F.lit(0)}
-    )
-    bounds = _block_bounds(keyed.select(_KEY), keys_per_block)
-    array_type = ArrayType(keyed.schema[_KEY].dataType)
-
-    def constant(keys: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), array_type, _EXACT_JSON)
-
-    # A binary search of the bounds, which finds the block's number one bit at a time.
-    block = F.col(_BLOCK)
-    for bit in reversed(range(len(bounds).bit_length())):
-        midpoints = constant(bounds[(1 << bit) - 1 :: 2 << bit])
-        is_beyond = F.get(midpoints, block) <= F.col(_KEY)
-        keyed = keyed.withColumn(_BLOCK, block * 2 + F.when(is_beyond, 1).otherwise(0))
-
-    # Generating the two columns keeps the optimizer from copying the search into later filters.
-    last_group = F.get(constant(bounds)["group"], block)
-    found = F.array(F.struct(block.alias("_found"), last_group.alias(_LAST_GROUP)))
-    placed = keyed.select("*", F.inline(found)).drop(_BLOCK).withColumnRenamed("_found", _BLOCK)
-    return _Blocks(placed, len(bounds) + 1, names)
-
-
-def _block_bounds(keys: DataFrame, keys_per_block: int) -> list[str]:
-    """The first key of each block after the first, in ascending order, as JSON.
-
-    The bounds are quantiles of a random draw of keys, whose size is limited by the number of
-    blocks. They decide how evenly the work is spread and have no bearing on the result.
+    def __init__(
+        self,
+        source: DataFrame,
+        by: Sequence[str],
+        order: Sequence[Column | str],
+        aggregates: dict[str, Aggregate],
+        min_rows: int,
+    ):
+        self.by = by
+        self.order = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
+        self.functions = [(name, function) for name, (function, _) in aggregates.items()]
+        self._inputs = dict(zip(self.order, map(as_column, order))) | {
+            name: as_column(value) for name, (_, value) in aggregates.items()
+        }
+        keys = self._keyed(source).select(_KEY)
+        self._key_type = keys.schema[_KEY].dataType
+        self._bounds = _quantiles_as_json(keys, min_rows)
+        self.source = self._placed(source)
+
+    def group_at_end(self) -> Column:
+        """The group in which a row's block ends and the next one begins."""
+        return F.get(self._constant(self._bounds)["group"], F.col(_BLOCK))
+
+    def window(self, rows: DataFrame, lead_in: DataFrame, frame_start: int) -> DataFrame:
+        """Hand each block's lead-in rows to the next block, and window the blocks one by one."""
+        own = self._placed(rows).drop(_KEY).withColumn(_OWN, F.lit(True))
+        handed_on = lead_in.withColumns({_BLOCK: F.col(_BLOCK) + 1, _OWN: F.lit(False)})
+        frame = (
+            Window.partitionBy(*self.by, _BLOCK)
+            .orderBy(_OWN, *self.order)
+            .rowsBetween(frame_start, Window.currentRow)
+        )
+        results = {name: function(F.col(name)).over(frame) for name, function in self.functions}
+        return (
+            own.unionByName(handed_on, allowMissingColumns=True)
+            .repartitionById(len(self._bounds) + 1, F.col(_BLOCK))
+            .withColumns(results)
+            .where(_OWN)
+            .select(*rows.columns, *results)
+        )
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        group = F.struct(*self.by) if self.by else F.lit(0)
+        key = F.struct(group.alias("group"), *self.order)
+        return rows.withColumns(self._inputs).withColumn(_KEY, key)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Find each row's block by a binary search of the bounds, one bit of its number a step."""
+        rows, block = self._keyed(rows).withColumn(_BLOCK, F.lit(0)), F.col(_BLOCK)
+        for bit in reversed(range(len(self._bounds).bit_length())):
+            midpoints = self._constant(self._bounds[(1 << bit) - 1 :: 2 << bit])
+            is_beyond = F.get(midpoints, block) <= F.col(_KEY)
+            rows = rows.withColumn(_BLOCK, block * 2 + F.when(is_beyond, 1).otherwise(0))
+        return computed_once(rows, _BLOCK)
+
+    def _constant(self, keys: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), _EXACT_JSON)
+
+
+def _quantiles_as_json(keys: DataFrame, spacing: int) -> list[str]:
+    """Every ``spacing``-th of a sorted random draw of keys, about one per shuffle partition.
+
+    The draw decides how evenly the work is spread, and has no bearing on the result.
     """
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions, _MAX_BLOCKS) * keys_per_block
+    wanted = min(partitions, _MAX_BLOCKS) * spacing
     total = keys.count()
-    if total <= keys_per_block:
+    if total <= spacing:
         return []
     drawn = F.sort_array(F.collect_list(_KEY))
-    bounds = F.filter(drawn, lambda _, index: (index > 0) & (index % keys_per_block == 0))
+    bounds = F.filter(drawn, lambda _, index: (index > 0) & (index % spacing == 0))
     as_json = F.transform(bounds, lambda key: F.to_json(key, _EXACT_JSON))
     return keys.sample(fraction=min(1.0, wanted / total), seed=0).agg(as_json).first()[0]

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from lanewise.sources.scratch import materialize
 
 
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Make later filters read the column ``name`` instead of computing it again.
+
+    The optimizer copies a column's expression into each filter on it, however costly that is,
+    unless the column comes out of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def top_per_group(
     rows: DataFrame,
     by: Sequence[Column | str],

@@ -1,22 +1,67 @@
--- Tables that every job's statement may use: the parsed records of both feeds, the cleaned
+-- Tables that every job's statement may use: the parsed records of all feeds, the cleaned
 -- orders, those orders beside their dimensions, and the calendar.
-WITH received AS (
-    SELECT false AS from_batch, * FROM staging_shipments
+WITH csv_fields AS (
+    SELECT
+        line_id,
+        line_text,
+        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw,
+        list_transform(
+            raw,
+            lambda f: nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+        ) AS fields
+    FROM staging_csv_lines
+    WHERE line_no <> 1 AND line_text <> ''
+),
+csv_verdicts AS (
+    SELECT
+        line_id,
+        len(raw) = 12
+            AND array_to_string(raw, ',') = line_text
+            AND len(list_filter(
+                fields[6:8], lambda f: NOT regexp_full_match(f, '-?[0-9]{1,16}(\.[0-9]{1,2})?')
+            )) = 0 AS loaded,
+        CASE WHEN loaded THEN fields END AS kept
+    FROM csv_fields
+),
+csv_records AS (
+    SELECT
+        line_id,
+        loaded,
+        kept[1] AS order_id,
+        kept[2] AS customer_id,
+        kept[3] AS product_id,
+        kept[4] AS carrier_id,
+        kept[5] AS dest_region,
+        kept[6]::DECIMAL(18, 2) AS sales_amount,
+        kept[7]::DECIMAL(18, 2) AS shipping_cost,
+        kept[8]::DECIMAL(18, 2) AS product_cost,
+        kept[9] AS order_date,
+        kept[10] AS promised_date,
+        kept[11] AS delivered_date,
+        kept[12] AS status
+    FROM csv_verdicts
+),
+received AS (
+    SELECT 'staging_shipments' AS feed, * FROM staging_shipments
     UNION ALL BY NAME
-    SELECT true AS from_batch, * RENAME (batch_seq AS ingest_seq) FROM staging_batch
+    SELECT 'staging_batch' AS feed, * RENAME (batch_seq AS ingest_seq) FROM staging_batch
+    UNION ALL BY NAME
+    SELECT 'csv' AS feed, * EXCLUDE (loaded) RENAME (line_id AS ingest_seq) FROM csv_records
 ),
 parsed AS (
     SELECT
         * EXCLUDE (order_date, promised_date, delivered_date),
-        try_cast(
-            regexp_extract(COLUMNS('^(.*_date)$'), '^([0-9]{3}[1-9]|[0-9]{2}[1-9]0|[0-9][1-9]00|[1-9]000)-[0-9]{2}-[0-9]{2}$')
-            AS DATE
-        ) AS '\1'
+        CASE
+            WHEN COLUMNS('(.*_date)') SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
+                AND COLUMNS('(.*_date)') >= '0001'
+            THEN try_cast(COLUMNS('(.*_date)') AS DATE)
+        END AS '\1'
     FROM received
 ),
-records AS (
+all_records AS (
     SELECT
         *,
+        feed = 'staging_batch' AS from_batch,
         coalesce(order_date IS NOT NULL AND sales_amount > 0, false) AS is_valid,
         (delivered_date - order_date)::INTEGER AS actual_days,
         (promised_date - order_date)::INTEGER AS promised_days,
@@ -34,6 +79,9 @@ records AS (
         delivered AND sla_flag = 'Atrasado' AS late
     FROM parsed
 ),
+records AS (
+    SELECT * FROM all_records WHERE feed <> 'csv'
+),
 fact AS (
     SELECT DISTINCT ON (order_id) * REPLACE (coalesce(status, 'Desconocido') AS status)
     FROM records

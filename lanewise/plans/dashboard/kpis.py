@@ -1,6 +1,6 @@
 """The standing KPI reports: carrier scorecard, regional bottlenecks and monthly growth.
 
-Unlike the dashboard's measures, these judge punctuality by the dates alone, count only orders
+Unlike the dashboard's measures, these tell punctuality from the dates alone, count only orders
 that have an id, leave out unknown carriers and round to two places.
 """
 

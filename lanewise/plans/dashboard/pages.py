@@ -1,5 +1,7 @@
 """Pages of the dashboard: measures under fixed groupings and filters, and under any other."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ from lanewise.sources.scratch import output_folder
 from lanewise.sources.tables import store
 from lanewise.sources.warehouse import read_star
 
-# The page on established private customers who ordered leisure goods by a fast carrier in 2025.
+# The page on established private customers who ordered leisure goods by a fast carrier.
 LEISURE_EXPRESS_SLICE: Slicers = {
-    "year": 2025,
     "segment": "Particular",
     "tenure_years": lambda years: years >= 2,
     "category": ["Jardín", "Música"],
     "sla_days": lambda days: days <= 4,
 }
+LAST_FULL_YEAR = DateRange(date(2025, 1, 1), date(2025, 12, 31))
 
 
 def freight_share(totals: m.Totals = m.OF_ORDERS) -> Column:
@@ -55,14 +57,14 @@ def calendar_daily_orders(star: Star) -> DataFrame:
     )
 
 
-def filtered_slice_measures(star: Star, where: Slicers) -> DataFrame:
+def filtered_slice_measures(star: Star, where: Slicers, period: DateRange) -> DataFrame:
     """Orders, sales, on-time rate and margin rate of a slice, per quarter and in total.
 
     The total has a null quarter, and is shown even if no order passes the filters.
     """
     shown = (m.total_orders, m.total_sales, m.otdr, m.margin_rate)
     quarters = evaluate_subtotals(
-        star, shown, {"quarter": F.quarter("order_date")}, where, total_if_empty=True
+        star, shown, {"quarter": F.quarter("order_date")}, where, period, total_if_empty=True
     )
     return quarters.drop("omitted_mask")
 
@@ -103,10 +105,13 @@ def run_lead_time_measures_by_lane(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_filtered_slice_measures(
-    spark: SparkSession, data_dir: str, where: Slicers = LEISURE_EXPRESS_SLICE
+    spark: SparkSession,
+    data_dir: str,
+    where: Slicers = LEISURE_EXPRESS_SLICE,
+    period: DateRange = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Measures per quarter and in total, under filters on all four dimensions at once."""
-    return filtered_slice_measures(read_star(spark, data_dir), where)
+    return filtered_slice_measures(read_star(spark, data_dir), where, period)
 
 
 def run_measures_cube(

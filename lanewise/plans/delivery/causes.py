@@ -27,13 +27,13 @@ def otdr_change_decomposition(fact: DataFrame, before: int, after: int) -> DataF
     or losing volume. Over all lanes the two add up to the whole change.
     """
     years = (before, after)
-    year = F.year("order_date")
+    year, on_time = F.year("order_date"), shipments.is_on_time()
     lanes = (
         fact.where(shipments.is_delivered() & year.isin(*years))
         .groupBy(*LANE)
         .agg(
             *[F.count_if(year == y).alias(f"delivered_{y}") for y in years],
-            *[F.count_if((year == y) & shipments.is_on_time()).alias(f"on_time_{y}") for y in years],
+            *[F.count_if((year == y) & on_time).alias(f"on_time_{y}") for y in years],
         )
     )
     share = {y: ratio_or_zero(f"delivered_{y}", f"all_{y}") for y in years}

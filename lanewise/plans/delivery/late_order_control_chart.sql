@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT carrier_id, order_date, count(*) AS delivered_orders, count(*) FILTER (late) AS late_orders
+    SELECT
+        carrier_id, order_date, count(*) AS delivered_orders, count(*) FILTER (late) AS late_orders
     FROM fact
     WHERE delivered
     GROUP BY carrier_id, order_date
@@ -15,8 +16,8 @@ compared AS (
 SELECT
     * EXCLUDE (a, b),
     a / b AS baseline_rate,
-    delivered_orders * baseline_rate + 3 * sqrt(delivered_orders * baseline_rate * (1 - baseline_rate))
-        AS upper_limit,
+    delivered_orders * baseline_rate
+        + 3 * sqrt(delivered_orders * baseline_rate * (1 - baseline_rate)) AS upper_limit,
     coalesce(
         abs(late_orders * b - delivered_orders * a) * (late_orders * b - delivered_orders * a)
             > 9 * delivered_orders * a * (b - a),

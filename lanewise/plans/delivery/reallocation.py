@@ -70,7 +70,7 @@ def carrier_volume_optimum(
     """The volume per lane that gives the most on-time deliveries.
 
     Each region keeps its total, no lane loses more than the share ``movable``, and no carrier
-    gains more than ``growth``. A lane takes part once it has ``min_orders`` deliveries to judge
+    gains more than ``growth``. A lane takes part once it has ``min_orders`` deliveries to measure
     its rate by.
     """
     delivered = F.col("delivered_orders")

@@ -5,7 +5,9 @@ WITH lanes AS (
     GROUP BY dest_region, carrier_id
 ),
 overall AS (
-    SELECT count(*) AS all_deliveries, avg(on_time::INTEGER) AS current_otdr FROM fact WHERE delivered
+    SELECT count(*) AS all_deliveries, avg(on_time::INTEGER) AS current_otdr
+    FROM fact
+    WHERE delivered
 )
 SELECT
     giver.dest_region,

@@ -5,7 +5,8 @@ WITH breaches AS (
         month_start,
         count(*) AS deliveries,
         count(*) FILTER (on_time) AS kept,
-        lag(month_start) OVER (PARTITION BY dest_region, carrier_id ORDER BY month_start) AS previous
+        lag(month_start) OVER (PARTITION BY dest_region, carrier_id ORDER BY month_start)
+            AS previous
     FROM fact
     WHERE delivered
     GROUP BY dest_region, carrier_id, month_start

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.operators.relational import computed_once
 from lanewise.sources import schemas
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.inputs import read_input
@@ -35,7 +36,8 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_records(lines: DataFrame) -> DataFrame:
     """The typed fields of well-formed lines. Empty fields are null, and nothing is trimmed."""
     terminated = F.concat("line_text", F.lit(","))
-    split = lines.withColumn("fields", F.regexp_extract_all(terminated, F.lit(f"({_TEXT}),"), 1))
+    fields = F.regexp_extract_all(terminated, F.lit(f"({_TEXT}),"), 1)
+    split = computed_once(lines.withColumn("fields", fields), "fields")
     columns = []
     for index, field in enumerate(schemas.RECORD):
         raw = F.col("fields")[index]

@@ -92,13 +92,14 @@ def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
 def duplicate_conflicts(staging: DataFrame) -> DataFrame:
     """For each order received more than once, its raw versions and the columns they differ in."""
     compared = [name for name in schemas.RECORD.names if name != "order_id"]
-    identified = staging.where(F.col("order_id").isNotNull())
-    # Few orders repeat, and finding them takes one column; only they are compared in full.
+    identified = staging.dropna(subset="order_id").withColumn("id_hash", F.xxhash64("order_id"))
+    # Few orders repeat, and only they are compared in full. They are picked out by a hash because
+    # Spark won't split a join's hot partition while the next step groups by the join's own key.
     repeated = materialize(
-        identified.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+        identified.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     )
     versions = (
-        identified.join(repeated, "order_id", "left_semi")
+        identified.join(repeated, "id_hash", "left_semi")
         .groupBy("order_id", *compared)
         .agg(
             F.count("*").alias("records"),
@@ -111,13 +112,14 @@ def duplicate_conflicts(staging: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    return versions.groupBy("order_id").agg(
+    orders = versions.groupBy("order_id").agg(
         F.sum("records").alias("records"),
         F.count("*").alias("versions"),
         F.concat_ws(",", *map(name_if_differing, compared)).alias("differing_columns"),
         F.min("first_ingest_seq").alias("first_ingest_seq"),
         F.max("last_ingest_seq").alias("last_ingest_seq"),
     )
+    return orders.where(F.col("records") > 1)
 
 
 def run_staging_quarantine(

@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT
-        CASE WHEN from_batch THEN 'staging_batch' ELSE 'staging_shipments' END AS table_name,
+        feed AS table_name,
         column_name,
         value,
         count(*) AS n,
@@ -11,9 +11,9 @@ WITH cells AS (
                 OR try_cast(value AS DATE)::VARCHAR IS DISTINCT FROM value
         END AS is_invalid
     FROM (
-        SELECT from_batch, COLUMNS(* EXCLUDE (from_batch, ingest_seq, received_at))::VARCHAR
+        SELECT feed, COLUMNS(* EXCLUDE (feed, ingest_seq, received_at))::VARCHAR
         FROM received
-    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (from_batch))))
+    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (feed))))
     GROUP BY table_name, column_name, value
 ),
 listed AS (

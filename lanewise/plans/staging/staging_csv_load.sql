@@ -1,38 +1 @@
-WITH split AS (
-    SELECT
-        line_id,
-        line_text,
-        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw,
-        list_transform(
-            raw, lambda f: nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
-        ) AS fields
-    FROM staging_csv_lines
-    WHERE line_no <> 1 AND line_text <> ''
-),
-judged AS (
-    SELECT
-        line_id,
-        len(raw) = 12
-            AND array_to_string(raw, ',') = line_text
-            AND len(list_filter(
-                fields[6:8], lambda f: NOT regexp_full_match(f, '-?[0-9]{1,16}(\.[0-9]{1,2})?')
-            )) = 0 AS loaded,
-        CASE WHEN loaded THEN fields END AS kept
-    FROM split
-)
-SELECT
-    line_id,
-    loaded,
-    kept[1] AS order_id,
-    kept[2] AS customer_id,
-    kept[3] AS product_id,
-    kept[4] AS carrier_id,
-    kept[5] AS dest_region,
-    kept[6]::DECIMAL(18, 2) AS sales_amount,
-    kept[7]::DECIMAL(18, 2) AS shipping_cost,
-    kept[8]::DECIMAL(18, 2) AS product_cost,
-    kept[9] AS order_date,
-    kept[10] AS promised_date,
-    kept[11] AS delivered_date,
-    kept[12] AS status
-FROM judged
+SELECT * FROM csv_records

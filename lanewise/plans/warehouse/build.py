@@ -12,9 +12,10 @@ from lanewise.plans.dashboard.kpis import register_views
 from lanewise.sources import warehouse
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import output_folder, scratch_scope
 
 
+@scratch_scope()
 def build_fact(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     """Clean staging into the 18-column fact, which replaces the stored one."""
     fact = fact_enriched(read_input(spark, data_dir, "staging_shipments"))

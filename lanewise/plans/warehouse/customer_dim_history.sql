@@ -2,7 +2,8 @@ WITH states AS (
     SELECT customer_id, segment, region, NULL::DATE AS valid_from FROM customer_master
     UNION ALL
     (
-        SELECT DISTINCT ON (customer_id, effective_date) customer_id, segment, region, effective_date
+        SELECT DISTINCT ON (customer_id, effective_date)
+            customer_id, segment, region, effective_date
         FROM customer_updates
         ORDER BY update_seq DESC
     )

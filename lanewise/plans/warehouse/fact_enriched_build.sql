@@ -7,4 +7,6 @@ SELECT
     round(100 * sum(actual_days) OVER recent / count(actual_days) OVER recent) / 100
         AS moving_avg_days
 FROM fact
-WINDOW recent AS (PARTITION BY carrier_id ORDER BY order_date, order_id NULLS LAST ROWS 29 PRECEDING)
+WINDOW recent AS (
+    PARTITION BY carrier_id ORDER BY order_date, order_id NULLS LAST ROWS 29 PRECEDING
+)

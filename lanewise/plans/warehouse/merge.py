@@ -1,5 +1,7 @@
 """Merging a load into the stored fact, with the result of a full rebuild at a part of its cost."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,23 @@ from lanewise.operators.cleaning import clean_orders
 from lanewise.operators.fact import with_sequence_columns
 from lanewise.operators.relational import join_on_values
 from lanewise.plans.warehouse.build import build_fact
+from lanewise.sources import schemas
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import materialize, output_folder
-from lanewise.sources.tables import SIGN, StoredTable
+from lanewise.sources.scratch import materialize, output_folder, scratch_scope
+from lanewise.sources.tables import StoredTable
 from lanewise.sources.warehouse import fact_table, with_order_year
 
 _SEQUENCE_COLUMNS = ("purchase_seq", "moving_avg_days")
 _CARRIER_DAY = ("carrier_id", "order_date")
 
 
+def with_origin(fact: StoredTable) -> StoredTable:
+    """The same table with ``from_batch``, which merges set and full builds leave null."""
+    columns = schemas.column_types(fact.schema) | {"from_batch": schemas.BOOLEAN}
+    return replace(fact, schema=schemas.declare(**columns))
+
+
+@scratch_scope()
 def merge_load(fact: StoredTable, batch: DataFrame) -> None:
     """Merge the raw records of ``batch`` into the stored fact, without reading older staging.
 
@@ -25,15 +35,17 @@ def merge_load(fact: StoredTable, batch: DataFrame) -> None:
     changes nothing. Sequence columns are recomputed only for the customers and the carrier days
     that an entering or leaving order can influence, and only rows that differ are written.
     """
-    offered = changes.with_previous(fact, with_order_year(clean_orders(batch, "batch_seq")))
+    fact = with_origin(fact)
+    loaded = with_order_year(clean_orders(batch, "batch_seq")).withColumn("from_batch", F.lit(True))
+    offered = changes.with_previous(fact, loaded)
     winners = offered.where(changes.is_new() | (F.col("order_date") < F.col("previous.order_date")))
     own_columns = [name for name in fact.schema.names if name not in _SEQUENCE_COLUMNS]
-    entering, leaving = winners.select(*own_columns), changes.displaced(winners)
+    entering, leaving = winners.select(*own_columns), materialize(changes.displaced(winners))
 
     staying = join_on_values(fact.read(), leaving.select("order_id"), ["order_id"], "left_anti")
     merged = staying.unionByName(entering, allowMissingColumns=True)
     moved = entering.unionByName(leaving.select(*own_columns))
-    restated = _restate(merged, materialize(moved.select("customer_id", *_CARRIER_DAY)))
+    restated = _restate(merged, moved)
 
     outdated = restated.where(F.col("stored.purchase_seq").isNotNull())
     fact.apply(restated, leaving.unionByName(outdated.select(*own_columns, "stored.*")))
@@ -56,7 +68,7 @@ def _restate(merged: DataFrame, moved: DataFrame) -> DataFrame:
         for name, flag in zip(_SEQUENCE_COLUMNS, ("renumber", "reaverage"))
     }
     recomputed = with_sequence_columns(in_reach).withColumns(sound)
-    return materialize(recomputed.where(F.struct(*_SEQUENCE_COLUMNS) != F.col("stored")))
+    return recomputed.where(F.struct(*_SEQUENCE_COLUMNS) != F.col("stored"))
 
 
 def _days_in_reach(merged: DataFrame, moved: DataFrame) -> DataFrame:
@@ -87,20 +99,6 @@ def _days_in_reach(merged: DataFrame, moved: DataFrame) -> DataFrame:
     return flagged.where(F.col("reaverage") | F.col("leads_in")).drop("leads_in")
 
 
-def with_origin(fact: StoredTable) -> DataFrame:
-    """The stored fact, with ``from_batch`` true for orders whose record a merged load supplied.
-
-    A load only ever adds an order or moves its date back, whereas a restatement takes back and
-    adds the same order and date. So the loads' records are those added once more than taken back.
-    """
-    key = ["order_id", "order_date"]
-    balances = fact.changes(fact.last_replaced(), fact.version()).groupBy(*key).sum(SIGN)
-    loaded = materialize(
-        balances.where(F.col(f"sum({SIGN})") > 0).select(*key, F.lit(True).alias("from_batch"))
-    )
-    return join_on_values(fact.read(), loaded, key, "left").fillna({"from_batch": False})
-
-
 def run_fact_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -115,9 +113,10 @@ def run_fact_incremental_merge(
         check_inputs(spark, data_dir, "staging_shipments")
         build_fact(spark, data_dir, folder)
     merge_load(fact, read_input(spark, data_dir, "staging_batch"))
-    return with_origin(fact).select(
+    merged = with_origin(fact).read()
+    return merged.select(
         "order_id",
-        "from_batch",
+        F.col("from_batch").isNotNull().alias("from_batch"),
         "customer_id",
         "carrier_id",
         "order_date",

@@ -33,9 +33,8 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     ``headers`` maps column names to the names that the files should carry.
     """
     writer = rows.withColumnsRenamed(dict(headers or {})).write.format("csv")
-    writer = writer.options(
-        **DIALECT, lineSep=_LINE_END, timestampNTZFormat=_TIMESTAMP, maxRecordsPerFile=_ROWS_PER_FILE
-    )
+    writer = writer.options(**DIALECT, lineSep=_LINE_END, timestampNTZFormat=_TIMESTAMP)
+    writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
     versions.publish(writer, versions.next_snapshot_folder(rows.sparkSession, path))
 
 

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers lack, on any file system that Hadoop supports."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -29,10 +30,16 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     filesystem.createNewFile(marker)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must not exist yet."""
-    filesystem, folder = _resolve(spark, path)
-    if filesystem.exists(folder):
-        raise FileExistsError(path)
-    filesystem.mkdirs(folder)
-    filesystem.deleteOnExit(folder)
+class TransientFolder:
+    """A newly made folder inside ``parent``, which lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

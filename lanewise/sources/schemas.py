@@ -1,6 +1,7 @@
 """Declared schemas of all inputs and of the star. Nothing is ever inferred from data."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 MONEY = DecimalType(18, 2)
 MARGIN = DecimalType(20, 2)
+BOOLEAN = BooleanType()
 DATE = DateType()
 INT = IntegerType()
 LONG = LongType()

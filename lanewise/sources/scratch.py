@@ -1,15 +1,19 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.sources.filesystem import make_transient_folder
+from lanewise.sources.filesystem import TransientFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TransientFolder]] = ContextVar("scratch_scope")
+
 
 @cache
 def _single_machine_root() -> str:
@@ -26,13 +30,9 @@ def shared_root(spark: SparkSession) -> str:
     return _single_machine_root()
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir``, or a new shared folder for a run that was given none."""
-    return output_dir or _unused_path(spark, "output")
+    """``output_dir``, or for a trial run a shared folder that ends with the application."""
+    return output_dir or TransientFolder(spark, shared_root(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it only if it is small, and otherwise can split the partitions of hot keys.
     """
     spark = rows.sparkSession
-    folder = _unused_path(spark, "scratch")
-    make_transient_folder(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    folder = TransientFolder(spark, shared_root(spark))
+    _scope.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables materialized in this block when it ends; it must have stored its results."""
+    folders: list[TransientFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

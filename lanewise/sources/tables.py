@@ -21,7 +21,8 @@ class StoredTable:
 
     A change writes only the rows that it adds and the rows that it takes back, so its cost does
     not grow with the table. ``key`` identifies a row, with null as a value like any other; a
-    table that is only replaced or appended to needs none.
+    table that is only replaced or appended to needs none. After ``max_changes`` changes the table
+    is compacted, which keeps the work of reading it bounded.
 
     A writer that may repeat itself, such as a restarted stream, names the ``version`` that its
     write makes. If the table has reached that version already, the write does nothing.
@@ -32,21 +33,15 @@ class StoredTable:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    max_changes: int = 200
 
     def version(self) -> int:
         """Number of the last complete write, or 0 if the table has never been written."""
         return versions.latest_number(self.spark, self.path)
 
-    def last_replaced(self) -> int:
-        """Number of the version in which the table last got new contents as a whole."""
-        history = versions.list_versions(self.spark, self.path)
-        changed = {v.number for v in history if v.kind == versions.CHANGES}
-        return max((v.number for v in history if v.number not in changed), default=0)
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they stood at version ``as_of``. Later writes don't affect them."""
-        history = versions.list_versions(self.spark, self.path)
-        live = versions.live_versions([v for v in history if as_of is None or v.number <= as_of])
+        live = versions.parts_of(self.spark, self.path, as_of)
         snapshot = self._scan([v for v in live if v.kind == versions.SNAPSHOT], self.schema)
         later = [v for v in live if v.kind == versions.CHANGES]
         if not later:
@@ -90,6 +85,8 @@ class StoredTable:
                 changes = changes.unionByName(self._signed(removed, -1))
             writer = changes.withColumn(_VERSION, F.lit(number).cast(LONG)).write.format("parquet")
             versions.publish(writer, versions.new_folder(self.path, number, versions.CHANGES))
+            if len(versions.parts_of(self.spark, self.path)) > self.max_changes:
+                self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a snapshot of the same version, which is faster to read."""

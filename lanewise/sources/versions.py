@@ -33,17 +33,22 @@ def list_versions(spark: SparkSession, path: str) -> list[Version]:
     return sorted(Version(int(m[1]), m[2], f"{path}/{m[0]}") for m in matches if m)
 
 
-def live_versions(versions: list[Version]) -> list[Version]:
-    """Those of ``versions`` that make up the table: the last snapshot and all that follows."""
-    snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-    return versions[max(snapshots, default=0) :]
+def parts_of(spark: SparkSession, path: str, as_of: int | None = None) -> list[Version]:
+    """What makes up the table now, or at version ``as_of``: a snapshot and the changes since."""
+    history = [v for v in list_versions(spark, path) if as_of is None or v.number <= as_of]
+    snapshots = [index for index, version in enumerate(history) if version.kind == SNAPSHOT]
+    parts = history[max(snapshots, default=0) :]
+    first = parts[0].number if snapshots else 1
+    last = max((part.number for part in parts), default=0) if as_of is None else as_of
+    if [part.number for part in parts] != list(range(first, last + 1)):
+        raise FileNotFoundError(f"{path} lacks an unbroken line of folders up to version {last}")
+    return parts
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders that the current table no longer needs, for a retention policy to expire."""
-    versions = list_versions(spark, path)
-    live = set(live_versions(versions))
-    return [version.folder for version in versions if version not in live]
+    history, needed = list_versions(spark, path), set(parts_of(spark, path))
+    return [version.folder for version in history if version not in needed]
 
 
 def latest_number(spark: SparkSession, path: str) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lanewise.sources.filesystem import escape_glob
 from lanewise.sources.inputs import input_path
 from lanewise.sources.schemas import INPUTS
+from lanewise.sources.scratch import scratch_scope
 
 
 class Pace(NamedTuple):
@@ -59,7 +60,10 @@ def for_each_batch(
 
     After a stop the last micro-batch may come again, with the same rows and the same version.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-        lambda batch, batch_id: handle(batch, batch_id + 1)
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id + 1)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
     consume({f"{folder}/checkpoint": writer}, pace)

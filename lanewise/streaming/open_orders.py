@@ -36,7 +36,8 @@ def current_records(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """Each order's last received valid record, whether it ``is_open``, and its ``records``."""
 
     def feed(records: DataFrame, priority: int, position: str) -> DataFrame:
-        arrival = F.struct("received_at", F.lit(priority).alias("feed"), F.col(position).alias("at"))
+        tie_break = [F.lit(priority).alias("feed"), F.col(position).alias("position")]
+        arrival = F.struct("received_at", *tie_break)
         return records.select(arrival.alias("arrival"), *schemas.RECORD.names)
 
     records = feed(staging, 0, "ingest_seq").unionByName(feed(batch, 1, "batch_seq"))

@@ -20,7 +20,7 @@ _PRECEDENCE = ("order_date", "ingest_seq")
 
 
 def orders_table(spark: SparkSession, folder: str, *columns: str) -> StoredTable:
-    """A stream's table of orders: ``columns``, and what it takes to judge a later copy."""
+    """A stream's table of orders: ``columns``, and what it takes to rank a later copy."""
     types = schemas.column_types(schemas.TRACED_FACT) | schemas.column_types(schemas.CUSTOMER)
     schema = schemas.declare(**{name: types[name] for name in ("order_id", *_PRECEDENCE, *columns)})
     return StoredTable(spark, f"{folder}/orders", schema, ["order_id"])

@@ -4,7 +4,7 @@ One order id, one customer, one carrier and one day each hold about a third of t
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_KEYS = [None, "", " ", "～", "\U0001f69a"]
@@ -19,7 +19,7 @@ _EDGE_DAYS = [
 ]
 _HOT_DAY = date(2025, 5, 14)
 _REGIONS = ["North", "South", "Bahía"]
-_ODD_REGIONS = [*_ODD_KEYS, "Bahía", "north ", 'gate "4-B", \\ left\nring twice\\', "#1", "null"]
+_ODD_REGIONS = [*_ODD_KEYS, "Bahi\u0301a", "north ", 'gate "4-B", \\ left\nring twice\\', "#1", "null"]
 _STATUSES = [None, "", "Cancelado", "Cancelado", "En Ruta", "Devuelto", "entregado", "Entregado "]
 _SEGMENTS = ["Particular", "Particular", "Gran Cuenta", None, ""]
 
@@ -28,12 +28,13 @@ def odd_tables(seed: int = 7, records: int = 2400) -> dict[str, list]:
     """Rows for all seven input tables."""
     rng = random.Random(seed)
     customers = [f"C{number}" for number in range(60)] + ["", "～"]
+    tenures = [None, 1, 2, 5]
     return {
         "staging_shipments": _records(rng, "ingest_seq", records, range(records)),
         "staging_batch": _records(rng, "batch_seq", records // 6, range(records // 2, records * 2)),
         "staging_csv_lines": _csv_lines(),
         "customer_master": [
-            (name, rng.choice(_SEGMENTS), rng.choice([*_REGIONS, None]), rng.choice([None, 1, 2, 5]))
+            (name, rng.choice(_SEGMENTS), rng.choice([*_REGIONS, None]), rng.choice(tenures))
             for name in customers
         ],
         "customer_updates": _customer_updates(rng),
@@ -94,7 +95,7 @@ def _records(rng: random.Random, position: str, count: int, order_numbers: range
                 "promised_date": text(ordered + timedelta(days=rng.choice([-3, 0, 3, 3, 5])), 0.08),
                 "delivered_date": text(ordered + timedelta(days=took), 0.15),
                 "status": rng.choice(_STATUSES) if rng.random() < 0.25 else "Entregado",
-                "received_at": datetime(ordered.year, ordered.month, ordered.day, 23, 59, 59, 999999)
+                "received_at": datetime.combine(ordered, time.max)
                 + timedelta(days=rng.choice([-1, 3, 3, 3, 45]), microseconds=rng.choice([0, 1])),
             }
         )
@@ -121,9 +122,10 @@ def _csv_lines() -> list[tuple]:
     good = "O1,C1,P1,K1,North,100.5,10,-60.25,2025-03-03,soon,,Entregado"
     amounts = ["", '""', '"7.5"', "007", "9999999999999999.99", "99999999999999999", "$41.4"]
     amounts += ['"5,50"', "s/d", "1.234", "1.", ".5", "+1", "1e2", " 1", "-", "NaN", "٣"]
-    regions = ['"a,b"', '"say ""hi"""', '""', '""""', " padded ", "back\\", '"back\\"', "ñ\U0001f69a"]
+    regions = ['"a,b"', '"say ""hi"""', '""', '""""', " padded ", "back\\", '"back\\"']
+    regions += ["ñ\U0001f69a"]
     regions += ['5" nail', '"open', '"a"b', ' "a"', '"a" ', '"a\\"b"', '"' + 'x,""' * 5000 + '"']
-    lines = ["﻿header", good, good, "", " ", good + ",", good.rpartition(",")[0], "," * 11]
+    lines = ["\ufeffheader", good, good, "", " ", good + ",", good.rpartition(",")[0], "," * 11]
     lines += [good.replace(",", ";"), good + "\r", "#" + good]
     lines += [",".join(f'"{field}"' for field in good.split(","))]
     lines += [good.replace("100.5", amount) for amount in amounts]

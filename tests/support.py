@@ -23,7 +23,9 @@ def day(text: str, plus: int = 0) -> date:
     return date.fromisoformat(text) + timedelta(days=plus)
 
 
-def record(order_id: str | None, ordered: str = "2025-03-03", took: int | None = 3, **values) -> dict:
+def record(
+    order_id: str | None, ordered: str = "2025-03-03", took: int | None = 3, **values
+) -> dict:
     """A raw record of an order that was promised in three days and ``took`` so many."""
     return {
         "order_id": order_id,
@@ -109,7 +111,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in schemas.INPUTS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

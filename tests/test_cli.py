@@ -3,10 +3,13 @@
 import pytest
 
 from lanewise import catalog, cli
+from lanewise.plans.dashboard.kpis import run_carrier_scorecard
 from lanewise.sources import schemas
 from lanewise.sources.csv_files import read_csv
+from lanewise.sources.inputs import read_input
+from lanewise.sources.star_csv import SPANISH_HEADERS
 from lanewise.streaming.feed import Pace
-from tests.support import assert_same_rows, day, query
+from tests.support import assert_same_rows, day, query, rows_of
 
 
 def test_help_lists_every_job(capsys):
@@ -51,3 +54,25 @@ def test_own_sql_over_tables_and_views(spark, small_dir, capsys):
     statement = "SELECT count(*) > 0 FROM carrier_scorecard JOIN dim_carrier USING (carrier_name)"
     cli.main(["sql", small_dir, "--statement", statement])
     assert "true" in capsys.readouterr().out
+
+
+def test_imported_csv_files_keep_their_order_and_feed_the_reports(spark, tmp_path):
+    header = ",".join(SPANISH_HEADERS[name] for name in schemas.RECORD.names)
+    lines = [f"O{n % 400},C1,P1,K1,Sur,{n},1,1,2025-03-03,2025-03-06,," for n in range(1, 601)]
+    files = {
+        "shipments/1.csv": [header, *lines[:100]],
+        "shipments/2.csv": [header, *lines[100:]],
+        "customers": ["id_cliente,segmento,region,antiguedad_años", "C1,Particular,Sur,2"],
+        "products": ["id_producto,categoria,subcategoria,precio_base,costo_base", "P1,A,B,57,12"],
+        "carriers": ["id,nombre,sla_dias", "K1,Veloz,3"],
+    }
+    (tmp_path / "shipments").mkdir()
+    for name, content in files.items():
+        (tmp_path / name).write_text("\n".join(content), "utf-8")
+    sources = [f"--{n}={tmp_path / n}" for n in ("shipments", "customers", "products", "carriers")]
+    data_dir = str(tmp_path / "inputs")
+    cli.main(["import_csv", data_dir, *sources, "--spanish=true"])
+
+    imported = read_input(spark, data_dir, "staging_shipments")
+    assert rows_of(imported.select("ingest_seq", "sales_amount")) == [(n, n) for n in range(1, 601)]
+    assert run_carrier_scorecard(spark, data_dir).first()[:2] == ("Veloz", 400)

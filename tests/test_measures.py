@@ -36,7 +36,8 @@ def test_the_fifteen_headline_measures(star):
 
 
 def test_the_six_time_measures(star):
-    months = {row[0]: row[1:] for row in rows_of(evaluate_over_time(star, m.TIME_MEASURES, "month"))}
+    series = evaluate_over_time(star, m.TIME_MEASURES, "month")
+    months = {row[0]: row[1:] for row in rows_of(series)}
     assert len(months) == 36
     assert months[day("2025-01-01")] == (None, 0, 0, 0, None, None)
     assert months[day("2025-02-01")] == (1000, 0.25, 0.5, 0, 1250, 573)

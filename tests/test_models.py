@@ -15,7 +15,6 @@ from lanewise.models.quantile_tree import predict_quantile, train_quantile_tree
 from lanewise.sources import schemas
 from tests.support import (
     assert_same_rows,
-    day,
     frame,
     keyed,
     numbered,
@@ -126,7 +125,9 @@ def test_repurchase_chances_rank_and_are_calibrated(spark, medium_dir):
 
 def test_transit_days_beat_the_overall_median(spark, medium_dir):
     scored = delivery_days.run_transit_days_model(spark, medium_dir).toPandas()
-    flat = value_of(medium_dir, f"SELECT median(actual_days) {DELIVERIES} AND order_date < {CUTOFF}")
+    flat = value_of(
+        medium_dir, f"SELECT median(actual_days) {DELIVERIES} AND order_date < {CUTOFF}"
+    )
     error = (scored.actual_days - scored.predicted_days).abs().mean()
     assert error <= 0.75 * (scored.actual_days - flat).abs().mean()
 
@@ -164,8 +165,8 @@ def test_volume_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_dir)
     forecast = volume.run_regional_volume_forecast(spark, large_dir).toPandas()
     means = query(
         large_dir,
-        "SELECT dest_region, count(*) FILTER (order_date BETWEEN '2026-05-04' AND '2026-05-31') / 28"
-        " AS flat FROM fact GROUP BY ALL",
+        "SELECT dest_region, count(*) FILTER (order_date BETWEEN '2026-05-04' AND '2026-05-31')"
+        " / 28 AS flat FROM fact GROUP BY ALL",
     )
     both = forecast.merge(means.to_pandas(), on="dest_region")
     error = (both.actual_orders - both.forecast_orders).abs().sum()
@@ -209,7 +210,10 @@ HIDDEN = {
 
 @pytest.mark.parametrize("name", HIDDEN)
 def test_predictions_ignore_the_future_and_the_order_of_rows(spark, small_dir, tmp_path, name):
-    tables = {t: pq.read_table(f"{small_dir}/{t}.parquet").to_pylist()[::-1] for t in schemas.INPUTS}
+    tables = {
+        table: pq.read_table(f"{small_dir}/{table}.parquet").to_pylist()[::-1]
+        for table in schemas.INPUTS
+    }
     since, changed = HIDDEN[name]
     for values in tables["staging_shipments"]:
         if (values["order_date"] or "") >= since:
@@ -217,7 +221,8 @@ def test_predictions_ignore_the_future_and_the_order_of_rows(spark, small_dir, t
 
     prediction = EXPECTED[name][1][0]
     key_length = 2 if name == "regional_volume_forecast" else 1
-    results = [catalog.jobs()[name].run(spark, d) for d in (small_dir, write_inputs(tmp_path, **tables))]
+    folders = (small_dir, write_inputs(tmp_path, **tables))
+    results = [catalog.jobs()[name].run(spark, folder) for folder in folders]
     original, altered = (keyed(result, *result.columns[:key_length]) for result in results)
     assert original
     assert all(altered[key][prediction] == row[prediction] for key, row in original.items())

@@ -13,7 +13,11 @@ from lanewise.sources import schemas
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = schemas.declare(
-    group=schemas.TEXT, at=schemas.TIMESTAMP, amount=schemas.MONEY, id=schemas.LONG, value=schemas.INT
+    group=schemas.TEXT,
+    at=schemas.TIMESTAMP,
+    amount=schemas.MONEY,
+    id=schemas.LONG,
+    value=schemas.INT,
 )
 
 
@@ -41,8 +45,8 @@ def test_running_aggregates_equal_a_plain_window(spark, count, by):
     rows = frame(spark, skewed_rows(count), SCHEMA)
     window = Window.partitionBy(*by).orderBy(*sort_key())
     aggregates = {"n": (F.sum, F.lit(1)), "total": (F.sum, "value"), "lowest": (F.min, "id")}
-    expected = rows.withColumns({name: fn(of).over(window) for name, (fn, of) in aggregates.items()})
-    assert_same_rows(running(rows, by, sort_key(), **aggregates), expected)
+    plain = {name: function(of).over(window) for name, (function, of) in aggregates.items()}
+    assert_same_rows(running(rows, by, sort_key(), **aggregates), rows.withColumns(plain))
 
 
 @pytest.mark.parametrize("count, length", [(3, 30), (700, 1), (700, 30), (700, 200), (5000, 30)])

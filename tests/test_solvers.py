@@ -82,7 +82,8 @@ def test_volume_plan_is_feasible_and_cannot_be_improved(spark, request, inputs):
     result = reallocation.run_carrier_volume_optimum(spark, data_dir).toArrow()
     lanes = query(
         data_dir,
-        "SELECT dest_region, carrier_id, count(*) AS delivered_orders, avg(on_time::INTEGER) AS otdr"
+        "SELECT dest_region, carrier_id, count(*) AS delivered_orders,"
+        " avg(on_time::INTEGER) AS otdr"
         " FROM fact WHERE delivered AND dest_region IS NOT NULL AND carrier_id IS NOT NULL"
         " GROUP BY ALL HAVING delivered_orders >= 30",
     )
@@ -159,11 +160,13 @@ def test_lasting_shifts_are_told_from_seasons_and_incidents(spark):
     def during(condition, rise: float):
         return F.when(condition, rise).otherwise(0)
 
+    storm = date.between("2025-02-03", "2025-02-20")
+    outage = date.between("2024-06-01", "2024-07-10")
     risk = (
         0.1
         + during((F.month(date) == 12) | (F.month(date) == 11) & (F.day(date) > 15), 0.2)
-        + during((region == "R0") & date.between("2025-02-03", "2025-02-20"), 0.5)
-        + during((carrier == "K2") & (region == "R1") & date.between("2024-06-01", "2024-07-10"), 0.5)
+        + during((region == "R0") & storm, 0.5)
+        + during((carrier == "K2") & (region == "R1") & outage, 0.5)
         + during((carrier == "K0") & (region == "R0") & (date >= "2025-08-11"), 0.12)
         + during((carrier == "K1") & (region == "R1") & (date < "2024-09-02"), 0.2)
     )

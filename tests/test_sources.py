@@ -1,8 +1,10 @@
 """Stored tables, CSV files and scratch space."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.csv
 import pytest
@@ -54,6 +56,22 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, table):
     assert not any(folder in file for folder in old for file in table.read().inputFiles())
 
 
+def test_a_table_compacts_itself_after_many_changes(spark, table):
+    replace(table, max_changes=3).apply(frame(spark, [("c", 5)], PAIRS))
+    assert [part.kind for part in versions.parts_of(spark, table.path)] == [versions.SNAPSHOT]
+    assert rows_of(table.read()) == [("a", 1), ("c", 5), (None, 3)]
+    assert rows_of(table.changes(3, 4)) == [("c", 5, 1)]
+
+
+def test_an_expired_version_is_reported_and_not_read_as_empty(spark, table):
+    table.compact()
+    Path(versions.superseded_folders(spark, table.path)[0], "_SUCCESS").unlink()
+    assert rows_of(table.read()) == [("a", 1), (None, 3)]
+    for version in (1, 2):
+        with pytest.raises(FileNotFoundError, match=f"up to version {version}"):
+            table.read(as_of=version)
+
+
 def test_an_unfinished_write_leaves_the_table_as_it_was(spark, table):
     unfinished = versions.next_snapshot_folder(spark, table.path)
     writer = frame(spark, [("half", 0)], PAIRS).write
@@ -69,6 +87,7 @@ def test_rows_of_the_wrong_shape_are_refused(spark, table):
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    # The garbled text is made up for the test.
     rng = random.Random(2)
     pieces = [*'",\\\n\r\t #;\'', "\r\n", "ñ", "\U0001f69a", "null", "\\N", "\ufeff", "\0", "\x85"]
     texts = [*pieces, *("".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(3000))]
@@ -94,7 +113,8 @@ def test_other_tools_can_read_the_csv_files(spark, tmp_path):
 
 
 def test_single_files_with_spanish_headers(spark, tmp_path):
-    (tmp_path / "flota.csv").write_bytes("\ufeffid,nombre,sla_dias\r\nK1,Ñu,3.0\r\nK2,,\r\n".encode())
+    content = "\ufeffid,nombre,sla_dias\r\nK1,Ñu,3.0\r\nK2,,\r\n"
+    (tmp_path / "flota.csv").write_bytes(content.encode())
     star = read_star_csv(spark, str(tmp_path), spanish=True, names={"carriers": "flota.csv"})
     assert rows_of(star.carriers) == [("K1", "Ñu", 3), ("K2", None, None)]
     with pytest.raises(Py4JJavaError, match="header"):
@@ -107,6 +127,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inner = scratch.materialize(outer)
+        inner_file = Path(urlparse(inner.inputFiles()[0]).path)
+        assert inner_file.exists()
+    assert not inner_file.exists()
+    assert outer.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
