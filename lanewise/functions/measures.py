@@ -51,6 +51,8 @@ CONTRIBUTIONS: dict[str, Callable[[], Column]] = {
     "delay_days_count": lambda: _one_if(shipments.delay_days() > 0),
 }
 
+_NEEDS_TIME = "A measure that looks back needs a grain, or a period and no calendar columns"
+
 
 class Totals:
     """The additive totals of a group of orders, by their names in ``CONTRIBUTIONS``."""
@@ -67,11 +69,11 @@ class Totals:
 
     def last_year(self) -> "Totals":
         """The totals of the same period a year earlier."""
-        raise ValueError("A comparison with last year needs a grain, such as 'month'")
+        raise ValueError(_NEEDS_TIME)
 
     def year_to_date(self) -> "Totals":
         """The totals from 1 January through the end of the period."""
-        raise ValueError("A year-to-date measure needs a grain, such as 'month'")
+        raise ValueError(_NEEDS_TIME)
 
 
 Measure = Callable[[Totals], Column]

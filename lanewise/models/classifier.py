@@ -1,6 +1,5 @@
 """The chance of a yes-or-no outcome, from a logistic regression on categorical features."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -19,6 +18,7 @@ _HASHED_FEATURES = 2**14
 # Precision of the prior on each weight. It reins in rare values and fades as data grows.
 _PRIOR_PRECISION = 8.0
 _ROWS_PER_TASK = 250_000
+_MAX_TASKS = 20_000
 
 
 def repeatably_partitioned(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
@@ -26,7 +26,7 @@ def repeatably_partitioned(rows: DataFrame, key: Sequence[str], count: int) -> D
 
     MLlib's sums and random draws depend on both, and must not vary with how the input is stored.
     """
-    partitions = max(math.ceil(count / _ROWS_PER_TASK), 1)
+    partitions = min(count // _ROWS_PER_TASK + 1, _MAX_TASKS)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

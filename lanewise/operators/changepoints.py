@@ -1,86 +1,122 @@
-"""Lasting shifts in a daily rate, found by binary segmentation."""
+"""Lasting shifts in a daily rate, found by binary segmentation.
+
+The input has one row per group and ``day``, with its ``trials`` and ``events``. A task thus holds
+no more rows of a group than there are days.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanewise.functions.arithmetic import ratio
 
 _RESULT = {
     "change_date": "date",
+    "earliest_date": "date",
+    "latest_date": "date",
     "trials_before": "long",
     "trials_after": "long",
     "rate_before": "double",
     "rate_after": "double",
     "evidence": "double",
 }
+# The dates whose evidence comes this close to the best hold the true one 95 times in 100
+# (Siegmund, "Confidence Sets in Change-Point Problems", 1988).
+_PLAUSIBLE = 7.35
 
 
 class ShiftCriteria(NamedTuple):
     """What it takes for a change in a rate to count.
 
     The rates on both sides must each hold for ``min_days`` and differ by ``min_shift``. The
-    likelihood-ratio statistic must reach ``min_evidence``, which chance alone does in well under
-    one series in a hundred.
+    likelihood-ratio statistic of the difference must reach ``min_evidence``.
     """
 
-    min_days: int = 120
-    min_shift: float = 0.03
-    min_evidence: float = 20.0
+    min_days: int
+    min_shift: float
+    min_evidence: float
+
+
+def with_dispersion(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add how many times noisier a group's days are than independent trials would make them.
+
+    Orders on one lorry are late together, so at high volume any wobble would look significant.
+    The noise is measured from each day to the next, where a lasting shift hardly shows.
+    """
+    group = Window.partitionBy(*by)
+    in_time = group.orderBy("day")
+    rate, trials = F.col("events") / F.col("trials"), F.col("trials")
+    jump = (rate - F.lag(rate).over(in_time)) ** 2 / (1 / trials + 1 / F.lag(trials).over(in_time))
+    overall = F.sum("events").over(group) / F.sum(trials).over(group)
+    dispersion = ratio(F.avg(jump).over(group), overall * (1 - overall))
+    return days.withColumn("dispersion", F.greatest(dispersion, F.lit(1.0)))
 
 
 def rate_shifts(days: DataFrame, by: Sequence[str], criteria: ShiftCriteria) -> DataFrame:
-    """The dates on which each group's rate shifted, with the stretches on both sides.
+    """The dates on which each group's rate shifted, for days from :func:`with_dispersion`.
 
-    ``days`` has one row per group and ``day``, with its ``trials`` and ``events``. A task thus
-    holds no more rows of a group than there are days.
+    Each comes with the range of dates that fit about as well, and the stretches on both sides.
     """
 
-    def shifts_of_group(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("day", ignore_index=True)
-        totals = _Cumulative(series)
-        cuts = np.array([0, *totals.cuts(0, len(series), criteria), len(series)])
-        start, cut, end = cuts[:-2], cuts[1:-1], cuts[2:]
-        shifts = series.loc[cut, [*by, "day"]].rename(columns={"day": "change_date"})
-        # A later cut nearby can take over the change that an earlier cut was made for.
-        stands = totals.qualifies(start, cut, end, criteria)
-        return shifts.assign(**totals.compare(start, cut, end))[stands]
+    def shifts_of_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        shifts = _Series(rows.sort_values("day"), criteria).shifts()
+        return pd.DataFrame([dict(zip(by, key)) | row for row in shifts], columns=[*by, *_RESULT])
 
     results = ", ".join(f"{name} {data_type}" for name, data_type in _RESULT.items())
     schema = f"{days.select(*by).schema.toDDL()}, {results}"
     return days.groupBy(*by).applyInPandas(shifts_of_group, schema)
 
 
-class _Cumulative:
-    """Running totals of one series. A stretch is the rows from ``start`` to before ``end``."""
+class _Series:
+    """One group's days. A stretch is the days from index ``start`` to just before ``end``."""
+
+    def __init__(self, rows: pd.DataFrame, criteria: ShiftCriteria):
+        self._criteria = criteria
+        self._dispersion = rows["dispersion"].max()
+        self._days = rows["day"].to_numpy("datetime64[D]")
+        self._trials = np.concatenate([[0], rows["trials"].cumsum()])
+        self._events = np.concatenate([[0], rows["events"].cumsum()])
 
-    def __init__(self, series: pd.DataFrame):
-        self._day = np.array([day.toordinal() for day in series["day"]])
-        self._trials = np.concatenate([[0], series["trials"].cumsum()])
-        self._events = np.concatenate([[0], series["events"].cumsum()])
+    def shifts(self) -> list[dict]:
+        """Describe the cuts that still meet the criteria between their final neighbours."""
+        cuts = [0, *self._cuts(0, len(self._days)), len(self._days)]
+        stretches = zip(cuts, cuts[1:], cuts[2:])
+        return [self._describe(*stretch) for stretch in stretches if self._qualifies(*stretch)]
 
-    def cuts(self, start: int, end: int, criteria: ShiftCriteria) -> list[int]:
+    def _cuts(self, start: int, end: int) -> list[int]:
         """Cut a stretch where the evidence is strongest, and then its two parts likewise."""
         candidates = np.arange(start + 1, end)
-        candidates = candidates[self.qualifies(start, candidates, end, criteria)]
+        candidates = candidates[self._qualifies(start, candidates, end)]
         if not candidates.size:
             return []
-        best = candidates[self.compare(start, candidates, end)["evidence"].argmax()]
-        return [*self.cuts(start, best, criteria), best, *self.cuts(best, end, criteria)]
-
-    def qualifies(self, start, cut, end, criteria: ShiftCriteria) -> np.ndarray:
-        """Whether the stretches on the two sides of each cut meet the criteria."""
-        sides = self.compare(start, cut, end)
-        days_before = self._day[cut - 1] - self._day[start] + 1
-        days_after = self._day[end - 1] - self._day[cut] + 1
+        best = candidates[self._compare(start, candidates, end)["evidence"].argmax()]
+        return [*self._cuts(start, best), best, *self._cuts(best, end)]
+
+    def _describe(self, start: int, cut: int, end: int) -> dict:
+        sides, others = self._compare(start, cut, end), np.arange(start + 1, end)
+        shortfall = sides["evidence"] - self._compare(start, others, end)["evidence"]
+        plausible = others[shortfall <= _PLAUSIBLE]
+        return sides | {
+            "change_date": self._days[cut].item(),
+            "earliest_date": (self._days[plausible[0] - 1] + 1).item(),
+            "latest_date": self._days[plausible[-1]].item(),
+        }
+
+    def _qualifies(self, start, cut, end) -> np.ndarray:
+        sides = self._compare(start, cut, end)
+        before = self._days[cut - 1] - self._days[start]
+        after = self._days[end - 1] - self._days[cut]
         return (
-            (np.minimum(days_before, days_after) >= criteria.min_days)
-            & (np.abs(sides["rate_after"] - sides["rate_before"]) >= criteria.min_shift)
-            & (sides["evidence"] >= criteria.min_evidence)
+            (np.minimum(before, after).astype(int) + 1 >= self._criteria.min_days)
+            & (np.abs(sides["rate_after"] - sides["rate_before"]) >= self._criteria.min_shift)
+            & (sides["evidence"] >= self._criteria.min_evidence)
         )
 
-    def compare(self, start, cut, end) -> dict[str, np.ndarray]:
+    def _compare(self, start, cut, end) -> dict[str, np.ndarray]:
         """Trials and rates on the two sides of each cut, and the evidence that they differ."""
         trials_before, rate_before, fit_before = self._fit(start, cut)
         trials_after, rate_after, fit_after = self._fit(cut, end)
@@ -90,7 +126,7 @@ class _Cumulative:
             "trials_after": trials_after,
             "rate_before": rate_before,
             "rate_after": rate_after,
-            "evidence": 2 * (fit_before + fit_after - fit_together),
+            "evidence": 2 * (fit_before + fit_after - fit_together) / self._dispersion,
         }
 
     def _fit(self, start, end) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

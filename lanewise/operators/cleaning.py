@@ -12,6 +12,13 @@ from lanewise.sources.schemas import DATE_COLUMNS, RECORD
 
 ARRIVAL = "ingest_seq"
 
+DERIVED_COLUMNS = {
+    "actual_days": shipments.actual_days,
+    "promised_days": shipments.promised_days,
+    "sla_flag": shipments.sla_flag,
+    "margin": shipments.order_margin,
+}
+
 
 def normalize_dates(records: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the three date columns. Bad dates become null, or fail the job if ``strict``."""
@@ -75,14 +82,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def derive_columns(records: DataFrame) -> DataFrame:
     """Add the two lead times, the SLA flag and the margin."""
-    return records.withColumns(
-        {
-            "actual_days": shipments.actual_days(),
-            "promised_days": shipments.promised_days(),
-            "sla_flag": shipments.sla_flag(),
-            "margin": shipments.order_margin(),
-        }
-    )
+    return records.withColumns({name: derive() for name, derive in DERIVED_COLUMNS.items()})
 
 
 def clean_orders(staging: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame:

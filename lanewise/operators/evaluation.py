@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.domain import DateRange
+from lanewise.functions.arithmetic import as_column
 from lanewise.functions.dates import period_start
 from lanewise.functions.measures import MEASURES, OF_ORDERS, OF_SUBTOTALS, Measure, Totals
 from lanewise.operators.dimensions import calendar_attributes
-from lanewise.operators.periods import PERIOD, SeriesTotals, fill_periods
+from lanewise.operators.periods import PERIOD, RangeTotals, SeriesTotals, fill_periods
 from lanewise.operators.star import Star, join_star, ordered_within
 from lanewise.sources import schemas
 
@@ -40,10 +41,21 @@ def evaluate_measures(
     aggregate over the fact's columns. ``by`` lists columns of the fact or of any dimension, or
     maps output names to such columns or to expressions over the fact. ``where`` maps columns to
     a value, to a list of values (either may be ``None``) or to a function that turns the column
-    into a condition. ``period`` keeps the orders dated in it.
+    into a condition.
+
+    ``period`` keeps the orders dated in it, and lets measures look back from it to last year or
+    to 1 January. A group is then listed if it has orders on any day that a measure reads.
     """
-    orders, keys = _sliced(star, by, where, period)
-    return orders.groupBy(*keys).agg(*_columns(_by_name(measures), OF_ORDERS))
+    chosen = _by_name(measures)
+    if period and not {*_attributes(by), *(where or {})} & set(schemas.CALENDAR.names):
+        ranges = {period}
+        columns = _columns(chosen, RangeTotals(period, star.span, ranges))
+        if len(ranges) > 1 and any(isinstance(value, Column) for value in chosen.values()):
+            raise ValueError("A plain aggregate beside a measure that looks back needs a grain")
+    else:
+        ranges, columns = {period} - {None}, _columns(chosen, OF_ORDERS)
+    orders, keys = _sliced(star, by, where, sorted(ranges))
+    return orders.groupBy(*keys).agg(*columns)
 
 
 def evaluate_over_time(
@@ -62,9 +74,11 @@ def evaluate_over_time(
     never cut off what they look back to. The arguments are those of :func:`evaluate_measures`.
     """
     start = period_start("order_date", grain).alias(PERIOD)
+    if set(_attributes(by)) & set(_PERIOD_ATTRIBUTES[grain]):
+        raise ValueError(f"A series is already grouped by {grain}; derive the rest from {PERIOD}")
     on_orders = dict(where or {})
     on_periods = {n: on_orders.pop(n) for n in _PERIOD_ATTRIBUTES[grain] if n in on_orders}
-    orders, keys = _sliced(star, by, on_orders, star.span)
+    orders, keys = _sliced(star, by, on_orders, [star.span])
     chosen = _by_name(measures)
     direct = [value.alias(name) for name, value in chosen.items() if isinstance(value, Column)]
 
@@ -99,7 +113,7 @@ def evaluate_subtotals(
     column. Orders are aggregated once at the finest level, and only those totals are rolled up.
     Without orders there are no rows, unless ``total_if_empty`` asks for the grand total.
     """
-    orders, keys = _sliced(star, by, where, period)
+    orders, keys = _sliced(star, by, where, [period] if period else [])
     finest = orders.groupBy(*keys).agg(*OF_ORDERS.columns())
     if total_if_empty:
         # A row of nulls adds nothing to any total; groups that hold nothing else are dropped below.
@@ -131,23 +145,25 @@ def _columns(measures: Mapping[str, Measure | Column], totals: Totals) -> list[C
     ]
 
 
+def _attributes(by: Grouping) -> list[str]:
+    """The columns of the star that a grouping names."""
+    sources = by.values() if isinstance(by, Mapping) else by
+    return [source for source in sources if isinstance(source, str)]
+
+
 def _sliced(
-    star: Star, by: Grouping, where: Slicers | None, period: DateRange | None
+    star: Star, by: Grouping, where: Slicers | None, ranges: Sequence[DateRange]
 ) -> tuple[DataFrame, list[str]]:
     """The orders that pass the filters, with their grouping columns, and those columns' names."""
     where = where or {}
-    groups = dict(by) if isinstance(by, Mapping) else {name: name for name in by}
-    attributes = [source for source in groups.values() if isinstance(source, str)]
-    if period:
-        star = star.with_fact(ordered_within(star.fact, period))
-    orders = join_star(star, [*attributes, *where])
+    if ranges:
+        star = star.with_fact(ordered_within(star.fact, *ranges))
+    orders = join_star(star, [*_attributes(by), *where])
     for name, choice in where.items():
         orders = orders.where(_condition(F.col(name), choice))
-    computed = {
-        name: F.col(source) if isinstance(source, str) else source
-        for name, source in groups.items()
-    }
-    return orders.withColumns(computed), list(groups)
+    if isinstance(by, Mapping):
+        orders = orders.withColumns({name: as_column(source) for name, source in by.items()})
+    return orders, list(by)
 
 
 def _condition(column: Column, choice: Any) -> Column:

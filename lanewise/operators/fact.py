@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.domain import MOVING_AVERAGE_ORDERS
 from lanewise.functions.arithmetic import rounded_ratio
-from lanewise.functions.shipments import order_sequence
+from lanewise.functions.shipments import actual_days, order_sequence
 from lanewise.operators import cleaning
 from lanewise.operators.ordered import number_rows, trailing
 from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT
@@ -31,8 +31,8 @@ def moving_avg_delivery(
         order_sequence(),
         rows,
         source,
-        _days=(F.sum, "actual_days"),
-        _deliveries=(F.count, "actual_days"),
+        _days=(F.sum, actual_days()),
+        _deliveries=(F.count, actual_days()),
     )
     average = rounded_ratio("_days", "_deliveries")
     return windowed.withColumn("moving_avg_days", average).drop("_days", "_deliveries")
@@ -40,8 +40,9 @@ def moving_avg_delivery(
 
 def with_sequence_columns(orders: DataFrame) -> DataFrame:
     """Add both columns that depend on an order's predecessors."""
-    stored = materialize(orders)
-    return moving_avg_delivery(purchase_sequence(stored), source=stored)
+    # The derived columns are cheaper to work out again than to carry through two shuffles.
+    stored = materialize(orders.drop(*cleaning.DERIVED_COLUMNS))
+    return cleaning.derive_columns(moving_avg_delivery(purchase_sequence(stored), source=stored))
 
 
 def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:

@@ -16,7 +16,7 @@ sort it descending.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,8 +25,9 @@ from lanewise.operators.relational import computed_once, top_per_group
 
 Aggregate = tuple[Callable[[Column], Column], Column | str]
 
-# There is one block for each shuffle partition, up to this many.
 _MAX_BLOCKS = 16_384
+# Blocks are made smaller than this only to keep all cores busy.
+_SMALL_BLOCK_ROWS = 100_000
 # Keys drawn for each block to find its bounds. Every block but the last holds at least as many.
 _KEYS_PER_BLOCK = 100
 
@@ -162,16 +163,21 @@ class _Blocks:
         return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), _EXACT_JSON)
 
 
+def _block_count(spark: SparkSession, rows: int) -> int:
+    """One block for each shuffle partition, or fewer if that would make them needlessly small."""
+    useful = max(rows // _SMALL_BLOCK_ROWS, spark.sparkContext.defaultParallelism)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful, _MAX_BLOCKS)
+
+
 def _quantiles_as_json(keys: DataFrame, spacing: int) -> list[str]:
-    """Every ``spacing``-th of a sorted random draw of keys, about one per shuffle partition.
+    """Every ``spacing``-th of a sorted random draw of keys, about one for each block.
 
     The draw decides how evenly the work is spread, and has no bearing on the result.
     """
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions, _MAX_BLOCKS) * spacing
     total = keys.count()
     if total <= spacing:
         return []
+    wanted = _block_count(keys.sparkSession, total) * spacing
     drawn = F.sort_array(F.collect_list(_KEY))
     bounds = F.filter(drawn, lambda _, index: (index > 0) & (index % spacing == 0))
     as_json = F.transform(bounds, lambda key: F.to_json(key, _EXACT_JSON))

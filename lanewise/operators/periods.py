@@ -1,17 +1,19 @@
 """Gap-free series of calendar periods, and the totals that look back along them.
 
-Everything here works on rows that are already aggregated per group and period, so a window holds
+Series work on rows that are already aggregated per group and period, so a window holds
 at most one row for each day of the calendar, however many orders the group has.
 """
 
+from calendar import monthrange
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.domain import DateRange
-from lanewise.functions.dates import MONTHS_PER_PERIOD, period_start, period_starts
-from lanewise.functions.measures import Totals
+from lanewise.functions.dates import MONTHS_PER_PERIOD, period_start, period_starts, within
+from lanewise.functions.measures import CONTRIBUTIONS, Totals
 
 PERIOD = "period_start"
 
@@ -86,3 +88,44 @@ class SeriesTotals(Totals):
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         return SeriesTotals(self._by, self._grain, lambda name: F.sum(self[name]).over(so_far))
+
+
+class RangeTotals(Totals):
+    """Totals aggregated from the orders dated in one range of days, of any length.
+
+    ``ranges_read`` gathers the ranges that measures have asked for, so that only they are scanned.
+    """
+
+    def __init__(self, days: DateRange, calendar: DateRange, ranges_read: set[DateRange]):
+        super().__init__(self._aggregate)
+        self._days = days
+        self._calendar = calendar
+        self._ranges_read = ranges_read
+
+    def last_year(self) -> Totals:
+        """The same days a year earlier. A range that ends with February does so there too."""
+        first, last = map(_a_year_earlier, self._days)
+        if first < last and self._days.last == _month_end(self._days.last):
+            last = _month_end(last)
+        return self._within_calendar(first, last)
+
+    def year_to_date(self) -> Totals:
+        """The days from 1 January through the range's last."""
+        return self._within_calendar(date(self._days.last.year, 1, 1), self._days.last)
+
+    def _within_calendar(self, first: date, last: date) -> Totals:
+        days = DateRange(max(first, self._calendar.first), min(last, self._calendar.last))
+        return RangeTotals(days, self._calendar, self._ranges_read)
+
+    def _aggregate(self, name: str) -> Column:
+        self._ranges_read.add(self._days)
+        return F.sum(F.when(within("order_date", self._days), CONTRIBUTIONS[name]()))
+
+
+def _a_year_earlier(day: date) -> date:
+    is_leap_day = (day.month, day.day) == (2, 29)
+    return date(day.year - 1, day.month, 28 if is_leap_day else day.day)
+
+
+def _month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])

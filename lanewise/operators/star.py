@@ -5,7 +5,8 @@ a larger one is shuffled, and adaptive execution then splits the partitions of h
 """
 
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +63,12 @@ class Star:
         return self._open_table("calendar")
 
 
-def ordered_within(fact: DataFrame, span: DateRange) -> DataFrame:
-    """The orders dated in ``span``. On the stored fact, other years' folders are not opened."""
+def ordered_within(fact: DataFrame, *spans: DateRange) -> DataFrame:
+    """The orders dated in any of ``spans``. On the stored fact, other years are not opened."""
     if ORDER_YEAR in fact.columns:
-        fact = fact.where(F.col(ORDER_YEAR).between(span.first.year, span.last.year))
-    return fact.where(within("order_date", span))
+        first, last = min(span.first for span in spans), max(span.last for span in spans)
+        fact = fact.where(F.col(ORDER_YEAR).between(first.year, last.year))
+    return fact.where(reduce(or_, [within("order_date", span) for span in spans]))
 
 
 def join_carrier(fact: DataFrame, carriers: DataFrame, how: str = "inner") -> DataFrame:

@@ -138,7 +138,7 @@ def run_dashboard_measure_evaluation(
     """
     star = read_star(spark, data_dir)
     timeless = (*m.HEADLINE_MEASURES, freight_share)
-    if grain is None:
+    if not grain:
         return evaluate_measures(star, measures or timeless, by, where, period)
     everything = (*timeless, *m.TIME_MEASURES, otdr_ytd, sales_ytd_yoy)
     return evaluate_over_time(star, measures or everything, grain, by, where, period)

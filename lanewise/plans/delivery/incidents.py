@@ -1,24 +1,25 @@
 """When lateness left its usual level: for a day, as an incident across lanes, or for good."""
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import LANE
 from lanewise.functions import measures as m
 from lanewise.functions import shipments
 from lanewise.functions.arithmetic import ratio
-from lanewise.operators.changepoints import ShiftCriteria, rate_shifts
+from lanewise.operators.changepoints import ShiftCriteria, rate_shifts, with_dispersion
 from lanewise.operators.components import connected_components
 from lanewise.operators.ordered import number_rows
 from lanewise.operators.periods import days_back, run_id
-from lanewise.operators.relational import join_on_values
 from lanewise.sources.scratch import materialize
 from lanewise.sources.warehouse import read_orders
 
 # A count this many standard deviations from its expectation is taken as more than chance.
 SIGMAS = 3
+LASTING_SHIFT = ShiftCriteria(min_days=120, min_shift=0.03, min_evidence=20.0)
 
 
 def _daily_deliveries(fact: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,7 +98,7 @@ def delay_incident_clusters(fact: DataFrame) -> DataFrame:
     return labelled.join(incidents, "start").select(*cells.columns, "incident_no", "incident_cells")
 
 
-def lane_regime_changes(fact: DataFrame, criteria: ShiftCriteria = ShiftCriteria()) -> DataFrame:
+def lane_regime_changes(fact: DataFrame, criteria: ShiftCriteria = LASTING_SHIFT) -> DataFrame:
     """The dates from which a lane's late rate stayed at a new level, with the levels on each side.
 
     Seasonal peaks, storms and outages are set aside first: they are the weeks in which the whole
@@ -105,24 +106,19 @@ def lane_regime_changes(fact: DataFrame, criteria: ShiftCriteria = ShiftCriteria
     surrounding months. A median follows a lasting step, so the weeks after a real change stay.
     Deliveries and rates in the result are those of the remaining, ordinary weeks.
     """
-    days = materialize(
-        _daily_deliveries(fact.dropna(subset=LANE), LANE).select(
-            *LANE,
-            F.col("order_date").alias("day"),
-            F.trunc("order_date", "week").alias("week"),
-            F.col("delivered_orders").alias("trials"),
-            F.col("late_orders").alias("events"),
-        )
-    )
+    daily = _daily_deliveries(fact.dropna(subset=LANE), LANE).toDF(*LANE, "day", "trials", "events")
+    days = materialize(with_dispersion(daily, LANE).withColumn("week", F.trunc("day", "week")))
+    unusual = materialize(_unusual_weeks(days, criteria))
     ordinary = days
-    for scope in ([], ["dest_region"], ["carrier_id"], LANE):
-        unusual = _unusual_weeks(days, scope, criteria)
-        ordinary = join_on_values(ordinary, unusual, [*scope, "week"], "left_anti")
+    for scope in _scopes():
+        ordinary = ordinary.withColumn("scope", scope).join(unusual, ["scope", "week"], "left_anti")
 
     got_worse = F.col("rate_after") > F.col("rate_before")
-    return rate_shifts(ordinary.drop("week"), LANE, criteria).select(
+    return rate_shifts(ordinary.drop("scope", "week"), LANE, criteria).select(
         *LANE,
         "change_date",
+        "earliest_date",
+        "latest_date",
         F.when(got_worse, "worse").otherwise("better").alias("direction"),
         F.col("rate_before").alias("late_rate_before"),
         F.col("rate_after").alias("late_rate_after"),
@@ -132,18 +128,31 @@ def lane_regime_changes(fact: DataFrame, criteria: ShiftCriteria = ShiftCriteria
     )
 
 
-def _unusual_weeks(days: DataFrame, scope: Sequence[str], criteria: ShiftCriteria) -> DataFrame:
-    trials, events, usual = F.col("trials"), F.col("events"), F.col("usual_rate")
-    weeks = days.groupBy(*scope, "week").agg(
-        F.sum(trials).alias("trials"), F.sum(events).alias("events")
+def _scopes() -> list[Column]:
+    """The network, region, carrier and lane that a lane-day belongs to; null stands for all."""
+    choices = [(F.lit(None).cast("string").alias(name), F.col(name)) for name in LANE]
+    return [F.struct(*scope) for scope in product(*choices)]
+
+
+def _unusual_weeks(days: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    trials, events, dispersion = F.col("trials"), F.col("events"), F.col("dispersion")
+    weeks = (
+        days.withColumn("scope", F.explode(F.array(*_scopes())))
+        .groupBy("scope", "week")
+        .agg(
+            F.sum(trials).alias("trials"),
+            F.sum(events).alias("events"),
+            (F.sum(trials * dispersion) / F.sum(trials)).alias("dispersion"),
+        )
     )
-    surrounding = days_back(scope, "week", criteria.min_days, -criteria.min_days)
-    # The added 1 keeps a quiet lane, whose median is zero, from making every delay unusual.
-    noise = SIGMAS * F.sqrt(trials * usual * (1 - usual) + 1)
+    surrounding = days_back(["scope"], "week", criteria.min_days, -criteria.min_days)
+    usual = F.col("usual_rate")
+    # The last term keeps a quiet lane, whose median is zero, from making every delay unusual.
+    noise = SIGMAS * F.sqrt(dispersion * (trials * usual * (1 - usual) + dispersion))
     return (
         weeks.withColumn("usual_rate", F.percentile(events / trials, 0.5).over(surrounding))
         .where(events - trials * usual > F.greatest(noise, trials * criteria.min_shift))
-        .select(*scope, "week")
+        .select("scope", "week")
     )
 
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.operators import cleaning
 from lanewise.operators.fact import fact_basic
 from lanewise.operators.star import Star, join_star
 from lanewise.sources import schemas
@@ -24,6 +25,15 @@ _WIDE_COLUMNS = (
 )
 
 
+def traced_orders(staging: DataFrame) -> DataFrame:
+    """The cleaned orders with their status as received, behind the number of their record.
+
+    Empty text reads back from CSV as null, so the order id alone would not tell the rows apart.
+    """
+    orders = cleaning.derive_columns(cleaning.dedup_earliest(cleaning.valid_records(staging)))
+    return orders.select(*schemas.TRACED_FACT.names)
+
+
 def wide_orders(star: Star) -> DataFrame:
     """One row per order with attributes of all four dimensions, null where a key has no match."""
     wide = join_star(star, _WIDE_COLUMNS).select(*_WIDE_COLUMNS)
@@ -57,7 +67,6 @@ def run_star_csv_reload(
 ) -> DataFrame:
     """Export the star as CSV, read it back and resolve its relationships into one row per order."""
     folder = f"{output_folder(spark, output_dir)}/dashboard_model"
-    star = derive_star(spark, data_dir)
-    # Empty text reads back as null, so the order id alone would not tell the rows apart.
-    write_star_csv(star.with_fact(star.fact.select(*schemas.TRACED_FACT.names)), folder, spanish)
+    fact = traced_orders(read_input(spark, data_dir, "staging_shipments"))
+    write_star_csv(derive_star(spark, data_dir).with_fact(fact), folder, spanish)
     return wide_orders(read_star_csv(spark, folder, spanish, schemas.TRACED_FACT))

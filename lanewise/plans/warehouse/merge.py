@@ -100,21 +100,23 @@ def _days_in_reach(merged: DataFrame, moved: DataFrame) -> DataFrame:
 
 
 def run_fact_incremental_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge the next load into the stored fact, so that it equals a rebuild from all records.
 
     ``output_dir`` may be a warehouse. If it has no fact yet, one is first built from staging.
+    ``compact`` then rewrites the fact in one piece, which pays off if many reports will read it.
     """
     check_inputs(spark, data_dir, "staging_batch")
     folder = output_folder(spark, output_dir)
-    fact = fact_table(spark, folder)
+    fact = with_origin(fact_table(spark, folder))
     if not fact.version():
         check_inputs(spark, data_dir, "staging_shipments")
         build_fact(spark, data_dir, folder)
     merge_load(fact, read_input(spark, data_dir, "staging_batch"))
-    merged = with_origin(fact).read()
-    return merged.select(
+    if compact:
+        fact.compact()
+    return fact.read().select(
         "order_id",
         F.col("from_batch").isNotNull().alias("from_batch"),
         "customer_id",

@@ -17,7 +17,7 @@ SELECT
     year(date)::INTEGER AS year,
     quarter(date)::INTEGER AS quarter,
     week(date)::INTEGER AS iso_week
-FROM fact
+FROM (FROM records SEMI JOIN fact USING (feed, ingest_seq)) AS fact
 LEFT JOIN customer_master ON customer_master.customer_id = nullif(fact.customer_id, '')
 LEFT JOIN product_master ON product_master.product_id = nullif(fact.product_id, '')
 LEFT JOIN carrier_master ON carrier_master.carrier_id = nullif(fact.carrier_id, '')

@@ -19,7 +19,8 @@ _EDGE_DAYS = [
 ]
 _HOT_DAY = date(2025, 5, 14)
 _REGIONS = ["North", "South", "Bahía"]
-_ODD_REGIONS = [*_ODD_KEYS, "Bahi\u0301a", "north ", 'gate "4-B", \\ left\nring twice\\', "#1", "null"]
+_PASTED_NOTE = 'gate "4-B", \\ left\nring twice\\'
+_ODD_REGIONS = [*_ODD_KEYS, "Bahi\u0301a", "north ", _PASTED_NOTE, "#1", "null"]
 _STATUSES = [None, "", "Cancelado", "Cancelado", "En Ruta", "Devuelto", "entregado", "Entregado "]
 _SEGMENTS = ["Particular", "Particular", "Gran Cuenta", None, ""]
 

@@ -52,6 +52,22 @@ def test_a_period_limits_the_rows_but_not_the_look_back(star):
     assert rows_of(result) == [(day("2025-04-01"), 60, 1340, 2 / 3, 280 / 1060)]
 
 
+def test_time_measures_over_any_range_of_days(star):
+    def over(first: str, last: str, by=()) -> list[tuple]:
+        shown = [m.total_sales, m.sales_sply, m.sales_ytd]
+        return rows_of(evaluate_measures(star, shown, by, period=DateRange(day(first), day(last))))
+
+    assert over("2025-02-01", "2025-02-28") == [(1250, 1000, 1250)]
+    assert over("2025-02-10", "2025-02-27") == [(500, 200, 1250)]
+    assert over("2025-02-28", "2025-02-28") == [(None, None, 1250)]
+    assert over("2024-02-29", "2024-02-29") == [(800, None, 1000)]
+    assert over("2025-03-01", "2025-04-05", ["segment"]) == [
+        ("Retail", None, 60, 750),
+        ("Trade", None, None, 500),
+        (None, 90, None, 90),
+    ]
+
+
 def test_a_period_lists_the_same_groups_as_the_whole_calendar(spark):
     star = Star.of(orders(spark, [record("A", "2024-03-04")]))
     period = DateRange(day("2026-01-01"), day("2026-12-31"))
@@ -105,6 +121,12 @@ def test_subtotals_are_recomputed_and_tell_null_from_all(star):
 def test_mistaken_requests_are_explained(star):
     with pytest.raises(ValueError, match="needs a grain"):
         evaluate_measures(star, ["sales_ytd"])
+    with pytest.raises(ValueError, match="no calendar columns"):
+        evaluate_measures(star, ["sales_sply"], where={"year": 2025}, period=star.span)
+    with pytest.raises(ValueError, match="plain aggregate"):
+        evaluate_measures(star, {"a": "sales_sply", "b": F.max("margin")}, period=star.span)
+    with pytest.raises(ValueError, match="already grouped by month"):
+        evaluate_over_time(star, ["sales_sply"], "month", ["year"])
     with pytest.raises(ValueError, match="Unknown measure profit"):
         evaluate_measures(star, ["profit"])
 

@@ -71,11 +71,10 @@ def test_one_huge_group_is_spread_over_all_tasks(spark, configure):
     assert max(task.rows for task in tasks) < 0.25 * 200_000
 
 
-def test_a_filter_after_thousands_of_blocks(spark, configure):
-    configure("spark.sql.shuffle.partitions", "2000")
+def test_a_filter_after_hundreds_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.ordered._block_count", lambda *_: 600)
     rows = spark.range(300_000).withColumn("group", F.col("id") % 3)
     numbered = number_rows(rows, ["group"], ["id"], "position")
-    configure("spark.sql.shuffle.partitions", "8")
     is_right = F.col("position") * 3 == F.col("id") + 2
     assert numbered.where("group = 1").agg(F.count_if(is_right)).first()[0] == 100_000
 

@@ -193,5 +193,24 @@ def test_lasting_shifts_are_told_from_seasons_and_incidents(spark):
     for lane, (since, before, after) in planted.items():
         change = changes[lane]
         assert abs((change["change_date"] - day(since)).days) <= 10
+        assert change["earliest_date"] <= day(since) <= change["latest_date"]
         rates = change["late_rate_before"], change["late_rate_after"]
         assert rates == pytest.approx((before, after), abs=0.02)
+
+
+def test_orders_that_are_late_by_the_lorry_load_show_no_shift(spark):
+    lorry, date = (F.col("id") / 40).cast("int"), F.col("order_date")
+    is_late = F.pmod(F.xxhash64(lorry), F.lit(100)) < 20
+    fact = (
+        spark.range(40 * 12 * 900)
+        .withColumns(
+            {
+                "carrier_id": F.concat(F.lit("K"), lorry % 4),
+                "dest_region": F.lit("North"),
+                "order_date": F.date_add(F.lit(day("2024-01-01")), (lorry / 12).cast("int")),
+                "status": F.lit("Entregado"),
+            }
+        )
+        .withColumns({"promised_date": date, "delivered_date": date + is_late.cast("int")})
+    )
+    assert incidents.lane_regime_changes(fact).collect() == []

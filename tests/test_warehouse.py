@@ -21,6 +21,7 @@ from tests.support import (
     batch,
     day,
     frame,
+    numbered,
     query,
     record,
     rows_of,
@@ -97,6 +98,13 @@ def test_the_csv_export_replaces_all_six_tables(spark, small_dir, odd_dir, tmp_p
     assert_same_rows(raw, read_input(spark, odd_dir, "staging_shipments").replace("", None))
 
 
+def test_the_csv_round_trip_invents_no_status(spark, tmp_path):
+    records = [record("A", status=None), record("B", status=""), record("C", status=" late ")]
+    data_dir = write_inputs(tmp_path, staging_shipments=numbered(records))
+    reloaded = exports.run_star_csv_reload(spark, data_dir).select("order_id", "status")
+    assert rows_of(reloaded) == [("A", None), ("B", None), ("C", " late ")]
+
+
 def test_quarantines_hold_the_raw_rows(spark, odd_dir, tmp_path):
     quality.run_staging_quarantine(spark, odd_dir, str(tmp_path))
     assert_same_rows(
@@ -118,6 +126,12 @@ def test_quarantines_hold_the_raw_rows(spark, odd_dir, tmp_path):
     )
 
 
+def test_a_compacted_merge_is_read_without_a_join(spark, odd_dir):
+    merged = merge.run_fact_incremental_merge(spark, odd_dir, compact=True)
+    assert_matches_sql(merged, "fact_incremental_merge", odd_dir)
+    assert "Join" not in merged._jdf.queryExecution().toString()
+
+
 def test_different_loads_are_all_appended(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), arrivals.STORED_STAGING)
     for order_id in "ABA":
