@@ -63,6 +63,16 @@ def join_on_values(
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def in_range_of(keys: DataFrame, name: str) -> Column:
+    """A condition that every value of the column ``name`` in ``keys`` meets, null included.
+
+    Put before a join to ``keys``, it lets the scan skip the files of older history by their
+    statistics, as far as the column's values grow with time.
+    """
+    lowest, highest = keys.agg(F.min(name), F.max(name)).first()
+    return F.col(name).between(lowest, highest) | F.col(name).isNull()
+
+
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates over all of ``rows`` beside each row, without gathering them in one task."""
     rows = materialize(rows)

@@ -52,9 +52,10 @@ def load_csv_lines(lines: DataFrame, staging: StoredTable, quarantine: StoredTab
 
     Each table takes only the line ids that it doesn't hold yet, so a load can be repeated.
     """
+    may_be_repeated = in_range_of(lines, "line_id")
 
     def append_new(table: StoredTable, rows: DataFrame) -> None:
-        table.apply(rows.join(table.read(), "line_id", "left_anti"))
+        table.apply(rows.join(table.read().where(may_be_repeated), "line_id", "left_anti"))
 
     records, broken = split_lines(lines)
     run_together(

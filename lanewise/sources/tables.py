@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.operators.relational import join_on_values
+from lanewise.operators.relational import in_range_of, join_on_values
 from lanewise.sources import versions
 from lanewise.sources.schemas import INT, LONG, check_schema, column_types, declare
 
@@ -58,8 +58,9 @@ class StoredTable:
         return rows.drop(_VERSION)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        return join_on_values(self.read(), keys.select(*self.key), self.key, "left_semi")
+        """The rows whose key occurs in ``keys``, which should be cheap to scan twice."""
+        nearby = self.read().where(in_range_of(keys, self.key[0]))
+        return join_on_values(nearby, keys.select(*self.key), self.key, "left_semi")
 
     def changes(self, after: int, through: int) -> DataFrame:
         """Rows added (``SIGN`` 1) and taken back (``SIGN`` -1) between two versions."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from lanewise.domain import MOVING_AVERAGE_ORDERS
 from lanewise.functions.arithmetic import rounded_ratio
 from lanewise.functions.shipments import order_sequence
-from lanewise.operators.relational import join_on_values, top_per_group
+from lanewise.operators.relational import in_range_of, join_on_values, top_per_group
 from lanewise.sources import schemas
 from lanewise.sources.scratch import materialize, output_folder
 from lanewise.sources.tables import StoredTable
@@ -65,7 +65,8 @@ def restate_trend(trend: StoredTable, orders: StoredTable) -> None:
     if reflected >= latest:
         return
     touched = materialize(orders.changes(reflected, latest).select(*_DAY).distinct())
-    refreshed = last_lead_times(join_on_values(orders.read(), touched, _DAY, "left_semi"))
+    nearby = orders.read().where(in_range_of(touched, "order_date"))
+    refreshed = last_lead_times(join_on_values(nearby, touched, _DAY, "left_semi"))
     untouched = join_on_values(trend.read(), touched, _DAY, "left_anti").select(*refreshed.columns)
     trend.replace(with_moving_average(untouched.unionByName(refreshed)), latest)
 

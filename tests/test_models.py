@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import catalog
 from lanewise.models import delivery_days, freight, order_risk, repurchase, segments, volume
@@ -15,6 +16,7 @@ from lanewise.models.quantile_tree import predict_quantile, train_quantile_tree
 from lanewise.sources import schemas
 from tests.support import (
     assert_same_rows,
+    day,
     frame,
     keyed,
     numbered,
@@ -102,6 +104,37 @@ def test_a_single_order_without_history_gets_a_prediction(spark, tmp_path, name)
     assert len(check_rows_and_range(catalog.jobs()[name].run(spark, data_dir), name, data_dir))
 
 
+def test_a_planted_slow_and_dear_lane_is_learned(spark, tmp_path):
+    def shipment(number: int, ordered: str) -> dict:
+        region, took, cost = ("Island", 9, 40) if number % 4 == 0 else ("North", 2, 5)
+        return record(f"{region}{number}", ordered, took, dest_region=region, shipping_cost=cost)
+
+    past = [shipment(number, str(day("2025-01-01", number % 365))) for number in range(2, 1200)]
+    recent = [shipment(number, "2026-02-02") | {"shipping_cost": None} for number in (0, 1)]
+    data_dir = write_inputs(tmp_path, staging_shipments=numbered(past + recent))
+
+    def predicted(name: str, column: str) -> list:
+        result = keyed(catalog.jobs()[name].run(spark, data_dir), "order_id")
+        return [result[order["order_id"]][column] for order in recent]
+
+    assert predicted("late_risk_model", "late_probability") == pytest.approx([1, 0], abs=0.1)
+    assert predicted("promise_days_model", "recommended_days") == [9, 2]
+    assert predicted("freight_cost_imputation", "completed_margin") == [0, 35]
+
+
+def test_a_planted_weekly_and_yearly_pattern_is_forecast(spark):
+    date = F.date_add(F.lit(day("2024-06-03")), F.col("id").cast("int"))
+    weekly = F.when(F.weekday(date) < 5, 100).otherwise(20)
+    per_day = weekly * F.when(F.month(date) == 6, 2).otherwise(1)
+    fact = spark.range(756).select(
+        date.alias("order_date"),
+        F.explode(F.array_repeat(F.lit("North"), per_day)).alias("dest_region"),
+    )
+    forecast = volume.regional_volume_forecast(fact).toPandas()
+    assert set(forecast.actual_orders) == {40, 200}
+    assert np.allclose(forecast.forecast_orders, forecast.actual_orders, rtol=0.05)
+
+
 def test_late_risk_ranks_and_is_calibrated(spark, medium_dir):
     scored = order_risk.run_late_risk_model(spark, medium_dir).toPandas()
     assert area_under_roc(scored.is_late, scored.late_probability) >= 0.68

@@ -15,6 +15,7 @@ from lanewise.plans.warehouse.build import run_warehouse_refresh
 from lanewise.sources import schemas
 from lanewise.sources.inputs import read_input
 from lanewise.sources.scratch import materialize
+from lanewise.sources.tables import StoredTable
 
 
 @pytest.fixture(autouse=True)
@@ -62,6 +63,14 @@ def test_the_facts_windows_run_on_blocks_with_one_shuffle_each(spark, small_dir)
     assert not re.search(r"Exchange hashpartitioning\((customer|carrier)_id", plan)
 
 
+def test_a_lookup_hands_its_key_range_to_the_scan(spark, tmp_path):
+    rows = spark.range(100)
+    table = StoredTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.replace(rows)
+    plan = plan_of(table.lookup(spark.range(40, 43)))
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,42))" in plan
+
+
 @pytest.mark.parametrize(
     "name", [name for name, job in catalog.jobs().items() if job.package.endswith("dashboard")]
 )

@@ -214,3 +214,7 @@ def test_orders_that_are_late_by_the_lorry_load_show_no_shift(spark):
         .withColumns({"promised_date": date, "delivered_date": date + is_late.cast("int")})
     )
     assert incidents.lane_regime_changes(fact).collect() == []
+
+
+def test_awkward_rows_with_a_steady_late_rate_show_no_shift(spark, odd_dir):
+    assert incidents.run_lane_regime_changes(spark, odd_dir).collect() == []
