@@ -8,7 +8,7 @@ from lanewise.functions.arithmetic import rounded_ratio
 from lanewise.functions.shipments import actual_days, order_sequence
 from lanewise.operators import cleaning
 from lanewise.operators.ordered import number_rows, trailing
-from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT
+from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT, RECORD
 from lanewise.sources.scratch import materialize
 
 
@@ -40,9 +40,8 @@ def moving_avg_delivery(
 
 def with_sequence_columns(orders: DataFrame) -> DataFrame:
     """Add both columns that depend on an order's predecessors."""
-    # The derived columns are cheaper to work out again than to carry through two shuffles.
-    stored = materialize(orders.drop(*cleaning.DERIVED_COLUMNS))
-    return cleaning.derive_columns(moving_avg_delivery(purchase_sequence(stored), source=stored))
+    stored = materialize(orders)
+    return moving_avg_delivery(purchase_sequence(stored), source=stored)
 
 
 def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:
@@ -52,8 +51,9 @@ def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:
 
 def fact_enriched(staging: DataFrame, arrival: str | None = cleaning.ARRIVAL) -> DataFrame:
     """The 18-column fact: each order's earliest valid record, with sequence and moving average."""
-    orders = project_fact(cleaning.clean_orders(staging, arrival), enriched=False)
-    return project_fact(with_sequence_columns(orders))
+    # The derived columns are cheaper to work out again than to carry through two shuffles.
+    orders = cleaning.clean_orders(staging, arrival).select(*RECORD.names)
+    return project_fact(cleaning.derive_columns(with_sequence_columns(orders)))
 
 
 def fact_basic(staging: DataFrame, arrival: str = cleaning.ARRIVAL) -> DataFrame:

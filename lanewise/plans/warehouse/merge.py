@@ -1,4 +1,9 @@
-"""Merging a load into the stored fact, with the result of a full rebuild at a part of its cost."""
+"""Merging a load into the stored fact, with the same result as a full rebuild.
+
+The work grows with the orders that the load can influence: all those of its customers, and those
+within one moving-average window of its own. A load that touches most days costs about as much as
+a rebuild.
+"""
 
 from dataclasses import replace
 
@@ -18,6 +23,8 @@ from lanewise.sources.tables import StoredTable
 from lanewise.sources.warehouse import fact_table, with_order_year
 
 _SEQUENCE_COLUMNS = ("purchase_seq", "moving_avg_days")
+# What the sequence columns are computed from. Only these go through the windows' shuffles.
+_INPUTS = ("order_id", "customer_id", "carrier_id", "order_date", "delivered_date")
 _CARRIER_DAY = ("carrier_id", "order_date")
 
 
@@ -39,26 +46,31 @@ def merge_load(fact: StoredTable, batch: DataFrame) -> None:
     loaded = with_order_year(clean_orders(batch, "batch_seq")).withColumn("from_batch", F.lit(True))
     offered = changes.with_previous(fact, loaded)
     winners = offered.where(changes.is_new() | (F.col("order_date") < F.col("previous.order_date")))
-    own_columns = [name for name in fact.schema.names if name not in _SEQUENCE_COLUMNS]
-    entering, leaving = winners.select(*own_columns), materialize(changes.displaced(winners))
-
-    staying = join_on_values(fact.read(), leaving.select("order_id"), ["order_id"], "left_anti")
-    merged = staying.unionByName(entering, allowMissingColumns=True)
-    moved = entering.unionByName(leaving.select(*own_columns))
-    restated = _restate(merged, moved)
+    entering, leaving = winners.drop(changes.PREVIOUS), materialize(changes.displaced(winners))
+
+    stored = fact.read()
+    restated = materialize(_restated_sequences(stored, entering, leaving))
+    outdated = restated.where("was_stored")
+    shifted = join_on_values(stored.drop(*_SEQUENCE_COLUMNS), outdated, ["order_id"])
+    entered = join_on_values(entering, restated.where("NOT was_stored"), ["order_id"])
+    fact.apply(
+        added=entered.select(fact.schema.names).union(shifted.select(fact.schema.names)),
+        removed=leaving.select("order_id").union(outdated.select("order_id")),
+    )
 
-    outdated = restated.where(F.col("stored.purchase_seq").isNotNull())
-    fact.apply(restated, leaving.unionByName(outdated.select(*own_columns, "stored.*")))
 
+def _restated_sequences(stored: DataFrame, entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    """The new sequence columns of the entering orders, and of the stored ones that they change."""
+    staying = join_on_values(stored, leaving.select("order_id"), ["order_id"], "left_anti")
+    merged = staying.select(*_INPUTS, F.struct(*_SEQUENCE_COLUMNS).alias("stored")).unionByName(
+        entering.select(*_INPUTS), allowMissingColumns=True
+    )
+    moved = entering.select(*_INPUTS).unionByName(leaving.select(*_INPUTS))
 
-def _restate(merged: DataFrame, moved: DataFrame) -> DataFrame:
-    """The merged orders whose sequence columns change, with the old values in ``stored``."""
     customers = materialize(moved.select("customer_id", F.lit(True).alias("renumber")).distinct())
     days = materialize(_days_in_reach(merged, moved))
     in_reach = (
-        merged.withColumn("stored", F.struct(*_SEQUENCE_COLUMNS))
-        .drop(*_SEQUENCE_COLUMNS)
-        .transform(join_on_values, customers, ["customer_id"], "left")
+        merged.transform(join_on_values, customers, ["customer_id"], "left")
         .transform(join_on_values, days, _CARRIER_DAY, "left")
         .where(F.col("renumber").isNotNull() | F.col("reaverage").isNotNull())
     )
@@ -67,8 +79,12 @@ def _restate(merged: DataFrame, moved: DataFrame) -> DataFrame:
         name: F.when(F.col(flag), F.col(name)).otherwise(F.col("stored")[name])
         for name, flag in zip(_SEQUENCE_COLUMNS, ("renumber", "reaverage"))
     }
-    recomputed = with_sequence_columns(in_reach).withColumns(sound)
-    return recomputed.where(F.struct(*_SEQUENCE_COLUMNS) != F.col("stored"))
+    return (
+        with_sequence_columns(in_reach)
+        .withColumns(sound)
+        .where(~F.struct(*_SEQUENCE_COLUMNS).eqNullSafe(F.col("stored")))
+        .select("order_id", *_SEQUENCE_COLUMNS, F.col("stored").isNotNull().alias("was_stored"))
+    )
 
 
 def _days_in_reach(merged: DataFrame, moved: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ class StoredTable:
         """Number of the last complete write, or 0 if the table has never been written."""
         return versions.latest_number(self.spark, self.path)
 
+    def has_reached(self, version: int) -> bool:
+        """Whether ``version`` is written already. Only a writer's last version can be repeated."""
+        current = self.version()
+        if current > version:
+            raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
+        return current == version
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they stood at version ``as_of``. Later writes don't affect them."""
         live = versions.parts_of(self.spark, self.path, as_of)
@@ -79,11 +86,16 @@ class StoredTable:
     def apply(
         self, added: DataFrame, removed: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Take back the stored rows ``removed`` and add the rows ``added``."""
+        """Take back the stored rows ``removed`` and add the rows ``added``.
+
+        The keys of ``removed`` are enough, unless totals are kept from this table's changes.
+        """
         if number := self._number_to_write(version):
             changes = self._signed(added, 1)
             if removed is not None:
-                changes = changes.unionByName(self._signed(removed, -1))
+                values = [n for n in self.schema.names if n in self.key or n in removed.columns]
+                taken_back = removed.select(*values, F.lit(-1).alias(SIGN))
+                changes = changes.unionByName(taken_back, allowMissingColumns=True)
             writer = changes.withColumn(_VERSION, F.lit(number).cast(LONG)).write.format("parquet")
             versions.publish(writer, versions.new_folder(self.path, number, versions.CHANGES))
             if len(versions.parts_of(self.spark, self.path)) > self.max_changes:
@@ -96,10 +108,9 @@ class StoredTable:
             self._write_snapshot(self.read(), history[-1].number)
 
     def _number_to_write(self, version: int | None) -> int | None:
-        current = self.version()
         if version is None:
-            return current + 1
-        return version if version > current else None
+            return self.version() + 1
+        return None if self.has_reached(version) else version
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
         writer = self._conformed(rows).write.format("parquet").partitionBy(*self.partition_by)

@@ -27,7 +27,7 @@ def reported_deliveries(records: DataFrame) -> DataFrame:
 
 def add_deliveries(table: StoredTable, deliveries: DataFrame, version: int) -> None:
     """Store the deliveries that haven't been reported before."""
-    if table.version() < version:
+    if not table.has_reached(version):
         offered = changes.with_previous(table, deliveries.distinct())
         table.apply(offered.where(changes.is_new()), version=version)
 

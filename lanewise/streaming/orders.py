@@ -28,7 +28,7 @@ def orders_table(spark: SparkSession, folder: str, *columns: str) -> StoredTable
 
 def upsert_orders(orders: StoredTable, records: DataFrame, version: int) -> None:
     """Store the raw ``records`` that are the first valid copy of their order, or an earlier one."""
-    if orders.version() >= version:
+    if orders.has_reached(version):
         return
     offered = changes.with_previous(orders, clean_orders(records).select(*orders.schema.names))
     wins = changes.is_new() | (F.struct(*_PRECEDENCE) < changes.previous(*_PRECEDENCE))

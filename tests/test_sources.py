@@ -44,7 +44,9 @@ def test_each_version_can_be_read(table):
 
 def test_a_version_is_written_only_once(spark, table):
     table.apply(frame(spark, [("again", 0)], PAIRS), version=3)
-    table.replace(frame(spark, [("again", 0)], PAIRS), version=2)
+    table.replace(frame(spark, [("again", 0)], PAIRS), version=3)
+    with pytest.raises(ValueError, match="past version 2"):
+        table.replace(frame(spark, [("again", 0)], PAIRS), version=2)
     assert (table.version(), rows_of(table.read())) == (3, [("a", 1), (None, 3)])
 
 
