@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators.relational import computed_once
+from lanewise.operators.relational import computed_once, in_range_of
 from lanewise.sources import schemas
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.inputs import read_input
