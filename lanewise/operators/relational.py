@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from lanewise.sources.scratch import materialize
 
@@ -69,7 +70,13 @@ def in_range_of(keys: DataFrame, name: str) -> Column:
     Put before a join to ``keys``, it lets the scan skip the files of older history by their
     statistics, as far as the column's values grow with time.
     """
-    lowest, highest = keys.agg(F.min(name), F.max(name)).first()
+    # The ends travel as text, because dates before 1583 don't return from Python unchanged.
+    ends = keys.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    data_type = keys.schema[name].dataType
+    lowest, highest = (F.lit(end).cast(data_type) for end in ends)
+    if data_type == DateType():
+        # The scan would move a bound forward if it fell in the days that October 1582 skipped.
+        lowest = F.trunc(lowest, "month")
     return F.col(name).between(lowest, highest) | F.col(name).isNull()
 
 

@@ -42,6 +42,14 @@ def test_each_version_can_be_read(table):
     assert rows_of(table.changes(0, 3)) == [("a", 1, 1), (None, 3, 1)]
 
 
+@pytest.mark.parametrize("wanted", ["0002-01-08", "1582-10-10", "9999-12-31"])
+def test_a_lookup_finds_dates_of_any_century(spark, tmp_path, wanted):
+    schema = schemas.declare(key=schemas.DATE)
+    dates = StoredTable(spark, str(tmp_path), schema, ["key"])
+    dates.replace(frame(spark, [(day(wanted),), (day("2025-01-01"),), (None,)], schema))
+    assert rows_of(dates.lookup(frame(spark, [(day(wanted),)], schema))) == [(day(wanted),)]
+
+
 def test_a_version_is_written_only_once(spark, table):
     table.apply(frame(spark, [("again", 0)], PAIRS), version=3)
     table.replace(frame(spark, [("again", 0)], PAIRS), version=3)
