@@ -8,7 +8,7 @@ in about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import advance, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = advance(links, _small_star(_large_star(links)))
     return links
 
 

@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,21 +13,13 @@ from lanewise.sources.filesystem import TransientFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TransientFolder]] = ContextVar("scratch_scope")
-
-
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="lanewise-")
+_folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the session names it."""
+    """The session's checkpoint folder, or else one in its warehouse. All executors reach both."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/lanewise-scratch").rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -36,7 +28,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends.
+    """Compute ``rows`` once, into a table that lasts until the application ends at most.
 
     The table outlives any executor and cuts the lineage. Unlike a cache or a checkpoint, it lets
     each later pass read only its own columns, and it shows the optimizer its true size: a join
@@ -46,17 +38,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TransientFolder(spark, shared_root(spark))
     _scope.get([]).append(folder)
     rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
+def advance(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """One step of a loop: materialize ``successor``, then free the ``table`` it came from."""
+    successor = materialize(successor)
+    release(table)
+    return successor
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[TransientFolder]]:
     """Free the tables materialized in this block when it ends; it must have stored its results."""
     folders: list[TransientFolder] = []
     token = _scope.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``compute`` materialize its result and free the tables that it made on the way."""
+
+    @wraps(compute)
+    def computed(*args, **kwargs) -> DataFrame:
+        with scratch_scope() as folders:
+            result = compute(*args, **kwargs)
+            if _folders.get(result) not in folders:
+                result = materialize(result)
+            folders.remove(_folders[result])
+        _scope.get([]).append(_folders[result])
+        return result
+
+    return computed
