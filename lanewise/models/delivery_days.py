@@ -12,7 +12,7 @@ from lanewise.models import features
 from lanewise.models.features import TRAINING_CUTOFF
 from lanewise.models.quantile_tree import predict_quantile, train_quantile_tree
 from lanewise.operators.star import Star, join_star
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import keeps_only_result, output_folder
 from lanewise.sources.warehouse import read_star
 
 # A group's quantile is trusted once this many of its deliveries are expected to lie beyond it.
@@ -40,6 +40,7 @@ def _days_quantile(star: Star, share: float, model_path: str, cutoff: date) -> D
     return predict_quantile(recent, list(used), model_path).withColumn("days", days)
 
 
+@keeps_only_result
 def transit_days(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """An arrival estimate for each delivery: the median, which is off by the fewest days."""
     return _days_quantile(star, 0.5, model_path, cutoff).select(
@@ -47,6 +48,7 @@ def transit_days(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) ->
     )
 
 
+@keeps_only_result
 def promise_days(
     star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF, target: float = ON_TIME_TARGET
 ) -> DataFrame:

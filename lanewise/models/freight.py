@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import or_zero
@@ -11,18 +11,13 @@ from lanewise.models.features import TRAINING_CUTOFF
 from lanewise.models.quantile_tree import predict_quantile, train_quantile_tree
 from lanewise.operators.star import Star, join_product
 from lanewise.sources import schemas
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import keeps_only_result, output_folder
 from lanewise.sources.warehouse import read_star
 
 _MIN_EXAMPLES = 5
 
 
-def _three_digits(amount: Column) -> Column:
-    """An amount cut to three significant digits, which bounds its histogram; zero if negative."""
-    step = F.pow(10.0, F.floor(F.log10(amount)) - 2)
-    return or_zero(F.round(amount / step) * step)
-
-
+@keeps_only_result
 def impute_freight(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Every order's estimated freight, and its margin with the estimate in place of a gap.
 
@@ -39,7 +34,7 @@ def impute_freight(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF)
     kept = ["order_id", "sales_amount", "shipping_cost", "product_cost"]
     orders = join_product(star.fact, star.products)
     past, recent = features.split_by_date(orders, used, kept, cutoff)
-    known, cost = past.dropna(subset="shipping_cost"), _three_digits(F.col("shipping_cost"))
+    known, cost = past.dropna(subset="shipping_cost"), F.greatest("shipping_cost", F.lit(0))
     train_quantile_tree(known, list(used), cost, 0.5, _MIN_EXAMPLES, model_path)
 
     estimated = or_zero(F.col("estimate").try_cast(schemas.MONEY))

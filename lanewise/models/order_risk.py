@@ -10,10 +10,11 @@ from lanewise.models import features
 from lanewise.models.classifier import predict_probability, train_classifier
 from lanewise.models.features import TRAINING_CUTOFF
 from lanewise.operators.star import Star, join_star
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import keeps_only_result, output_folder
 from lanewise.sources.warehouse import read_star
 
 
+@keeps_only_result
 def late_risk(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance of a missed promise for each delivered order dated from ``cutoff`` on."""
     delay = shipments.delay_days()
@@ -28,6 +29,7 @@ def late_risk(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) -> Da
     return scored.select("order_id", "is_late", "late_probability")
 
 
+@keeps_only_result
 def cancellation_risk(star: Star, model_path: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance of a cancellation, and the sales at risk, for each order from ``cutoff`` on."""
     used = features.buyer_features() | {"goods": features.goods(), "wait": F.col("sla_days")}

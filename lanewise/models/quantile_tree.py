@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.quantiles import quantile, with_cumulative_share
+from lanewise.operators.quantiles import histogram_quantiles
 from lanewise.operators.relational import join_on_values
 from lanewise.sources import schemas
 from lanewise.sources.tables import StoredTable
@@ -33,17 +33,15 @@ def train_quantile_tree(
     min_examples: int,
     path: str,
 ) -> None:
-    """Store the ``share`` quantile of ``outcome``, which has few distinct values, per group."""
+    """Store the exact ``share`` quantile of ``outcome`` per group."""
     finest = examples.groupBy(*features, outcome.cast("double").alias("outcome")).count()
     prefixes = [[*features[:depth], "outcome"] for depth in range(len(features) + 1)]
     histograms = finest.groupingSets(prefixes, *features, "outcome").agg(
         (len(features) - F.bit_count(F.grouping_id())).alias("depth"), F.sum("count").alias("count")
     )
-    group = ["depth", *features]
     model = (
-        with_cumulative_share(histograms, group, "outcome", "count")
-        .groupBy(*group)
-        .agg(F.sum("count").alias("examples"), quantile("outcome", share).alias("estimate"))
+        histogram_quantiles(histograms, ["depth", *features], "outcome", estimate=share)
+        .withColumnRenamed("count", "examples")
         .where((F.col("examples") >= min_examples) | (F.col("depth") == 0))
     )
     _model_table(examples, features, path).replace(model)

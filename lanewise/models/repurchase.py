@@ -10,7 +10,7 @@ from lanewise.functions import shipments
 from lanewise.models.classifier import predict_probability, train_classifier
 from lanewise.models.features import Features, clamped, magnitude
 from lanewise.operators.star import Star, join_customer
-from lanewise.sources.scratch import materialize, output_folder
+from lanewise.sources.scratch import keeps_only_result, materialize, output_folder
 from lanewise.sources.warehouse import read_star
 
 NEXT_QUARTER = DateRange(date(2026, 4, 1), REPORTING_DATE)
@@ -53,6 +53,7 @@ def _history_features() -> Features:
     }
 
 
+@keeps_only_result
 def repurchase_chances(star: Star, model_path: str, period: DateRange = NEXT_QUARTER) -> DataFrame:
     """Each customer's chance of ordering during ``period``, from the orders before it.
 

@@ -11,7 +11,7 @@ from lanewise.domain import REPORTING_DATE
 from lanewise.functions import measures as m
 from lanewise.functions.arithmetic import ratio
 from lanewise.models.classifier import repeatably_partitioned
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import read_orders
 
 
@@ -28,6 +28,7 @@ def customer_profiles(fact: DataFrame, as_of: date = REPORTING_DATE) -> DataFram
     )
 
 
+@keeps_only_result
 def customer_clusters(
     fact: DataFrame, clusters: int = 6, as_of: date = REPORTING_DATE, seed: int = 0
 ) -> DataFrame:

@@ -1,116 +1,138 @@
 """The best assignment of regional volume to carriers of limited capacity.
 
-This is a transportation problem with one variable per lane. Regions are dealt into parts of
-bounded size, and each part is solved exactly with the capacity that its own lanes bring
-(Narayanan et al., "Solving Large-Scale Granular Resource Allocation Problems Efficiently with
-POP", 2021). A dual bound then checks that the combined plan is as good as required.
+This is a transportation problem with one variable per lane, solved by the decomposition of Dantzig
+and Wolfe (1960). If each carrier's room has a price, every region on its own gives all its supply
+to the carrier that is worth most after that price. Spark works out these responses for all regions,
+and returns only their totals per carrier. A small linear programme finds the best blend of the
+responses so far that fits the room, and its shadow prices are the next prices to try.
+
+Every blend is a feasible plan, and every set of prices bounds the gain from above. The search stops
+when the two meet. Nothing but a few numbers per carrier leaves the cluster.
 """
 
-import math
+import json
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 
-LANES_PER_TASK = 5_000
-_NEGLIGIBLE = 1e-12
+_PRICES_PER_PASS = 96
+_MAX_PASSES = 300
+_NEGLIGIBLE = 1e-11
 
 
-def best_allocation(
-    lanes: DataFrame, optimality: float = 0.995, lanes_per_task: int = LANES_PER_TASK
-) -> DataFrame:
+@keeps_only_result
+def best_allocation(lanes: DataFrame, optimality: float = 1 - 1e-9) -> DataFrame:
     """Add the volume ``assigned`` to each lane so as to maximise the sum of it times ``value``.
 
     Each lane (``dest_region``, ``carrier_id``) brings a ``supply``, which its region must place
     on its lanes, and a ``room`` of at least as much, which its carrier may fill on its lanes.
     The gain over leaving all supply in place is at least ``optimality`` times the greatest.
     """
-    lanes = materialize(lanes)
-    schema = f"{lanes.schema.toDDL()}, assigned double, price double"
-    parts = max(math.ceil(lanes.count() / lanes_per_task), 1)
-    while True:
-        part = F.pmod(F.xxhash64("dest_region"), F.lit(parts))
-        plan = lanes.groupBy(part).applyInPandas(_solve_part, schema)
-        if parts == 1:
-            return plan.drop("price")
-        plan = materialize(plan)
-        gain, greatest_gain = _gain_and_bound(plan)
-        if gain >= optimality * greatest_gain - 1e-6:
-            return plan.drop("price")
-        parts //= 2
-
-
-def _gain_and_bound(plan: DataFrame) -> tuple[float, float]:
-    """The plan's gain, and one that no plan exceeds: that of a market for the carriers' room."""
-    value, supply, room, price = map(F.col, ("value", "supply", "room", "price"))
-    carriers = plan.groupBy("carrier_id").agg(
-        F.sum(room).alias("room"), (F.sum(price * room) / F.sum(room)).alias("price")
+    lanes, supply = materialize(lanes), F.col("supply")
+    totals = lanes.groupBy("carrier_id").agg(*map(F.sum, [supply, "room", supply * F.col("value")]))
+    carriers = sorted(totals.collect())
+    if not carriers:
+        return lanes.withColumn("assigned", supply)
+    names, held, room, worth = map(list, zip(*carriers))
+
+    number = (F.array_position(F.lit(names), F.col("carrier_id")) - 1).cast("int")
+    lane = F.struct(number.alias("_carrier"), *lanes.columns)
+    regions = materialize(
+        lanes.groupBy("dest_region").agg(
+            F.sum(supply).alias("volume"), F.collect_list(lane).alias("lanes")
+        )
     )
-    regions = (
-        plan.drop("price")
-        .join(carriers.drop("room"), "carrier_id")
-        .groupBy("dest_region")
-        .agg((F.sum(supply) * F.max(value - price)).alias("worth"))
+    prices, shares = _best_blend(regions, np.array(held), np.array(room), sum(worth), optimality)
+
+    chosen = F.transform(_constant(prices), lambda own: _response(own)["_carrier"])
+    won = F.zip_with(
+        "chosen",
+        _constant(shares),
+        lambda carrier, share: F.when(carrier == F.col("_carrier"), share).otherwise(0.0),
     )
-    bound = regions.select("worth").union(carriers.select(price * room)).agg(F.sum("worth"))
-    planned, current = plan.agg(F.sum(F.col("assigned") * value), F.sum(supply * value)).first()
-    return planned - current, bound.first()[0] - current
-
-
-def _solve_part(lanes: pd.DataFrame) -> pd.DataFrame:
-    """Place one region's supply after another, each time along the most valuable path."""
-    regions, region_names = pd.factorize(lanes["dest_region"], sort=True)
-    carriers, carrier_names = pd.factorize(lanes["carrier_id"], sort=True)
-
-    def matrix(column: str, absent: float) -> np.ndarray:
-        cells = np.full((len(region_names), len(carrier_names)), absent)
-        cells[regions, carriers] = lanes[column]
-        return cells
-
-    value, room = matrix("value", -np.inf), matrix("room", 0.0).sum(axis=0)
-    flow = np.zeros_like(value)
-    for region, unplaced in enumerate(matrix("supply", 0.0).sum(axis=1)):
-        while unplaced > 0:
-            worth, handovers = _best_paths(value, flow, value[region])
-            end = np.where(room > 0, worth, -np.inf).argmax()
-            if room[end] <= 0 or worth[end] == -np.inf:
-                break  # Only a floating-point remainder of the supply can be left without room.
-            path, start = [], end
-            while start in handovers:
-                via, giver = handovers[start]
-                path.append((via, giver, start))
-                start = giver
-            amount = min(unplaced, room[end], *(flow[via, giver] for via, giver, _ in path))
-            for via, giver, taker in path:
-                flow[via, giver] -= amount
-                flow[via, taker] += amount
-            flow[region, start] += amount
-            room[end] -= amount
-            unplaced -= amount
-
-    prices, _ = _best_paths(value, flow, np.zeros(len(carrier_names)))
-    return lanes.assign(assigned=flow[regions, carriers], price=prices[carriers])
-
-
-def _best_paths(
-    value: np.ndarray, flow: np.ndarray, entry: np.ndarray
-) -> tuple[np.ndarray, dict[int, tuple[int, int]]]:
-    """The most that one more unit ending at each carrier is worth, by Bellman-Ford.
-
-    The unit enters at any carrier for its ``entry`` value, and a carrier can make way by handing
-    a unit of some region to another. The mapping gives each taker's region and giver.
-    """
-    worth, handovers = entry.copy(), {}
-    while True:
-        released = np.subtract(worth, value, out=np.full_like(value, -np.inf), where=flow > 0)
-        offers = released.max(axis=1, keepdims=True) + value
-        improved = np.flatnonzero(offers.max(axis=0) > worth + _NEGLIGIBLE)
-        if not improved.size:
-            return worth, handovers
-        for taker in improved:
-            via = offers[:, taker].argmax()
-            worth[taker] = offers[via, taker]
-            handovers[taker] = (via, released[via].argmax())
+    moved = F.col("volume") * F.aggregate(won, F.lit(0.0), lambda total, share: total + share)
+    assigned = moved + supply * max(1 - float(shares.sum()), 0.0)
+    return regions.select("volume", chosen.alias("chosen"), F.inline("lanes")).select(
+        *lanes.columns, assigned.alias("assigned")
+    )
+
+
+def _best_blend(
+    regions: DataFrame, held: np.ndarray, room: np.ndarray, worth: float, optimality: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of prices, and the share of the supply that follows each. The rest stays in place."""
+    scale = held.sum() or 1.0
+    spare = np.maximum(room - held, 0) / scale
+    random, centre, bound = np.random.RandomState(0), np.zeros(len(held)), np.inf
+    tried, extra, gains = np.empty((0, len(held))), np.empty((0, len(held))), np.empty(0)
+    prices = centre[None]
+    for _ in range(_MAX_PASSES):
+        loads, values = _responses(regions, prices)
+        new_extra, new_gains = (loads - held) / scale, (values - worth) / scale
+        bounds = new_gains + (prices * (spare - new_extra)).sum(axis=1)
+        if bounds.min() < bound:
+            bound, centre = bounds.min(), prices[bounds.argmin()]
+
+        tried, extra = np.vstack([tried, prices]), np.vstack([extra, new_extra])
+        gains = np.append(gains, new_gains)
+        shares, shadow = _simplex(gains, np.c_[extra, np.ones(len(gains))].T, np.append(spare, 1))
+        if shares @ gains >= optimality * bound - 10 * _NEGLIGIBLE:
+            return tried[shares > 0], shares[shares > 0]
+
+        # Shadow prices swing widely, so most trials lie between them and the best prices so far.
+        steps = random.normal(0.5, 0.7, (_PRICES_PER_PASS, len(held)))
+        steps *= random.rand(_PRICES_PER_PASS, 1)
+        steps[0] = 1
+        prices = np.maximum(centre + steps * (shadow[:-1] - centre), 0)
+    raise RuntimeError(f"The allocation has not converged in {_MAX_PASSES} passes")
+
+
+def _response(prices: Column) -> Column:
+    """The ``_carrier`` and ``value`` of the lane that a region prefers at these prices."""
+
+    def offer(lane: Column) -> Column:
+        carrier, value = lane["_carrier"], lane["value"]
+        return F.struct(value - prices[carrier], carrier, value)
+
+    return F.array_max(F.transform("lanes", offer))
+
+
+def _responses(regions: DataFrame, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of prices, the volume that each carrier gets and the value of it all."""
+    totals = (
+        regions.select("*", F.posexplode(_constant(prices)).alias("trial", "prices"))
+        .select("trial", "volume", _response(F.col("prices")).alias("best"))
+        .groupBy("trial", "best._carrier")
+        .agg(F.sum("volume"), F.sum(F.col("volume") * F.col("best.value")))
+    )
+    loads, values = np.zeros((2, *prices.shape))
+    for trial, carrier, volume, value in totals.collect():
+        loads[trial, carrier], values[trial, carrier] = volume, value
+    return loads, values.sum(axis=1)
+
+
+def _constant(numbers: np.ndarray) -> Column:
+    data_type = "array<" * numbers.ndim + "double" + ">" * numbers.ndim
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), data_type)
+
+
+def _simplex(
+    gains: np.ndarray, uses: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise ``gains @ x`` for ``x >= 0`` and ``uses @ x <= limits``; also the shadow prices."""
+    table = np.vstack([np.c_[uses, np.eye(len(limits)), limits], np.r_[-gains, 0 * limits, 0]])
+    basis, slacks = len(gains) + np.arange(len(limits)), slice(len(gains), -1)
+    while table[-1, entering := table[-1, :-1].argmin()] < -_NEGLIGIBLE:
+        rows = np.flatnonzero(table[:-1, entering] > 100 * _NEGLIGIBLE)
+        ratios = np.c_[table[rows, -1], table[rows, slacks]] / table[rows, entering, None]
+        # Breaking ties by the further columns keeps the method from cycling.
+        leaving = rows[np.lexsort(ratios.round(13).T[::-1])[0]]
+        pivot = table[leaving] / table[leaving, entering]
+        table -= np.outer(table[:, entering], pivot)
+        table[leaving], basis[leaving] = pivot, entering
+    solution = np.zeros(table.shape[1])
+    solution[basis] = np.maximum(table[:-1, -1], 0)
+    return solution[: len(gains)], np.maximum(table[-1, slacks], 0)

@@ -1,41 +1,33 @@
 """Additive effects of categorical factors on an outcome, fitted by ridge regression.
 
-One factor, such as the product, may have any number of levels; its effects stay in a DataFrame
-throughout. If the other factors have few levels, the wide one is eliminated from the normal
-equations in one distributed pass, and the small system that remains is solved exactly. If they
-have many, the whole system is solved by conjugate gradients on DataFrames.
+The normal equations are a sparse matrix that counts the rows which two levels share. The factor
+with the most levels is eliminated from them, since its effects follow directly from the others'.
+What remains is solved by preconditioned conjugate gradients. Matrices and vectors are DataFrames
+throughout, so every factor may have any number of levels.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import combinations
+from collections.abc import Iterable, Sequence
+from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.relational import join_on_values
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import advance, keeps_only_result, materialize
 
-# The most levels of the narrow factors that are solved as a dense matrix, then of 8 MB.
-MAX_DENSE_LEVELS = 1_000
 # Conjugate gradients stop once no effect can be further than this from the true one.
 _TOLERANCE = 1e-6
+_MAX_PASSES = 500
 
 
+@keeps_only_result
 def fit_effects(
-    rows: DataFrame,
-    narrow: Sequence[str],
-    wide: str,
-    outcome: Column,
-    penalty: float,
-    max_dense_levels: int = MAX_DENSE_LEVELS,
+    rows: DataFrame, narrow: Sequence[str], wide: str, outcome: Column, penalty: float
 ) -> DataFrame:
     """One row per ``factor`` and ``level``, with its ``rows``, ``mean`` outcome and ``effect``.
 
     The effects minimise the squared error of the overall mean plus each row's effects, plus
     ``penalty`` times the sum of the squared effects. Factors are text, and null is a level.
+    ``wide`` should be the factor with the most levels.
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
@@ -45,134 +37,93 @@ def fit_effects(
     )
     overall_mean = cells.agg(F.sum("total") / F.sum("rows")).scalar()
     levels = materialize(
-        _sum_per_level(cells, factors, "rows", "total").withColumns(
-            {
-                "mean": F.col("total") / F.col("rows"),
-                "surplus": F.col("total") - F.col("rows") * overall_mean,
-                "weight": F.col("rows") + float(penalty),
-            }
-        )
+        cells.select(F.explode(F.array(*map(_level, factors))).alias("id"), "rows", "total")
+        .groupBy("id")
+        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        .withColumn("surplus", F.col("total") - F.col("rows") * overall_mean)
+        .withColumn("weight", F.col("rows") + float(penalty))
     )
-    if 0 < levels.where(F.col("factor") != wide).count() <= max_dense_levels:
-        fitted = _solve_directly(cells, levels, narrow, wide)
-    else:
-        fitted = _solve_iteratively(cells, levels, factors, penalty)
-    return fitted.select("factor", "level", "rows", "mean", "effect")
-
-
-def _sum_per_level(cells: DataFrame, factors: Sequence[str], *values: str) -> DataFrame:
-    memberships = [F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in factors]
-    return (
-        cells.select(F.inline(F.array(*memberships)), *values)
-        .groupBy("factor", "level")
-        .agg(*[F.sum(name).alias(name) for name in values])
+    system = _ReducedSystem(cells, levels, narrow, wide)
+    solved = _conjugate_gradients(system, penalty)
+    return levels.join(solved.unionByName(system.wide_effects(solved)), "id").select(
+        "id.*", "rows", (F.col("total") / F.col("rows")).alias("mean"), F.col("x").alias("effect")
     )
 
 
-def _look_up(cells: DataFrame, levels: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
-    """Give each cell the ``value`` of its level of each factor, as ``<value>_<factor>``."""
-    for factor in factors:
-        of_factor = levels.where(F.col("factor") == factor).select(
-            F.col("level").alias(factor), F.col(value).alias(f"{value}_{factor}")
+class _ReducedSystem:
+    """The normal equations of the narrow factors. A vector has the columns ``id`` and ``x``."""
+
+    def __init__(self, cells: DataFrame, levels: DataFrame, narrow: Sequence[str], wide: str):
+        is_wide = F.col("id.factor") == wide
+        self.levels = levels.where(~is_wide).select("id", "surplus", "weight")
+        self._wide_alone = _vector(levels.where(is_wide), F.col("surplus") / F.col("weight"))
+        pairs = [*permutations(narrow, 2), *((wide, factor) for factor in narrow)]
+        self._onto_narrow = materialize(_shared_rows(cells, pairs))
+        self._onto_wide = materialize(
+            self._onto_narrow.join(levels.where(is_wide), "id").select(
+                F.col("target").alias("id"),
+                F.col("id").alias("target"),
+                (-F.col("entry") / F.col("weight")).alias("entry"),
+            )
         )
-        cells = join_on_values(cells, of_factor, [factor])
-    return cells
-
 
-def _fitted_total(factors: Sequence[str], value: str) -> Column:
-    return F.col("rows") * sum(F.col(f"{value}_{factor}") for factor in factors)
+    def right_side(self) -> DataFrame:
+        """Each level's surplus, less what the wide factor explains of it on its own."""
+        explained = _vector(_terms(self._onto_narrow, self._wide_alone), -F.col("x"))
+        return _summed(_vector(self.levels, F.col("surplus")).union(explained))
 
+    def coupling(self, effects: DataFrame) -> DataFrame:
+        """The system times ``effects``, but for each level's own weight."""
+        wide = _summed(_terms(self._onto_wide, effects))
+        return _summed(_terms(self._onto_narrow, effects.union(wide)))
 
-def _solve_directly(
-    cells: DataFrame, levels: DataFrame, narrow: Sequence[str], wide: str
-) -> DataFrame:
-    spark = cells.sparkSession
-    few = levels.where(F.col("factor") != wide).toArrow()
-    size = few.num_rows
-    few = few.append_column("index", pa.array(range(size), pa.int32()))
-    indexed = _look_up(cells, spark.createDataFrame(few), narrow, "index")
-    indexes = [f"index_{factor}" for factor in narrow]
-    many = levels.where(F.col("factor") == wide)
-
-    # The normal equations of the narrow factors, with the right-hand side as the last column.
-    system = np.column_stack([np.diag(few["weight"].to_numpy()), few["surplus"].to_numpy()])
-    for pair in combinations(indexes, 2):
-        first, second, shared = _arrays(indexed.groupBy(*pair).sum("rows"))
-        system[first, second] = system[second, first] = shared
-
-    profiles = (
-        indexed.select(F.col(wide).alias("level"), F.explode(F.array(*indexes)), "rows")
-        .groupBy("level", F.col("col").alias("index"))
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy("level")
-        .agg(F.collect_list(F.struct("index", "rows")).alias("profile"))
-    )
-    absorbed = (
-        join_on_values(profiles, many, ["level"])
-        .select("profile", "surplus", "weight")
-        .mapInArrow(partial(_absorbed_by_wide_levels, size), "row long, column long, value double")
-    )
-    row, column, value = _arrays(absorbed.groupBy("row", "column").sum("value"))
-    system[row, column] -= value
-
-    effects = np.linalg.solve(system[:, :-1], system[:, -1])
-    solved = spark.createDataFrame(few.append_column("effect", pa.array(effects))).drop("index")
-    explained = (
-        _look_up(cells, solved, narrow, "effect")
-        .groupBy(F.col(wide).alias("level"))
-        .agg(F.sum(_fitted_total(narrow, "effect")).alias("explained"))
-    )
-    remainder = join_on_values(many, explained, ["level"]).withColumn(
-        "effect", (F.col("surplus") - F.col("explained")) / F.col("weight")
-    )
-    return solved.unionByName(remainder.drop("explained"))
+    def wide_effects(self, effects: DataFrame) -> DataFrame:
+        """The best effects of the wide factor, given those of the others."""
+        return _summed(self._wide_alone.union(_terms(self._onto_wide, effects)))
 
 
-def _arrays(entries: DataFrame) -> list[np.ndarray]:
-    """The columns of a DataFrame that has at most one row per entry of the dense system."""
-    return [column.to_numpy() for column in entries.toArrow().columns]
-
-
-def _absorbed_by_wide_levels(
-    size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What eliminating one partition's wide levels takes off the system: a Schur complement."""
-    absorbed = np.zeros((size, size + 1))
-    for batch in batches:
-        entries = batch["profile"].flatten()
-        owners = batch["profile"].value_parent_indices().to_numpy()
-        dense = np.zeros((batch.num_rows, size + 1))
-        dense[owners, entries.field("index").to_numpy()] = entries.field("rows").to_numpy()
-        dense[:, size] = batch["surplus"].to_numpy()
-        absorbed += (dense[:, :size].T / batch["weight"].to_numpy()) @ dense
-    row, column = np.nonzero(absorbed)
-    yield pa.record_batch({"row": row, "column": column, "value": absorbed[row, column]})
-
-
-def _solve_iteratively(
-    cells: DataFrame, levels: DataFrame, factors: Sequence[str], penalty: float
-) -> DataFrame:
+def _conjugate_gradients(system: _ReducedSystem, penalty: float) -> DataFrame:
     residual, direction = F.col("residual"), F.col("direction")
-    preconditioned = residual / F.col("weight")
-    state = levels.withColumns(
-        {"effect": F.lit(0.0), "residual": F.col("surplus"), "direction": F.lit(0.0)}
-    )
-    previous_energy = 1.0
-    while True:
+    preconditioned, response = residual / F.col("weight"), F.col("x") + F.col("weight") * direction
+    stored = materialize(system.levels.join(system.right_side(), "id"))
+    start = {"effect": F.lit(0.0), "residual": F.col("x"), "direction": F.lit(0.0)}
+    state, previous_energy = stored.withColumns(start), 1.0
+    for _ in range(_MAX_PASSES):
         energy, squares = state.agg(F.sum(residual * preconditioned), F.sum(residual**2)).first()
         # No eigenvalue of the system is below the penalty, which turns the residual into a bound.
         if not squares or squares**0.5 <= penalty * _TOLERANCE:
-            return state
+            return _vector(state, F.col("effect"))
         state = state.withColumn("direction", preconditioned + direction * energy / previous_energy)
-        pushed = _look_up(cells, state, factors, "direction").withColumn(
-            "push", _fitted_total(factors, "direction")
-        )
-        response = F.col("push") + penalty * direction
-        moved = materialize(
-            join_on_values(state, _sum_per_level(pushed, factors, "push"), ["factor", "level"])
-        )
-        step = energy / moved.agg(F.sum(direction * response)).first()[0]
-        state = moved.withColumns(
+        coupled = system.coupling(_vector(state, direction))
+        stored = advance(stored, state.drop("x").join(coupled, "id"))
+        step = energy / stored.agg(F.sum(direction * response)).first()[0]
+        state = stored.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
-        ).drop("push")
+        )
         previous_energy = energy
+    raise RuntimeError(f"The effects have not converged in {_MAX_PASSES} passes")
+
+
+def _level(factor: str) -> Column:
+    return F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+
+
+def _shared_rows(cells: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """The matrix whose ``entry`` counts the rows that have both level ``id`` and ``target``."""
+    ends = [F.struct(_level(a).alias("id"), _level(b).alias("target")) for a, b in pairs]
+    links = cells.select(F.inline(F.array(*ends)), "rows")
+    return links.groupBy("id", "target").agg(F.sum("rows").alias("entry"))
+
+
+def _vector(rows: DataFrame, value: Column) -> DataFrame:
+    return rows.select("id", value.alias("x"))
+
+
+def _terms(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """The terms of a matrix times a vector, not yet added up."""
+    product = (F.col("entry") * F.col("x")).alias("x")
+    return matrix.join(vector, "id").select(F.col("target").alias("id"), product)
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("id").agg(F.sum("x").alias("x"))

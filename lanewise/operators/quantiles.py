@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.ordered import running
 from lanewise.operators.relational import join_on_values
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 
 _SHARE = "cumulative_share"
 
@@ -32,7 +32,16 @@ def quantile(value: str, share: float) -> Column:
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, **shares: float) -> DataFrame:
     """Each group's ``count`` and named quantiles, however many distinct values it has."""
-    histogram = materialize(rows.dropna(subset=value).groupBy(*by, value).count())
+    histogram = rows.dropna(subset=value).groupBy(*by, value).count()
+    return histogram_quantiles(histogram, by, value, **shares)
+
+
+@keeps_only_result
+def histogram_quantiles(
+    histogram: DataFrame, by: Sequence[str], value: str, **shares: float
+) -> DataFrame:
+    """As :func:`exact_quantiles`, from the ``count`` of each group and value."""
+    histogram = materialize(histogram)
     sizes = materialize(histogram.groupBy(*by).agg(F.sum("count").alias("group_size")))
     accumulated = running(histogram, by, [value], up_to_here=(F.sum, "count"))
     return (

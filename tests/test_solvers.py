@@ -42,15 +42,16 @@ def test_delay_effects_solve_the_ridge_problem(spark, request, inputs):
     assert_ridge_solution(result, examples.to_pandas(), 10)
 
 
-def test_effects_of_too_many_levels_for_a_dense_system(spark):
+def test_effects_of_over_a_thousand_regions(spark):
     rng = random.Random(3)
+    regions = {"a": [None, *map(str, range(900))], None: [*map(str, range(800, 1_300))]}
     rows = [
-        (carrier, rng.choice(regions), rng.choice("pq"), int(rng.random() < risk))
-        for carrier, regions, risk in [("a", ["n", "n", None], 0.6), (None, [None], 0.1)] * 30
+        (carrier, rng.choice(regions[carrier]), rng.choice("pq"), int(rng.random() < risk))
+        for carrier, risk in [("a", 0.6), (None, 0.1)] * 2_000
     ]
     schema = schemas.declare(**dict.fromkeys(FACTORS, schemas.TEXT), y=schemas.INT)
     examples = frame(spark, rows, schema)
-    result = fit_effects(examples, FACTORS[:2], FACTORS[2], F.col("y"), 4, max_dense_levels=1)
+    result = fit_effects(examples, FACTORS[:2], FACTORS[2], F.col("y"), 4)
     assert_ridge_solution(result, pd.DataFrame(rows, columns=schema.names), 4)
 
 
@@ -101,7 +102,7 @@ def test_volume_plan_is_feasible_and_cannot_be_improved(spark, request, inputs):
     )
 
 
-def test_allocation_split_over_tasks_stays_close_to_the_best(spark):
+def test_the_allocation_of_many_regions_cannot_be_improved(spark):
     rng = random.Random(5)
     rows = [
         (f"R{region}", f"K{carrier}", rng.random() / 2 + carrier / 20, volume, 2 * volume)
@@ -111,16 +112,7 @@ def test_allocation_split_over_tasks_stays_close_to_the_best(spark):
     ]
     numbers = dict.fromkeys(["value", "supply", "room"], schemas.DOUBLE)
     schema = schemas.declare(dest_region=schemas.TEXT, carrier_id=schemas.TEXT, **numbers)
-    lanes = frame(spark, rows, schema)
-    best = best_allocation(lanes).toPandas()
-    split = best_allocation(lanes, optimality=0.99, lanes_per_task=40).toPandas()
-
-    assert_no_move_improves(best)
-    gains = [((plan.assigned - plan.supply) * plan.value).sum() for plan in (split, best)]
-    assert 0.99 * gains[1] <= gains[0] < gains[1]
-    by_region, by_carrier = (split.groupby(key).sum(numeric_only=True) for key in schema.names[:2])
-    assert np.allclose(by_region.assigned, by_region.supply)
-    assert (by_carrier.assigned <= by_carrier.room + 1e-6).all()
+    assert_no_move_improves(best_allocation(frame(spark, rows, schema)).toPandas())
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
