@@ -51,7 +51,7 @@ CONTRIBUTIONS: dict[str, Callable[[], Column]] = {
     "delay_days_count": lambda: _one_if(shipments.delay_days() > 0),
 }
 
-_NEEDS_TIME = "A measure that looks back needs a grain, or a period and no calendar columns"
+_NEEDS_TIME = "A measure that looks back is no plain aggregate; pass it to evaluate_measures"
 
 
 class Totals:

@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import DateRange
 from lanewise.functions.arithmetic import as_column
-from lanewise.functions.dates import period_start
+from lanewise.functions.dates import period_start, within
 from lanewise.functions.measures import MEASURES, OF_ORDERS, OF_SUBTOTALS, Measure, Totals
-from lanewise.operators.dimensions import calendar_attributes
-from lanewise.operators.periods import PERIOD, RangeTotals, SeriesTotals, fill_periods
+from lanewise.operators import day_sets
+from lanewise.operators.day_sets import CELL, STRETCH
+from lanewise.operators.periods import PERIOD, SeriesTotals, fill_periods
+from lanewise.operators.relational import join_on_values
 from lanewise.operators.star import Star, join_star, ordered_within
 from lanewise.sources import schemas
 
@@ -19,14 +22,6 @@ Measures = Iterable[str | Measure] | Mapping[str, str | Measure | Column]
 Grouping = Sequence[str] | Mapping[str, str | Column]
 Slicers = Mapping[str, Any | Callable[[Column], Column]]
 
-# The calendar's columns that have a single value throughout a period of each grain.
-_PERIOD_ATTRIBUTES = {
-    "year": ["year"],
-    "quarter": ["year", "quarter"],
-    "month": ["year", "quarter", "month", "month_name"],
-    "day": schemas.CALENDAR.names,
-}
-
 
 def evaluate_measures(
     star: Star,
@@ -34,68 +29,82 @@ def evaluate_measures(
     by: Grouping = (),
     where: Slicers | None = None,
     period: DateRange | None = None,
+    grain: str | None = None,
 ) -> DataFrame:
-    """One row of measures per group with orders, or one row in all without ``by``.
+    """One row of measures per group, or one row in all without ``by``.
 
     ``measures`` lists measure functions or their names, or maps output names to them or to any
     aggregate over the fact's columns. ``by`` lists columns of the fact or of any dimension, or
     maps output names to such columns or to expressions over the fact. ``where`` maps columns to
     a value, to a list of values (either may be ``None``) or to a function that turns the column
-    into a condition.
+    into a condition. ``period`` keeps exactly the days in it. With a ``grain``, each group has a
+    row for every day, month, quarter or year with such days, which starts on ``period_start``.
 
-    ``period`` keeps the orders dated in it, and lets measures look back from it to last year or
-    to 1 January. A group is then listed if it has orders on any day that a measure reads.
+    A measure that looks back starts from the days of its row, and is not cut off by the period or
+    by calendar filters and groupings. A group is listed if it has orders on a day that a measure
+    reads. Orders outside the star's calendar count under null calendar columns and a null
+    ``period_start``; nothing looks back from them or to them.
     """
-    chosen = _by_name(measures)
-    if period and not {*_attributes(by), *(where or {})} & set(schemas.CALENDAR.names):
-        ranges = {period}
-        columns = _columns(chosen, RangeTotals(period, star.span, ranges))
-        if len(ranges) > 1 and any(isinstance(value, Column) for value in chosen.values()):
-            raise ValueError("A plain aggregate beside a measure that looks back needs a grain")
+    chosen, reaches = _by_name(measures), [()]
+    formulas = {name: value for name, value in chosen.items() if not isinstance(value, Column)}
+    columns = _columns(formulas, day_sets.CellTotals(reaches))
+    if reaches == [()] and not grain:
+        orders, keys = _sliced(star, by, where, period)
+        return orders.groupBy(*keys).agg(*_columns(chosen, OF_ORDERS))
+
+    spark = star.fact.sparkSession
+    calendar_by, other_by = _split_off_calendar(by)
+    on_calendar = {n: choice for n, choice in (where or {}).items() if n in schemas.CALENDAR.names}
+    on_orders = {n: choice for n, choice in (where or {}).items() if n not in on_calendar}
+    labels, cells = _calendar_cells(star, calendar_by, on_calendar, period, grain)
+    stretches = day_sets.Stretches(cells, reaches, star.span)
+    orders, keys = _sliced(star, other_by, on_orders, _days_read(stretches, period))
+    in_period = within("order_date", period) if period else None
+
+    def totals_by(name: str, numbers: Mapping, aggregates: Sequence[Column]) -> DataFrame:
+        numbered = orders.withColumn(name, day_sets.number_of_day(numbers, star.span, in_period))
+        return numbered.groupBy(*keys, name).agg(*aggregates).dropna(subset=name)
+
+    # The optimizer drops the totals that no chosen measure reads, along with their columns.
+    totals = totals_by(STRETCH, stretches.of_day, OF_ORDERS.columns())
+    result = (
+        (_in_every_cell(totals, keys) if grain else totals)
+        .join(spark.createDataFrame(stretches.links()), STRETCH)
+        .groupBy(*keys, *[CELL] * bool(labels.column_names))
+        .agg(F.count("*"), *columns)
+    )
+    if labels.column_names:
+        labels = labels.append_column(CELL, pa.array(range(len(labels)), pa.int32()))
+        result = result.join(spark.createDataFrame(labels), CELL)
     else:
-        ranges, columns = {period} - {None}, _columns(chosen, OF_ORDERS)
-    orders, keys = _sliced(star, by, where, sorted(ranges))
-    return orders.groupBy(*keys).agg(*columns)
+        result = result.withColumn(CELL, F.lit(0))
+    if plain := [value.alias(name) for name, value in chosen.items() if name not in formulas]:
+        cell_of_day = {day: cell for cell, days in enumerate(cells) for day in days}
+        result = join_on_values(result, totals_by(CELL, cell_of_day, plain), [*keys, CELL], "left")
+    return result.select(*by, *[PERIOD] * bool(grain), *chosen)
 
 
-def evaluate_over_time(
-    star: Star,
-    measures: Measures,
-    grain: str,
-    by: Grouping = (),
-    where: Slicers | None = None,
-    period: DateRange | None = None,
-) -> DataFrame:
-    """Measures for each group and each day, month, quarter or year, starting on ``period_start``.
+def evaluate_over_time(star: Star, measures: Measures, grain: str, by: Grouping = ()) -> DataFrame:
+    """Measures for each group and each whole day, month, quarter or year of the calendar.
 
-    Here measures may look back to last year or to 1 January. Every period of the calendar gets a
-    row, with or without orders, and orders outside the calendar don't count. ``period``, and
-    filters on calendar columns that whole periods share, choose the periods that are shown and
-    never cut off what they look back to. The arguments are those of :func:`evaluate_measures`.
+    This is the form for standing reports on many groups: it looks back along the series with
+    windows, and leaves out the orders outside the calendar. For filters and for groupings by
+    calendar columns, give :func:`evaluate_measures` a grain.
     """
-    start = period_start("order_date", grain).alias(PERIOD)
-    if set(_attributes(by)) & set(_PERIOD_ATTRIBUTES[grain]):
-        raise ValueError(f"A series is already grouped by {grain}; derive the rest from {PERIOD}")
-    on_orders = dict(where or {})
-    on_periods = {n: on_orders.pop(n) for n in _PERIOD_ATTRIBUTES[grain] if n in on_orders}
-    orders, keys = _sliced(star, by, on_orders, [star.span])
+    if set(_attributes(by)) & set(schemas.CALENDAR.names):
+        raise ValueError("To group a series by calendar columns, give evaluate_measures a grain")
+    orders, keys = _sliced(star, by, None, star.span)
     chosen = _by_name(measures)
     direct = [value.alias(name) for name, value in chosen.items() if isinstance(value, Column)]
 
-    # The optimizer drops the totals that no chosen measure reads, along with their columns.
+    start = period_start("order_date", grain).alias(PERIOD)
     totals = orders.groupBy(*keys, start).agg(*OF_ORDERS.columns(), *direct)
     per_row = {
         name: F.col(name) if isinstance(value, Column) else value for name, value in chosen.items()
     }
-    series = fill_periods(totals, keys, grain, star.span).select(
+    return fill_periods(totals, keys, grain, star.span).select(
         *keys, PERIOD, *_columns(per_row, SeriesTotals(keys, grain))
     )
-    for name, choice in on_periods.items():
-        series = series.where(_condition(calendar_attributes(F.col(PERIOD))[name], choice))
-    if not period:
-        return series
-    first_shown = period_start(F.lit(period.first), grain)
-    return series.where(F.col(PERIOD).between(first_shown, F.lit(period.last)))
 
 
 def evaluate_subtotals(
@@ -113,12 +122,11 @@ def evaluate_subtotals(
     column. Orders are aggregated once at the finest level, and only those totals are rolled up.
     Without orders there are no rows, unless ``total_if_empty`` asks for the grand total.
     """
-    orders, keys = _sliced(star, by, where, [period] if period else [])
+    orders, keys = _sliced(star, by, where, period)
     finest = orders.groupBy(*keys).agg(*OF_ORDERS.columns())
     if total_if_empty:
         # A row of nulls adds nothing to any total; groups that hold nothing else are dropped below.
-        blank = orders.sparkSession.range(1, numPartitions=1).select()
-        finest = finest.unionByName(blank, allowMissingColumns=True)
+        finest = finest.unionByName(_blank_row(finest), allowMissingColumns=True)
     levels = finest.cube(*keys) if cube else finest.rollup(*keys)
     mask = F.grouping_id().cast("int").alias("omitted_mask")
     chosen = _by_name(measures)
@@ -151,13 +159,64 @@ def _attributes(by: Grouping) -> list[str]:
     return [source for source in sources if isinstance(source, str)]
 
 
+def _split_off_calendar(by: Grouping) -> tuple[dict[str, str], dict[str, str | Column]]:
+    """The parts of a grouping that name calendar columns, and the rest."""
+    sources = by if isinstance(by, Mapping) else dict(zip(by, by))
+    named = {name: source for name, source in sources.items() if isinstance(source, str)}
+    calendar = {name: source for name, source in named.items() if source in schemas.CALENDAR.names}
+    return calendar, {name: source for name, source in sources.items() if name not in calendar}
+
+
+def _calendar_cells(
+    star: Star, by: Mapping[str, str], where: Slicers, period: DateRange | None, grain: str | None
+) -> tuple[pa.Table, list[day_sets.Days]]:
+    """The labels and days of each cell. Together they hold no more than the calendar does."""
+    # A row of nulls stands for the days outside the calendar, as it does in a join with the fact.
+    days = star.calendar.unionByName(_blank_row(star.calendar), allowMissingColumns=True)
+    if period:
+        days = days.where(within("date", period) | F.col("date").isNull())
+    for name, choice in where.items():
+        days = days.where(_condition(F.col(name), choice))
+    labels = [F.col(source).alias(name) for name, source in by.items()]
+    labels += [period_start("date", grain).alias(PERIOD)] if grain else []
+    found = days.select(F.col("date").alias("_day"), *labels).toArrow()
+    cells = {}
+    for row, (day, *label) in enumerate(zip(*found.to_pydict().values())):
+        cells.setdefault(tuple(label), (row, set()))[1].add(day)
+    first_rows = pa.array([row for row, _ in cells.values()], pa.int32())
+    return found.take(first_rows).drop_columns("_day"), [frozenset(d) for _, d in cells.values()]
+
+
+def _days_read(stretches: day_sets.Stretches, period: DateRange | None) -> DateRange | None:
+    """A range that holds every order that counts, for the scan to skip the others."""
+    if None in stretches.of_day and not period:
+        return None
+    days = [*filter(None, stretches.of_day), *(period or ())]
+    return DateRange(min(days), max(days)) if days else None
+
+
+def _in_every_cell(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each group the stretch that lists it in all cells."""
+    every_cell = F.lit(day_sets.EVERY_CELL)
+    if not keys:
+        blank = _blank_row(totals).withColumn(STRETCH, every_cell)
+        return totals.unionByName(blank, allowMissingColumns=True)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(STRETCH)) == 1
+    stretches = F.when(F.col("_first"), F.array(STRETCH, every_cell)).otherwise(F.array(STRETCH))
+    return totals.withColumn("_first", is_first).withColumn(STRETCH, F.explode(stretches))
+
+
+def _blank_row(beside: DataFrame) -> DataFrame:
+    return beside.sparkSession.range(1, numPartitions=1).select()
+
+
 def _sliced(
-    star: Star, by: Grouping, where: Slicers | None, ranges: Sequence[DateRange]
+    star: Star, by: Grouping, where: Slicers | None, days: DateRange | None
 ) -> tuple[DataFrame, list[str]]:
     """The orders that pass the filters, with their grouping columns, and those columns' names."""
     where = where or {}
-    if ranges:
-        star = star.with_fact(ordered_within(star.fact, *ranges))
+    if days:
+        star = star.with_fact(ordered_within(star.fact, days))
     orders = join_star(star, [*_attributes(by), *where])
     for name, choice in where.items():
         orders = orders.where(_condition(F.col(name), choice))

@@ -5,8 +5,7 @@ a larger one is shuffled, and adaptive execution then splits the partitions of h
 """
 
 from collections.abc import Callable, Iterable
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +36,11 @@ class Star:
         """The same dimensions around another fact, such as a filtered one."""
         return Star(lambda name: fact if name == "fact" else getattr(self, name), self.span)
 
+    def with_span(self, span: DateRange) -> "Star":
+        """The same tables with a calendar of other days."""
+        calendar = calendar_dim(self.fact.sparkSession, span)
+        return Star(lambda name: calendar if name == "calendar" else getattr(self, name), span)
+
     @cached_property
     def fact(self) -> DataFrame:
         """One row per order."""
@@ -63,12 +67,11 @@ class Star:
         return self._open_table("calendar")
 
 
-def ordered_within(fact: DataFrame, *spans: DateRange) -> DataFrame:
-    """The orders dated in any of ``spans``. On the stored fact, other years are not opened."""
+def ordered_within(fact: DataFrame, span: DateRange) -> DataFrame:
+    """The orders dated in ``span``. On the stored fact, other years are not opened."""
     if ORDER_YEAR in fact.columns:
-        first, last = min(span.first for span in spans), max(span.last for span in spans)
-        fact = fact.where(F.col(ORDER_YEAR).between(first.year, last.year))
-    return fact.where(reduce(or_, [within("order_date", span) for span in spans]))
+        fact = fact.where(F.col(ORDER_YEAR).between(span.first.year, span.last.year))
+    return fact.where(within("order_date", span))
 
 
 def join_carrier(fact: DataFrame, carriers: DataFrame, how: str = "inner") -> DataFrame:

@@ -14,7 +14,6 @@ from lanewise.operators.evaluation import (
     Measures,
     Slicers,
     evaluate_measures,
-    evaluate_over_time,
     evaluate_subtotals,
 )
 from lanewise.operators.star import Star
@@ -130,15 +129,15 @@ def run_dashboard_measure_evaluation(
     where: Slicers | None = None,
     grain: str | None = "quarter",
     period: DateRange | None = None,
+    span: DateRange | None = None,
 ) -> DataFrame:
     """Any measures, or measures composed from them, under any grouping, filter and period.
 
     With a ``grain`` the result is a series over the calendar, and without one it has a row per
-    group. By default it shows every measure that the grain allows and some composed ones.
+    group. By default it shows all measures and some composed ones. ``span`` sets the days of the
+    calendar; orders outside it are shown under a null period.
     """
     star = read_star(spark, data_dir)
-    timeless = (*m.HEADLINE_MEASURES, freight_share)
-    if not grain:
-        return evaluate_measures(star, measures or timeless, by, where, period)
-    everything = (*timeless, *m.TIME_MEASURES, otdr_ytd, sales_ytd_yoy)
-    return evaluate_over_time(star, measures or everything, grain, by, where, period)
+    everything = (*m.HEADLINE_MEASURES, freight_share, *m.TIME_MEASURES, otdr_ytd, sales_ytd_yoy)
+    star = star.with_span(span) if span else star
+    return evaluate_measures(star, measures or everything, by, where, period, grain)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.domain import REPORTING_DATE, DateRange
 from lanewise.functions import measures as m
+from lanewise.functions.dates import within
 from lanewise.operators.evaluation import evaluate_over_time
 from lanewise.operators.periods import PERIOD
 from lanewise.operators.star import join_customer
@@ -61,8 +62,8 @@ def run_daily_sales_pace_by_category(
         "sales_ytd": m.sales_ytd,
         "sales_ytd_sply": sales_ytd_sply,
     }
-    days = evaluate_over_time(read_star(spark, data_dir), shown, "day", ["category"], period=period)
-    return days.withColumnRenamed(PERIOD, "date")
+    days = evaluate_over_time(read_star(spark, data_dir), shown, "day", ["category"])
+    return days.where(within(PERIOD, period)).withColumnRenamed(PERIOD, "date")
 
 
 def run_product_ytd_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from lanewise.operators.evaluation import evaluate_measures, evaluate_over_time,
 from lanewise.operators.star import Star
 from lanewise.plans.dashboard import kpis, pages
 from lanewise.plans.delivery import compliance, incidents, reallocation
-from tests.support import day, keyed, orders, record, rows_of
+from lanewise.sources.scratch import materialize
+from tests.support import assert_same_rows, day, keyed, orders, record, rows_of
 
 
 def test_the_fifteen_headline_measures(star):
@@ -46,9 +47,9 @@ def test_the_six_time_measures(star):
 
 
 def test_a_period_limits_the_rows_but_not_the_look_back(star):
-    period = DateRange(day("2025-05-20"), day("2025-06-02"))
+    period = DateRange(day("2025-04-01"), day("2025-06-02"))
     shown = [m.sales_sply, m.sales_ytd, pages.otdr_ytd, pages.sales_ytd_yoy]
-    result = evaluate_over_time(star, shown, "quarter", period=period)
+    result = evaluate_measures(star, shown, period=period, grain="quarter")
     assert rows_of(result) == [(day("2025-04-01"), 60, 1340, 2 / 3, 280 / 1060)]
 
 
@@ -68,11 +69,61 @@ def test_time_measures_over_any_range_of_days(star):
     ]
 
 
-def test_a_period_lists_the_same_groups_as_the_whole_calendar(spark):
+def test_a_series_lists_each_group_throughout_the_calendar(spark):
     star = Star.of(orders(spark, [record("A", "2024-03-04")]))
-    period = DateRange(day("2026-01-01"), day("2026-12-31"))
-    result = evaluate_over_time(star, [m.total_orders], "year", ["carrier_id"], period=period)
-    assert rows_of(result) == [("K1", day("2026-01-01"), 0)]
+    result = evaluate_over_time(star, [m.total_orders], "year", ["carrier_id"])
+    assert rows_of(result)[-1] == ("K1", day("2026-01-01"), 0)
+
+
+@pytest.mark.parametrize("grain", ["day", "month", "year"])
+def test_sets_of_days_and_windows_give_the_same_series(star, grain):
+    shown = [*m.MEASURES, pages.otdr_ytd] + [pages.sales_ytd_yoy] * (grain != "day")
+    by_sets = evaluate_measures(star, shown, ["segment"], grain=grain)
+    assert_same_rows(by_sets, evaluate_over_time(star, shown, grain, ["segment"]))
+
+
+@pytest.fixture(scope="module")
+def ledger(spark) -> Star:
+    """Sales whose digits tell which of them a total holds."""
+    days = ["2025-01-15", "2025-02-15", "2025-03-10", "2025-03-25", "2024-03-10", "2027-01-05"]
+    records = [record(text, text, sales_amount=10**n) for n, text in enumerate(days)]
+    return Star.of(materialize(orders(spark, records)))
+
+
+SALES = ["total_sales", "sales_sply", "sales_ytd"]
+
+
+@pytest.mark.parametrize("grain", [None, "month", "quarter", "year"])
+def test_calendar_filters_and_periods_mean_the_same_at_every_grain(ledger, grain):
+    march = evaluate_measures(ledger, SALES, where={"year": 2025, "month": 3}, grain=grain)
+    assert rows_of(march.select(*SALES)) == [(1_100, 10_000, 1_111)]
+    half = DateRange(day("2025-03-01"), day("2025-03-15"))
+    first_half = evaluate_measures(ledger, SALES, period=half, grain=grain)
+    assert rows_of(first_half.select(*SALES)) == [(100, 10_000, 111)]
+
+
+def test_all_measures_by_calendar_columns(ledger):
+    shown = {**m.MEASURES, "largest": F.max("sales_amount")}
+    years = evaluate_measures(ledger, shown, ["year"])
+    assert rows_of(years.select("year", *SALES, "largest")) == [
+        (2024, 10_000, None, 10_000, 10_000),
+        (2025, 1_111, 10_000, 1_111, 1_000),
+        (2026, None, 1_111, None, None),
+        (None, 100_000, None, None, 100_000),
+    ]
+    where = {"year": 2025, "quarter": 1}
+    months = evaluate_measures(ledger, ["sales_ytd"], ["year", "month"], where, grain="year")
+    assert rows_of(months.select("month", "sales_ytd")) == [(1, 1), (2, 11), (3, 1_111)]
+    assert rows_of(evaluate_measures(ledger, SALES, where={"year": 1999})) == [(None,) * 3]
+
+
+def test_no_order_outside_the_calendar_is_lost(ledger):
+    january = DateRange(day("2027-01-01"), day("2027-01-31"))
+    outside = evaluate_measures(ledger, SALES, period=january, grain="month")
+    assert rows_of(outside) == [(None, 100_000, None, None)]
+    longer = ledger.with_span(DateRange(ledger.span.first, january.last))
+    inside = evaluate_measures(longer, SALES, period=january, grain="month")
+    assert rows_of(inside) == [(january.first, 100_000, None, 100_000)]
 
 
 def test_leap_days_look_back_to_the_28th(spark):
@@ -91,7 +142,7 @@ def test_leap_days_look_back_to_the_28th(spark):
 
 def test_a_filter_on_the_calendar_does_not_hide_last_year(star):
     where = {"year": 2025, "month_name": "February"}
-    result = evaluate_over_time(star, [m.total_sales, m.sales_sply], "month", where=where)
+    result = evaluate_measures(star, [m.total_sales, m.sales_sply], where=where, grain="month")
     assert rows_of(result) == [(day("2025-02-01"), 1250, 1000)]
 
 
@@ -119,13 +170,9 @@ def test_subtotals_are_recomputed_and_tell_null_from_all(star):
 
 
 def test_mistaken_requests_are_explained(star):
-    with pytest.raises(ValueError, match="needs a grain"):
-        evaluate_measures(star, ["sales_ytd"])
-    with pytest.raises(ValueError, match="no calendar columns"):
-        evaluate_measures(star, ["sales_sply"], where={"year": 2025}, period=star.span)
-    with pytest.raises(ValueError, match="plain aggregate"):
-        evaluate_measures(star, {"a": "sales_sply", "b": F.max("margin")}, period=star.span)
-    with pytest.raises(ValueError, match="already grouped by month"):
+    with pytest.raises(ValueError, match="no plain aggregate"):
+        evaluate_subtotals(star, ["sales_ytd"], ["segment"])
+    with pytest.raises(ValueError, match="give evaluate_measures a grain"):
         evaluate_over_time(star, ["sales_sply"], "month", ["year"])
     with pytest.raises(ValueError, match="Unknown measure profit"):
         evaluate_measures(star, ["profit"])
