@@ -3,12 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accented letters of Spanish, and the plain letter for each.
-_ACCENTED = "áéíóúüñ"
-_PLAIN = "aeiouun"
-
 
 def folded(label: Column | str) -> Column:
-    """The label without outer spaces, capitals or accents, be they composed or combining."""
-    unmarked = F.regexp_replace(F.lower(F.trim(label)), r"\p{Mn}", "")
-    return F.translate(unmarked, _ACCENTED, _PLAIN)
+    """The label as a key that ignores outer spaces, case and accents, composed or combining."""
+    return F.collate(F.trim(label), "UNICODE_CI_AI")

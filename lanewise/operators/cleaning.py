@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.domain import UNKNOWN_STATUS
 from lanewise.functions import shipments
 from lanewise.functions.dates import parse_date
-from lanewise.operators.ordered import number_rows
+from lanewise.operators.ordered import running
 from lanewise.operators.relational import computed_once, first_per_group
 from lanewise.sources.schemas import DATE_COLUMNS, RECORD
 
@@ -40,17 +40,17 @@ def valid_records(records: DataFrame) -> DataFrame:
     return filter_valid(computed_once(normalize_dates(records), "order_date"))
 
 
-def _earliest_first(arrival: str | None) -> list[str]:
-    if arrival:
-        return ["order_date", arrival]
-    return ["order_date", *[n for n in RECORD.names if n not in ("order_id", "order_date")]]
+def _earliest_first(arrival: str | None) -> list[Column]:
+    by_value = [name for name in RECORD.names if name not in ("order_id", "order_date")]
+    tie_break = [arrival] if arrival else by_value
+    return [F.asc_nulls_last(name) for name in ("order_date", *tie_break)]
 
 
 def dedup_earliest(records: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame:
     """Keep each order's record with the earliest order date; null ids count as one order.
 
     Ties go to the lowest value of the column ``arrival``. For records without one, pass ``None``
-    and their own values decide, so that the outcome never depends on how rows are stored.
+    and their own values decide, nulls last, so the outcome never depends on how rows are stored.
     """
     return first_per_group(records, ["order_id"], _earliest_first(arrival))
 
@@ -61,8 +61,21 @@ def dedup_first_seen(records: DataFrame, arrival: str = ARRIVAL) -> DataFrame:
 
 
 def duplicate_rank(records: DataFrame, arrival: str = ARRIVAL) -> DataFrame:
-    """Number each order's records in ``duplicate_rank``; :func:`dedup_earliest` keeps number 1."""
-    return number_rows(records, ["order_id"], _earliest_first(arrival), "duplicate_rank")
+    """Number each order's valid records in ``duplicate_rank``; :func:`dedup_earliest` keeps 1.
+
+    Every record also gets ``kept_arrival``, that of its order's number 1 if there is one.
+    """
+    is_valid = shipments.is_valid()
+    # Valid records sort first, so every record of an order comes after the one that is kept.
+    ranked = running(
+        records,
+        ["order_id"],
+        [~is_valid, "order_date", arrival],
+        duplicate_rank=(F.sum, F.lit(1)),
+        kept_arrival=(F.min, F.when(is_valid, F.struct("order_date", arrival))),
+    )
+    rank, kept = F.col("duplicate_rank"), F.col("kept_arrival")[arrival]
+    return ranked.withColumns({"duplicate_rank": F.when(is_valid, rank), "kept_arrival": kept})
 
 
 def rejection_reason() -> Column:

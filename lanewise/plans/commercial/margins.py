@@ -12,7 +12,7 @@ from lanewise.operators.quantiles import exact_quantiles
 from lanewise.operators.relational import join_on_values, top_per_group
 from lanewise.operators.star import Star, join_product
 from lanewise.sources import schemas
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import derive_star, read_star
 
 
@@ -52,6 +52,7 @@ def worst_loss_orders(star: Star, top: int = 10) -> DataFrame:
     )
 
 
+@keeps_only_result
 def freight_outliers(star: Star, factor: int = 3) -> DataFrame:
     """Orders charged more than ``factor`` times the exact median freight of their peers.
 
@@ -62,7 +63,7 @@ def freight_outliers(star: Star, factor: int = 3) -> DataFrame:
     charged = materialize(
         join_product(star.fact.where(cost > 0), star.products).select("order_id", *peers, cost)
     )
-    medians = materialize(exact_quantiles(charged, peers, "shipping_cost", median_cost=0.5))
+    medians = exact_quantiles(charged, peers, "shipping_cost", median_cost=0.5)
     return (
         join_on_values(charged, medians, peers)
         .where(cost > factor * median)
@@ -81,18 +82,25 @@ def _with_known_margin(star: Star) -> DataFrame:
     return join_product(star.fact.dropna(subset="margin"), star.products)
 
 
+@keeps_only_result
 def approx_margin_quantiles(star: Star, rank_error: float = 0.001) -> DataFrame:
     """The 5th, 50th and 95th percentile of order margins per category and year.
 
     Each is a real order's margin, whose rank is off by at most the share ``rank_error``.
     """
     shares = {"margin_p05": 0.05, "margin_p50": 0.5, "margin_p95": 0.95}
-    sketch = F.percentile_approx("margin", list(shares.values()), round(1 / rank_error))
-    return (
-        _with_known_margin(star)
-        .groupBy("category", F.year("order_date").alias("year"))
-        .agg(*m.named(m.total_orders), *[sketch[i].alias(name) for i, name in enumerate(shares)])
-    )
+    group, margin = ["category", "year"], F.col("margin")
+    orders = _with_known_margin(star).withColumn("year", F.year("order_date"))
+    orders = materialize(orders.select(*group, margin))
+    sketch = F.percentile_approx(margin.cast("double"), [*shares.values()], round(1 / rank_error))
+    estimates = materialize(orders.groupBy(*group).agg(sketch.alias("estimates")))
+    # The sketch works on doubles, which can't hold every amount, so each is traced to its margin.
+    traced = [
+        F.min(F.when(margin.cast("double") == F.col("estimates")[i], margin)).alias(name)
+        for i, name in enumerate(shares)
+    ]
+    estimated = join_on_values(orders, estimates, group)
+    return estimated.groupBy(*group).agg(*m.named(m.total_orders), *traced)
 
 
 def margin_rate_bootstrap(star: Star, resamples: int = 400) -> DataFrame:

@@ -14,7 +14,7 @@ from lanewise.functions.dates import iso_weekday
 from lanewise.operators.effects import fit_effects
 from lanewise.operators.relational import top_rows, with_overall
 from lanewise.operators.star import Star, join_star
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import read_orders, read_star
 
 HOTSPOT_ATTRIBUTES = ("carrier_id", "dest_region", "subcategory", "segment", "weekday")
@@ -52,6 +52,7 @@ def otdr_change_decomposition(fact: DataFrame, before: int, after: int) -> DataF
     )
 
 
+@keeps_only_result
 def delay_hotspot_search(star: Star, depth: int = 3, top: int = 50) -> DataFrame:
     """The slices with the most late deliveries beyond what the overall late rate would give.
 

@@ -14,7 +14,7 @@ from lanewise.operators.evaluation import evaluate_measures
 from lanewise.operators.periods import run_id
 from lanewise.operators.relational import join_on_values, top_per_group, with_overall
 from lanewise.operators.star import Star, join_carrier
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import read_orders, read_star
 
 
@@ -83,6 +83,7 @@ def penalty_candidates(star: Star, min_days: int = 2) -> DataFrame:
     )
 
 
+@keeps_only_result
 def lane_audit_sample(fact: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` random late orders from every lane, each weighted by the orders it stands for.
 

@@ -14,7 +14,7 @@ from lanewise.operators.changepoints import ShiftCriteria, rate_shifts, with_dis
 from lanewise.operators.components import connected_components
 from lanewise.operators.ordered import number_rows
 from lanewise.operators.periods import days_back, run_id
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import read_orders
 
 # A count this many standard deviations from its expectation is taken as more than chance.
@@ -57,6 +57,7 @@ def late_order_control_chart(fact: DataFrame, baseline_days: int = 28) -> DataFr
     )
 
 
+@keeps_only_result
 def delay_incident_clusters(fact: DataFrame) -> DataFrame:
     """Bad lane-days, grouped into incidents that are numbered by their start.
 

@@ -29,11 +29,6 @@ def continue_numbering(staging: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def append_batch(staging: DataFrame, batch: DataFrame) -> DataFrame:
-    """Staging followed by ``batch``. Nothing is cleaned, and duplicates stay."""
-    return staging.unionByName(continue_numbering(staging, batch))
-
-
 def fingerprint(batch: DataFrame) -> str:
     """A name for a load that depends on all of its values but not on the order of its rows."""
     row_hash = F.xxhash64(F.to_json(F.struct(*batch.columns)), "received_at")
@@ -41,8 +36,11 @@ def fingerprint(batch: DataFrame) -> str:
     return f"{rows}:{checksum}"
 
 
-def append_load(table: StoredTable, batch: DataFrame, load_id: str | None = None) -> None:
-    """Append ``batch`` to the stored staging table, unless that load is in it already."""
+def append_batch(table: StoredTable, batch: DataFrame, load_id: str | None = None) -> None:
+    """Append ``batch`` to the stored staging table, unless that load is in it already.
+
+    Nothing is cleaned, and duplicates stay.
+    """
     schemas.check_schema("batch", batch.schema, schemas.BATCH)
     load_id = load_id or fingerprint(batch)
     stored = table.read()
@@ -65,6 +63,6 @@ def run_staging_append_batch(
         check_inputs(spark, data_dir, "staging_shipments")
         staging = read_input(spark, data_dir, "staging_shipments")
         table.replace(staging.withColumn("load_id", F.lit(None).cast("string")))
-    append_load(table, read_input(spark, data_dir, "staging_batch"))
+    append_batch(table, read_input(spark, data_dir, "staging_batch"))
     from_batch = F.col("load_id").isNotNull().alias("from_batch")
     return table.read().select("ingest_seq", from_batch, *schemas.RECORD.names, "received_at")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.arithmetic import or_zero
 from lanewise.functions.dates import parse_date
-from lanewise.operators.cleaning import rejection_reason
-from lanewise.operators.ordered import running
+from lanewise.operators.cleaning import duplicate_rank, rejection_reason
 from lanewise.sources import schemas
 from lanewise.sources.inputs import read_input
 from lanewise.sources.scratch import materialize, output_folder
@@ -22,21 +21,14 @@ def dropped_records(staging: DataFrame) -> DataFrame:
     ``duplicate_rank`` is a duplicate's number among the valid records of its order, of which
     number 1 is kept. ``kept_ingest_seq`` is null for an order without any valid record.
     """
-    is_valid = F.col("reason").isNull()
-    judged = staging.withColumns({"reason": rejection_reason(), "_day": parse_date("order_date")})
-    # Valid records sort first, so every record of an order comes after the one that is kept.
-    ranked = running(
-        judged,
-        ["order_id"],
-        [~is_valid, "_day", "ingest_seq"],
-        _rank=(F.sum, F.lit(1)),
-        _kept=(F.min, F.when(is_valid, F.struct("_day", "ingest_seq"))),
-    )
-    return ranked.where(~is_valid | (F.col("_rank") > 1)).select(
-        *staging.columns,
-        F.coalesce("reason", F.lit("duplicate")).alias("reason"),
-        F.when(is_valid, F.col("_rank")).alias("duplicate_rank"),
-        F.col("_kept.ingest_seq").alias("kept_ingest_seq"),
+    reason = F.coalesce(rejection_reason(), F.lit("duplicate"))
+    judged = staging.withColumns({"reason": reason, "_received": F.col("order_date")})
+    return (
+        duplicate_rank(judged.withColumn("order_date", parse_date("order_date")))
+        .where(~F.col("duplicate_rank").eqNullSafe(1))
+        .withColumn("order_date", F.col("_received"))
+        .select(*staging.columns, "reason", "duplicate_rank", "kept_arrival")
+        .withColumnRenamed("kept_arrival", "kept_ingest_seq")
     )
 
 

@@ -13,7 +13,7 @@ from lanewise.operators.quantiles import quantile, with_cumulative_share
 from lanewise.operators.star import Star, promised_date
 from lanewise.sources import schemas
 from lanewise.sources.inputs import read_input
-from lanewise.sources.scratch import materialize
+from lanewise.sources.scratch import keeps_only_result, materialize
 from lanewise.sources.warehouse import derive_star, read_star
 
 
@@ -112,6 +112,7 @@ def late_arrivals_by_month(orders: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def double_order_chains(orders: DataFrame) -> DataFrame:
     """Orders that repeat a purchase under another id, on the same day or on consecutive days.
 

@@ -10,9 +10,10 @@ from lanewise.functions.keys import prefixed_key
 from lanewise.operators import cleaning, dimensions
 from lanewise.operators.fact import fact_basic
 from lanewise.operators.star import join_star, promised_date
-from lanewise.plans.staging.arrivals import append_batch, first_rows
+from lanewise.plans.staging.arrivals import STORED_STAGING, append_batch, first_rows
 from lanewise.plans.warehouse.audits import fact_build_reconciliation
 from lanewise.sources import schemas
+from lanewise.sources.tables import StoredTable
 from tests.edge_cases import edge_staging
 from tests.support import assert_same_rows, batch, day, keyed, orders, record, rows_of, staging
 
@@ -48,7 +49,7 @@ def test_deduplication_keeps_rank_one_and_is_idempotent(spark):
     valid = cleaning.valid_records(edge_staging(spark))
     kept = cleaning.dedup_earliest(valid)
     first_ranked = cleaning.duplicate_rank(valid).where("duplicate_rank = 1")
-    assert_same_rows(first_ranked.drop("duplicate_rank"), kept)
+    assert_same_rows(first_ranked.select(*kept.columns), kept)
     assert_same_rows(cleaning.dedup_earliest(kept), kept)
 
 
@@ -64,9 +65,11 @@ def test_null_ids_are_one_order_and_a_delivery_without_a_promise_is_late(spark):
     assert rows_of(cleaned.select("order_id", "sla_flag")) == [(None, LATE)]
 
 
-def test_appending_keeps_duplicates_and_continues_the_numbering(spark):
-    both = append_batch(staging(spark, [record("A")]), batch(spark, [record("B"), record("A")]))
-    listed = first_rows(both).select("position", "ingest_seq", "order_id")
+def test_appending_keeps_duplicates_and_continues_the_numbering(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), STORED_STAGING)
+    table.replace(staging(spark, [record("A")]).withColumn("load_id", F.lit("first")))
+    append_batch(table, batch(spark, [record("B"), record("A")]))
+    listed = first_rows(table.read()).select("position", "ingest_seq", "order_id")
     assert rows_of(listed) == [(1, 10, "A"), (2, 11, "B"), (3, 12, "A")]
 
 
