@@ -13,6 +13,7 @@ from lanewise import catalog
 from lanewise.domain import DateRange
 from lanewise.plans.dashboard.kpis import register_views
 from lanewise.plans.staging.csv_import import import_csv
+from lanewise.plans.warehouse.exports import files_to_fact
 from lanewise.session import build_session
 from lanewise.sources.csv_files import write_csv
 from lanewise.sources.tables import store
@@ -58,8 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="lanewise", description="Shipment analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    tools = [catalog.Job("sql", query_star), catalog.Job("import_csv", import_csv)]
-    for job in [*catalog.jobs().values(), *tools]:
+    tools = {"sql": query_star, "import_csv": import_csv, "files_to_fact": files_to_fact}
+    for job in [*catalog.jobs().values(), *map(catalog.Job._make, tools.items())]:
         command = commands.add_parser(
             job.name, help=job.purpose.replace("%", "%%"), description=inspect.getdoc(job.run)
         )

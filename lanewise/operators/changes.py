@@ -48,6 +48,11 @@ def upsert_action() -> Column:
     return F.when(is_new() | was_inserted, INSERTED).otherwise(UPDATED)
 
 
+def action_so_far() -> Column:
+    """A stored row's action. A full build stores none, and its rows count as kept."""
+    return F.coalesce("action", F.lit(KEPT)).alias("action")
+
+
 def displaced(rows: DataFrame) -> DataFrame:
     """The stored rows that rows from :func:`with_previous` stand beside."""
     return rows.where(~is_new()).select(f"{PREVIOUS}.*")

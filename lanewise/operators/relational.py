@@ -8,6 +8,9 @@ from pyspark.sql.types import DateType
 
 from lanewise.sources.scratch import materialize
 
+# The most values that are handed to a scan one by one.
+_LISTED_VALUES = 200
+
 
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Make later filters read the column ``name`` instead of computing it again.
@@ -80,6 +83,17 @@ def in_range_of(keys: DataFrame, name: str) -> Column:
     return F.col(name).between(lowest, highest) | F.col(name).isNull()
 
 
+def among(keys: DataFrame, name: str) -> Column:
+    """As :func:`in_range_of`, but a few texts or numbers are listed, which skips more."""
+    if keys.schema[name].dataType == DateType():
+        return in_range_of(keys, name)
+    values = [value for (value,) in keys.select(name).distinct().take(_LISTED_VALUES + 1)]
+    if len(values) > _LISTED_VALUES:
+        return in_range_of(keys, name)
+    is_listed = F.col(name).isin([value for value in values if value is not None])
+    return is_listed | F.col(name).isNull() if None in values else is_listed
+
+
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates over all of ``rows`` beside each row, without gathering them in one task."""
     rows = materialize(rows)

@@ -132,13 +132,13 @@ def latest_months_first(months: DataFrame) -> DataFrame:
     return _numbered(months, F.desc("year"), F.desc("month"))
 
 
-_VIEWS = {SCORECARD_VIEW: carrier_scorecard, BOTTLENECKS_VIEW: regional_bottlenecks}
+VIEWS = {SCORECARD_VIEW: carrier_scorecard, BOTTLENECKS_VIEW: regional_bottlenecks}
 
 
-def register_views(star: Star, names: Sequence[str] = tuple(_VIEWS)) -> None:
+def register_views(star: Star, names: Sequence[str] = tuple(VIEWS)) -> None:
     """Create or replace the KPI views over ``star`` for the session's SQL users."""
     for name in names:
-        _VIEWS[name](star.fact, star.carriers).createOrReplaceTempView(name)
+        VIEWS[name](star.fact, star.carriers).createOrReplaceTempView(name)
 
 
 def run_carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from lanewise.functions.measures import HEADLINE_MEASURES
 from lanewise.operators.evaluation import evaluate_measures
 from lanewise.operators.fact import fact_enriched, project_fact
 from lanewise.plans.dashboard.kpis import register_views
+from lanewise.plans.warehouse.publication import publish
 from lanewise.sources import warehouse
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.inputs import check_inputs, read_input
@@ -22,6 +23,26 @@ def build_fact(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
     warehouse.fact_table(spark, warehouse_dir).replace(warehouse.with_order_year(fact))
 
 
+def ensure_fact(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Build the stored fact, unless there is one."""
+    if not warehouse.fact_table(spark, warehouse_dir).version():
+        check_inputs(spark, data_dir, "staging_shipments")
+        build_fact(spark, data_dir, warehouse_dir)
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, folder: str, span: DateRange = CALENDAR
+) -> None:
+    """Replace the stored fact and the four dimensions, each in one step."""
+    check_inputs(spark, data_dir, *warehouse.STAR_INPUTS)
+    source = warehouse.derive_star(spark, data_dir, span)
+    dimension_writes = [
+        partial(warehouse.dimension_table(spark, folder, name).replace, getattr(source, name))
+        for name in warehouse.DIMENSION_SCHEMAS
+    ]
+    run_together(spark, [partial(build_fact, spark, data_dir, folder), *dimension_writes])
+
+
 def run_fact_enriched_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,20 +56,13 @@ def run_fact_enriched_build(
 def run_warehouse_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, span: DateRange = CALENDAR
 ) -> DataFrame:
-    """Rebuild the stored star and the KPI views over it, and return the headline measures.
+    """Rebuild and publish the stored star and its KPI views, and return the headline measures.
 
     Each table is replaced in one step, so a stopped refresh is simply started again. Afterwards
     ``output_dir`` can be given to the reports as their ``data_dir``.
     """
-    check_inputs(spark, data_dir, *warehouse.STAR_INPUTS)
     folder = output_folder(spark, output_dir)
-    source = warehouse.derive_star(spark, data_dir, span)
-    dimension_writes = [
-        partial(warehouse.dimension_table(spark, folder, name).replace, getattr(source, name))
-        for name in warehouse.DIMENSION_SCHEMAS
-    ]
-    run_together(spark, [partial(build_fact, spark, data_dir, folder), *dimension_writes])
-
-    star = warehouse.open_warehouse(spark, folder)
+    refresh_warehouse(spark, data_dir, folder, span)
+    star = publish(spark, folder)
     register_views(star)
     return evaluate_measures(star, HEADLINE_MEASURES)

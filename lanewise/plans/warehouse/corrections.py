@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lanewise.functions.arithmetic import or_zero
 from lanewise.operators import changes, cleaning
 from lanewise.operators.relational import first_per_group
+from lanewise.plans.warehouse.build import ensure_fact
+from lanewise.plans.warehouse.merge import replace_orders, with_origin
 from lanewise.sources import schemas
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import output_folder, scratch_scope
 from lanewise.sources.tables import StoredTable, store
-
-# action tells whether loads have 'kept', 'updated' or 'inserted' the order since the first build.
-CORRECTED_FACT = schemas.declare(**schemas.column_types(schemas.BASIC_FACT), action=schemas.TEXT)
+from lanewise.sources.warehouse import fact_table
 
 # What the monthly summary must remember of an order to take it back later.
 BOOKED_ORDERS = schemas.declare(
@@ -26,12 +26,26 @@ BOOKED_ORDERS = schemas.declare(
 )
 
 
+@scratch_scope()
 def apply_corrections(fact: StoredTable, batch: DataFrame) -> None:
-    """Let each order's last valid record in ``batch`` replace the stored order, nulls included."""
+    """Let each order's last valid record in ``batch`` replace the stored order, nulls included.
+
+    The order's ``action`` tells whether loads have 'updated' or 'inserted' it since the last full
+    build. Sequences and moving averages are restated, and a repeated load writes nothing.
+    """
+    fact, values = with_origin(fact), [*schemas.RECORD.names, "action"]
     latest = first_per_group(cleaning.valid_records(batch), ["order_id"], [F.desc("batch_seq")])
-    corrections = cleaning.derive_columns(cleaning.default_status(latest))
-    rows = changes.with_previous(fact, corrections)
-    changes.upsert(fact, rows.withColumn("action", changes.upsert_action()))
+    rows = changes.with_previous(fact, cleaning.derive_columns(cleaning.default_status(latest)))
+    rows = rows.withColumn("action", changes.upsert_action())
+    replace_orders(fact, rows.where(F.struct(*values) != changes.previous(*values)))
+
+
+def correct_warehouse(warehouse_dir: str, batch: DataFrame) -> None:
+    """Apply ``batch`` to the warehouse's fact, and put its invalid records in quarantine."""
+    spark, rejected = batch.sparkSession, cleaning.rejected_records(batch)
+    quarantine = partial(store, rejected, f"{warehouse_dir}/batch_quarantine")
+    correct = partial(apply_corrections, fact_table(spark, warehouse_dir), batch)
+    run_together(spark, [quarantine, correct])
 
 
 def monthly_totals(orders: StoredTable, path: str) -> changes.MaintainedTotals:
@@ -67,30 +81,23 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.withColumns({name: or_zero(name) for name in ("order_count_before", "order_count")})
 
 
-def _staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    check_inputs(spark, data_dir, "staging_shipments")
-    return cleaning.clean_orders(read_input(spark, data_dir, "staging_shipments"))
-
-
 def run_fact_correction_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the next load as corrections: its records replace stored orders or add new ones.
 
-    Its invalid records go to the table ``batch_quarantine``, which has a version for each run.
+    ``output_dir`` may be a warehouse, whose reports then show the corrections. If it has no fact
+    yet, one is first built from staging. Invalid records go to the table ``batch_quarantine``,
+    which has a version for each run.
     """
     check_inputs(spark, data_dir, "staging_batch")
     folder = output_folder(spark, output_dir)
-    fact = StoredTable(spark, f"{folder}/fact_corrected", CORRECTED_FACT, ["order_id"])
-    if not fact.version():
-        fact.replace(_staged_orders(spark, data_dir).withColumn("action", F.lit(changes.KEPT)))
-
-    batch = read_input(spark, data_dir, "staging_batch")
-    quarantine = partial(store, cleaning.rejected_records(batch), f"{folder}/batch_quarantine")
-    run_together(spark, [quarantine, partial(apply_corrections, fact, batch)])
-    return fact.read().select(
+    ensure_fact(spark, data_dir, folder)
+    correct_warehouse(folder, read_input(spark, data_dir, "staging_batch"))
+    corrected = with_origin(fact_table(spark, folder)).read()
+    return corrected.select(
         "order_id",
-        "action",
+        changes.action_so_far(),
         "customer_id",
         "carrier_id",
         *schemas.DATE_COLUMNS,
@@ -113,7 +120,8 @@ def run_monthly_summary_restatement(
     orders = StoredTable(spark, f"{folder}/booked_orders", BOOKED_ORDERS, ["order_id"])
     summary = monthly_totals(orders, f"{folder}/monthly_summary")
     if not orders.version():
-        orders.replace(_staged_orders(spark, data_dir))
+        check_inputs(spark, data_dir, "staging_shipments")
+        orders.replace(cleaning.clean_orders(read_input(spark, data_dir, "staging_shipments")))
     summary.catch_up()
 
     book_load(orders, read_input(spark, data_dir, "staging_batch"))

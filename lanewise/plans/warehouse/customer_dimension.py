@@ -1,5 +1,7 @@
 """The customer dimension under a change feed: its current state, its history, and sales by it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from lanewise.operators import changes
 from lanewise.operators.relational import first_per_group
 from lanewise.sources import schemas
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import output_folder
+from lanewise.sources.scratch import output_folder, scratch_scope
 from lanewise.sources.tables import StoredTable, store
-from lanewise.sources.warehouse import read_orders
+from lanewise.sources.warehouse import dimension_table, read_orders
 
 # Each row remembers the update it came from, so that an older one can't overwrite it later.
 CURRENT_CUSTOMERS = schemas.declare(
@@ -22,24 +24,20 @@ CURRENT_CUSTOMERS = schemas.declare(
 _RECENCY = ("effective_date", "update_seq")
 
 
-def initial_customers(master: DataFrame) -> DataFrame:
-    """The master's rows as a dimension that no update has touched."""
-    return master.withColumns(
-        {
-            "effective_date": F.lit(None).cast("date"),
-            "update_seq": F.lit(None).cast("long"),
-            "action": F.lit(changes.KEPT),
-        }
-    )
+def current_customers(spark: SparkSession, warehouse_dir: str) -> StoredTable:
+    """The warehouse's customer dimension, with the columns that a full build leaves null."""
+    return replace(dimension_table(spark, warehouse_dir, "customers"), schema=CURRENT_CUSTOMERS)
 
 
+@scratch_scope()
 def apply_updates(dimension: StoredTable, updates: DataFrame) -> None:
     """Give each customer the values of their most recent update, however the feed is ordered."""
     latest = first_per_group(updates, ["customer_id"], [F.desc(name) for name in _RECENCY])
     newer = changes.with_previous(dimension, latest).where(
         changes.is_new() | (F.struct(*_RECENCY) > changes.previous(*_RECENCY))
     )
-    changes.upsert(dimension, newer.withColumn("action", changes.upsert_action()))
+    if not newer.isEmpty():
+        changes.upsert(dimension, newer.withColumn("action", changes.upsert_action()))
 
 
 def customer_states(master: DataFrame, updates: DataFrame) -> DataFrame:
@@ -107,15 +105,18 @@ def _customer_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def run_customer_dim_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored customer dimension current from a feed of repeated, unordered changes."""
+    """Keep the stored customer dimension current from a feed of repeated, unordered changes.
+
+    ``output_dir`` may be a warehouse, whose reports then show the changes.
+    """
     check_inputs(spark, data_dir, "customer_master", "customer_updates")
     master, updates = _customer_inputs(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/dim_customer_current"
-    dimension = StoredTable(spark, path, CURRENT_CUSTOMERS, ["customer_id"])
+    folder = output_folder(spark, output_dir)
+    dimension = current_customers(spark, folder)
     if not dimension.version():
-        dimension.replace(initial_customers(master))
+        dimension_table(spark, folder, "customers").replace(master)
     apply_updates(dimension, updates)
-    return dimension.read().drop("update_seq")
+    return dimension.read().drop("update_seq").withColumn("action", changes.action_so_far())
 
 
 def run_customer_dim_history(

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import cleaning
-from lanewise.operators.fact import fact_basic
+from lanewise.operators.fact import fact_basic, fact_enriched
 from lanewise.operators.star import Star, join_star
 from lanewise.sources import schemas
 from lanewise.sources.concurrency import run_together
 from lanewise.sources.csv_files import write_csv
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import output_folder
-from lanewise.sources.star_csv import headers_of, read_star_csv, write_star_csv
-from lanewise.sources.warehouse import STAR_INPUTS, derive_star
+from lanewise.sources.scratch import keeps_only_result, materialize, output_folder
+from lanewise.sources.star_csv import headers_of, read_staging, read_star_csv, write_star_csv
+from lanewise.sources.warehouse import STAR_INPUTS, TABLE_FOLDERS, derive_star
 
 _WIDE_COLUMNS = (
     *("ingest_seq", "order_id", "dest_region", "status", "order_date", "delivered_date"),
@@ -40,6 +40,29 @@ def wide_orders(star: Star) -> DataFrame:
     return wide.withColumnRenamed("region", "customer_region")
 
 
+@keeps_only_result
+def files_to_fact(spark: SparkSession, staging_dir: str, output_dir: str) -> DataFrame:
+    """Clean a folder of staging CSV files into the fact, and export that as CSV for the dashboard.
+
+    Headers are Spanish on both sides. The files have no order of arrival, so the records' own
+    values decide between copies of the same date. Returns the fact.
+    """
+    fact = materialize(fact_enriched(read_staging(spark, staging_dir, spanish=True), arrival=None))
+    write_csv(fact, f"{output_dir}/{TABLE_FOLDERS['fact']}", headers_of("fact", spanish=True))
+    return fact
+
+
+def run_staging_files_to_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export staging as CSV files, and build and export the fact from those files alone."""
+    check_inputs(spark, data_dir, "staging_shipments")
+    folder = f"{output_folder(spark, output_dir)}/file_exchange"
+    records = read_input(spark, data_dir, "staging_shipments").select(*schemas.RECORD.names)
+    write_csv(records, f"{folder}/staging_shipments", headers_of("staging", spanish=True))
+    return files_to_fact(spark, f"{folder}/staging_shipments", folder)
+
+
 def run_star_schema_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spanish: bool = False
 ) -> DataFrame:
@@ -50,7 +73,7 @@ def run_star_schema_build(
     check_inputs(spark, data_dir, *STAR_INPUTS)
     folder = output_folder(spark, output_dir)
     staging = read_input(spark, data_dir, "staging_shipments")
-    star = derive_star(spark, data_dir).with_fact(fact_basic(staging))
+    star = derive_star(spark, data_dir).with_fact(materialize(fact_basic(staging)))
     raw_path = f"{folder}/raw/staging_shipments"
     run_together(
         spark,

@@ -1,21 +1,25 @@
 """Merging a load into the stored fact, with the same result as a full rebuild.
 
-The work grows with the orders that the load can influence: all those of its customers, and those
-within one moving-average window of its own. A load that touches most days costs about as much as
-a rebuild.
+The work grows with the orders that the load can influence: those that its customers placed after
+it, and those within one moving-average window of its own. The fact is scanned for the load's
+orders, customers, carriers and days alone, so files without any of them are skipped. Years before
+the load's are opened only for the customers and carriers with too little past in the later ones.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.domain import MOVING_AVERAGE_ORDERS
+from lanewise.functions.shipments import order_sequence
 from lanewise.operators import changes
 from lanewise.operators.cleaning import clean_orders
-from lanewise.operators.fact import with_sequence_columns
-from lanewise.operators.relational import join_on_values
-from lanewise.plans.warehouse.build import build_fact
+from lanewise.operators.fact import moving_avg_delivery
+from lanewise.operators.ordered import running
+from lanewise.operators.relational import among, in_range_of, join_on_values
+from lanewise.operators.star import ORDER_YEAR
+from lanewise.plans.warehouse.build import ensure_fact
 from lanewise.sources import schemas
 from lanewise.sources.inputs import check_inputs, read_input
 from lanewise.sources.scratch import materialize, output_folder, scratch_scope
@@ -23,15 +27,14 @@ from lanewise.sources.tables import StoredTable
 from lanewise.sources.warehouse import fact_table, with_order_year
 
 _SEQUENCE_COLUMNS = ("purchase_seq", "moving_avg_days")
-# What the sequence columns are computed from. Only these go through the windows' shuffles.
-_INPUTS = ("order_id", "customer_id", "carrier_id", "order_date", "delivered_date")
 _CARRIER_DAY = ("carrier_id", "order_date")
+_ENTERS, _REPLACES = "_enters", "_replaces"
 
 
 def with_origin(fact: StoredTable) -> StoredTable:
-    """The same table with ``from_batch``, which merges set and full builds leave null."""
-    columns = schemas.column_types(fact.schema) | {"from_batch": schemas.BOOLEAN}
-    return replace(fact, schema=schemas.declare(**columns))
+    """The same table with the marks of merges and corrections, which full builds leave null."""
+    marks = {"from_batch": schemas.BOOLEAN, "action": schemas.TEXT}
+    return replace(fact, schema=schemas.declare(**schemas.column_types(fact.schema) | marks))
 
 
 @scratch_scope()
@@ -39,71 +42,114 @@ def merge_load(fact: StoredTable, batch: DataFrame) -> None:
     """Merge the raw records of ``batch`` into the stored fact, without reading older staging.
 
     A record enters if its order is new or it is dated before the stored one, so a repeated load
-    changes nothing. Sequence columns are recomputed only for the customers and the carrier days
-    that an entering or leaving order can influence, and only rows that differ are written.
+    writes nothing.
     """
     fact = with_origin(fact)
-    loaded = with_order_year(clean_orders(batch, "batch_seq")).withColumn("from_batch", F.lit(True))
+    loaded = clean_orders(batch, "batch_seq").withColumn("from_batch", F.lit(True))
     offered = changes.with_previous(fact, loaded)
-    winners = offered.where(changes.is_new() | (F.col("order_date") < F.col("previous.order_date")))
-    entering, leaving = winners.drop(changes.PREVIOUS), materialize(changes.displaced(winners))
-
-    stored = fact.read()
-    restated = materialize(_restated_sequences(stored, entering, leaving))
-    outdated = restated.where("was_stored")
-    shifted = join_on_values(stored.drop(*_SEQUENCE_COLUMNS), outdated, ["order_id"])
-    entered = join_on_values(entering, restated.where("NOT was_stored"), ["order_id"])
-    fact.apply(
-        added=entered.select(fact.schema.names).union(shifted.select(fact.schema.names)),
-        removed=leaving.select("order_id").union(outdated.select("order_id")),
+    wins = changes.is_new() | (F.col("order_date") < F.col("previous.order_date"))
+    replace_orders(fact, offered.where(wins))
+
+
+def replace_orders(fact: StoredTable, orders: DataFrame) -> None:
+    """Store rows from ``changes.with_previous``, and restate the sequence columns they affect."""
+    own = [name for name in fact.schema.names if name in (*orders.columns, ORDER_YEAR)]
+    orders = materialize(with_order_year(orders).select(*own, changes.PREVIOUS))
+    if orders.isEmpty():
+        return
+    leaving = changes.displaced(orders)
+    places = ["customer_id", *_CARRIER_DAY, ORDER_YEAR]
+    both_places = F.array(F.struct(*places), changes.previous(*places))
+    moved = orders.select(F.inline(both_places)).dropna(subset="order_date")
+
+    staying = join_on_values(fact.read(), leaving.select("order_id"), ["order_id"], "left_anti")
+    entering = orders.withColumns({_ENTERS: F.lit(True), _REPLACES: ~changes.is_new()})
+    merged = staying.withColumns({_ENTERS: F.lit(False), _REPLACES: F.lit(True)}).unionByName(
+        entering.drop(changes.PREVIOUS), allowMissingColumns=True
     )
+    is_recent = F.col(ORDER_YEAR) >= moved.agg(F.min(ORDER_YEAR)).first()[0]
+    # An order may be restated in one column or in both; a struct tells a new null from no change.
+    both = _renumbered(merged, moved, is_recent).unionByName(
+        _reaveraged(merged, moved, is_recent), allowMissingColumns=True
+    )
+    restated = both.groupBy("row").agg(*[F.max(name).alias(name) for name in _SEQUENCE_COLUMNS])
+    row = F.col("row")
+    for name in _SEQUENCE_COLUMNS:
+        row = row.withField(name, F.coalesce(name, F.struct(f"row.{name}"))[name])
+    fact.upsert(restated.select(F.inline(F.array(row))), replaces=F.col(_REPLACES))
 
 
-def _restated_sequences(stored: DataFrame, entering: DataFrame, leaving: DataFrame) -> DataFrame:
-    """The new sequence columns of the entering orders, and of the stored ones that they change."""
-    staying = join_on_values(stored, leaving.select("order_id"), ["order_id"], "left_anti")
-    merged = staying.select(*_INPUTS, F.struct(*_SEQUENCE_COLUMNS).alias("stored")).unionByName(
-        entering.select(*_INPUTS), allowMissingColumns=True
-    )
-    moved = entering.select(*_INPUTS).unionByName(leaving.select(*_INPUTS))
-
-    customers = materialize(moved.select("customer_id", F.lit(True).alias("renumber")).distinct())
-    days = materialize(_days_in_reach(merged, moved))
-    in_reach = (
-        merged.transform(join_on_values, customers, ["customer_id"], "left")
-        .transform(join_on_values, days, _CARRIER_DAY, "left")
-        .where(F.col("renumber").isNotNull() | F.col("reaverage").isNotNull())
+def _renumbered(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataFrame:
+    """The orders whose purchase sequence changes.
+
+    A customer's orders before the first moved one keep their numbers. One row with the highest of
+    those stands for them all, and the numbering carries on from it.
+    """
+
+    def steps(customers: DataFrame, years: Column) -> DataFrame:
+        nearby = merged.where(years & among(customers, "customer_id"))
+        is_later = F.col("order_date") >= F.col("since")
+        return (
+            join_on_values(nearby, customers, ["customer_id"])
+            .groupBy("customer_id", F.when(is_later, F.struct(merged.columns)).alias("row"))
+            .agg(F.max(F.when(is_later, 1).otherwise(F.col("purchase_seq"))).alias("step"))
+            .select("*", "row.order_date", "row.order_id")
+        )
+
+    customers = moved.groupBy("customer_id").agg(F.min("order_date").alias("since"))
+    recent = materialize(steps(customers, is_recent))
+    unseeded = join_on_values(customers, recent.where("row IS NULL"), ["customer_id"], "left_anti")
+    all_steps = recent.union(materialize(steps(materialize(unseeded), ~is_recent)))
+    numbered = running(all_steps, ["customer_id"], order_sequence(), purchase_seq=(F.sum, "step"))
+    return _changed(numbered.dropna(subset="row"), "purchase_seq")
+
+
+def _reaveraged(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataFrame:
+    """The orders whose moving average changes."""
+    carried = merged.where(among(moved, "carrier_id"))
+    counts = materialize(_daily_orders(carried.where(is_recent), moved))
+    is_short = F.col("touched") & (F.col("before") < MOVING_AVERAGE_ORDERS)
+    older = merged.where(~is_recent & among(_in_sequence(counts).where(is_short), "carrier_id"))
+    days = materialize(_days_in_reach(counts.union(_daily_orders(older, moved.limit(0)))))
+    is_near = among(with_order_year(days), ORDER_YEAR) & in_range_of(days, "order_date")
+    row = F.struct(merged.columns).alias("row")
+    in_reach = join_on_values(carried.where(is_near), days, _CARRIER_DAY).select(
+        *_CARRIER_DAY, "order_id", "delivered_date", "reaverage", row
     )
-    # A recomputed value is sound only where all the orders it depends on were in reach.
-    sound = {
-        name: F.when(F.col(flag), F.col(name)).otherwise(F.col("stored")[name])
-        for name, flag in zip(_SEQUENCE_COLUMNS, ("renumber", "reaverage"))
-    }
+    averaged = moving_avg_delivery(materialize(in_reach))
+    return _changed(averaged.where("reaverage"), "moving_avg_days")
+
+
+def _changed(recomputed: DataFrame, name: str) -> DataFrame:
+    differs = F.col("row")[_ENTERS] | ~F.col(name).eqNullSafe(F.col("row")[name])
+    return recomputed.where(differs).select("row", F.struct(name).alias(name))
+
+
+def _daily_orders(orders: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each carrier day's number of ``orders``, and whether a moved one has ``touched`` it."""
+    counted = orders.select(*_CARRIER_DAY, F.lit(1).alias("orders"), F.lit(False).alias("touched"))
     return (
-        with_sequence_columns(in_reach)
-        .withColumns(sound)
-        .where(~F.struct(*_SEQUENCE_COLUMNS).eqNullSafe(F.col("stored")))
-        .select("order_id", *_SEQUENCE_COLUMNS, F.col("stored").isNotNull().alias("was_stored"))
+        counted.union(moved.select(*_CARRIER_DAY, F.lit(0), F.lit(True)))
+        .groupBy(*_CARRIER_DAY)
+        .agg(F.sum("orders").alias("orders"), F.max("touched").alias("touched"))
     )
 
 
-def _days_in_reach(merged: DataFrame, moved: DataFrame) -> DataFrame:
+def _in_sequence(days: DataFrame) -> DataFrame:
+    """Add the carrier's number of orders ``before`` and ``through`` each day."""
+    through = F.sum("orders").over(Window.partitionBy("carrier_id").orderBy("order_date"))
+    return days.withColumns({"through": through, "before": through - F.col("orders")})
+
+
+def _days_in_reach(counts: DataFrame) -> DataFrame:
     """The carrier days that lie within one moving-average window of a moved order.
 
     ``reaverage`` is true for such a day and those after it, whose averages may change. It is
     false for the days before, whose orders are needed only to fill the windows.
     """
-    counted = merged.select(*_CARRIER_DAY, F.lit(1).alias("orders"), F.lit(False).alias("touched"))
-    marked = moved.select(*_CARRIER_DAY, F.lit(0).alias("orders"), F.lit(True).alias("touched"))
+    days = _in_sequence(counts)
     in_time = Window.partitionBy("carrier_id").orderBy("order_date")
     backwards = Window.partitionBy("carrier_id").orderBy(F.desc("order_date"))
-    days = (
-        counted.unionByName(marked)
-        .groupBy(*_CARRIER_DAY)
-        .agg(F.sum("orders").alias("orders"), F.max("touched").alias("touched"))
-        .withColumn("through", F.sum("orders").over(in_time))
-        .withColumn("before", F.col("through") - F.col("orders"))
-    )
     touched = F.col("touched")
     orders_since = F.col("before") - F.max(F.when(touched, F.col("through"))).over(in_time)
     orders_until = F.min(F.when(touched, F.col("before"))).over(backwards) - F.col("through")
@@ -125,10 +171,8 @@ def run_fact_incremental_merge(
     """
     check_inputs(spark, data_dir, "staging_batch")
     folder = output_folder(spark, output_dir)
+    ensure_fact(spark, data_dir, folder)
     fact = with_origin(fact_table(spark, folder))
-    if not fact.version():
-        check_inputs(spark, data_dir, "staging_shipments")
-        build_fact(spark, data_dir, folder)
     merge_load(fact, read_input(spark, data_dir, "staging_batch"))
     if compact:
         fact.compact()

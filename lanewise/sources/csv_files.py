@@ -1,12 +1,14 @@
 """CSV import and export, in the dialect of spreadsheets and dashboard tools."""
 
+import csv
+import io
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.sources import schemas, versions
+from lanewise.sources import filesystem, schemas
 
 # UTF-8 with a header; quotes inside a field are doubled, and backslashes and spaces are data.
 DIALECT = {
@@ -25,17 +27,33 @@ _TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # A file that may hold quoted line breaks can't be split, so files are kept to one task's worth.
 _ROWS_PER_FILE = 2_000_000
+_FILE_NAME, _ANY_FILE_NAME = "rows-{:07d}.csv", f"rows-{'[0-9]' * 7}.csv"
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
-    """Replace the CSV table at ``path``, writing nulls as empty fields.
+    """Replace the CSV table in the folder ``path``, writing nulls as empty fields.
+
+    The files have the same names in every run, so any reader of the folder finds each row once.
+    They are written beside it first, and a job that fails until then leaves the old table whole.
+    Nothing is deleted: a file that the new table doesn't need is left with just the header.
 
     ``headers`` maps column names to the names that the files should carry.
     """
-    writer = rows.withColumnsRenamed(dict(headers or {})).write.format("csv")
-    writer = writer.options(**DIALECT, lineSep=_LINE_END, timestampNTZFormat=_TIMESTAMP)
-    writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    versions.publish(writer, versions.next_snapshot_folder(rows.sparkSession, path))
+    spark, rows = rows.sparkSession, rows.withColumnsRenamed(dict(headers or {}))
+    writer = rows.write.options(**DIALECT, lineSep=_LINE_END, timestampNTZFormat=_TIMESTAMP)
+    beside = filesystem.TransientFolder(spark, f"{path}/..")
+    try:
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(f"{beside.path}/rows")
+        parts = filesystem.files_in(spark, f"{beside.path}/rows", "part-*")
+        names = {_FILE_NAME.format(number): part for number, part in enumerate(parts)}
+        for name, part in names.items():
+            filesystem.put_in_place(spark, f"{beside.path}/rows/{part}", f"{path}/{name}")
+    finally:
+        beside.remove()
+    csv.writer(header := io.StringIO(), lineterminator=_LINE_END).writerow(rows.columns)
+    for name in set(filesystem.files_in(spark, path, _ANY_FILE_NAME)) - set(names):
+        filesystem.write_text(spark, f"{path}/{name}", header.getvalue())
+    filesystem.mark_complete(spark, path)
 
 
 def read_csv(
@@ -55,10 +73,9 @@ def read_csv(
     reader = spark.read.schema(schemas.declare(**file_types)).options(
         **DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    folder = versions.latest_folder(spark, path)
-    if folder != path:
+    if filesystem.is_complete(spark, path):
         # Only files from elsewhere need their line ending guessed, which costs them any NULs.
         reader = reader.option("lineSep", _LINE_END)
-    return reader.csv(folder).select(
+    return reader.csv(path).select(
         *[F.col(in_file[field.name]).cast(field.dataType).alias(field.name) for field in schema]
     )

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,36 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     filesystem.createNewFile(marker)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has the marker of a finished write."""
+    filesystem, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    return filesystem.isDirectory(marker.getParent()) and filesystem.exists(marker)
+
+
+def files_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the files in ``folder`` that match ``pattern``."""
+    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(found.getPath().getName() for found in filesystem.globStatus(location) or [])
+
+
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file ``source`` the new content of ``target``, in one step where that can be."""
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    files.rename(*map(filesystem.makeQualified, (hadoop.Path(source), location)), options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short ``text`` the content of the file at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 class TransientFolder:
     """A newly made folder inside ``parent``, which lasts until the application ends at most."""
 

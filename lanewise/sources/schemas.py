@@ -115,6 +115,22 @@ ENRICHED_FACT = declare(
     moving_avg_days=DOUBLE,
 )
 
+TICKETS = declare(
+    ticket_id=LONG, order_id=TEXT, opened_at=TIMESTAMP, channel=TEXT, topic=TEXT, support_cost=MONEY
+)
+REDISPATCHES = declare(
+    redispatch_id=LONG, order_id=TEXT, carrier_id=TEXT, dispatch_date=DATE, redispatch_cost=MONEY
+)
+PENALTY_TERMS = declare(
+    terms_id=LONG,
+    carrier_id=TEXT,
+    valid_from=DATE,
+    valid_to=DATE,
+    daily_rate=MONEY,
+    order_cap=MONEY,
+    monthly_cap_share=DecimalType(5, 4),
+)
+
 INPUTS = {
     "staging_shipments": STAGING,
     "staging_batch": BATCH,
@@ -123,4 +139,7 @@ INPUTS = {
     "customer_updates": CUSTOMER_UPDATES,
     "product_master": PRODUCT,
     "carrier_master": CARRIER,
+    "support_tickets": TICKETS,
+    "redispatches": REDISPATCHES,
+    "carrier_penalty_terms": PENALTY_TERMS,
 }

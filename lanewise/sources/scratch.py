@@ -27,14 +27,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or TransientFolder(spark, shared_root(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the application ends at most.
 
     The table outlives any executor and cuts the lineage. Unlike a cache or a checkpoint, it lets
     each later pass read only its own columns, and it shows the optimizer its true size: a join
     broadcasts it only if it is small, and otherwise can split the partitions of hot keys.
+    ``spark`` is the session that is to read it, if not that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = TransientFolder(spark, shared_root(spark))
     _scope.get([]).append(folder)
     rows.write.parquet(f"{folder.path}/rows")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.operators.relational import in_range_of, join_on_values
+from lanewise.operators.relational import among, join_on_values
 from lanewise.sources import versions
 from lanewise.sources.schemas import INT, LONG, check_schema, column_types, declare
 
@@ -22,7 +22,8 @@ class StoredTable:
     A change writes only the rows that it adds and the rows that it takes back, so its cost does
     not grow with the table. ``key`` identifies a row, with null as a value like any other; a
     table that is only replaced or appended to needs none. After ``max_changes`` changes the table
-    is compacted, which keeps the work of reading it bounded.
+    is compacted, which keeps the work of reading it bounded. A snapshot's files get Bloom filters
+    on the columns ``searched_by``, so that a search for a few values skips most of them.
 
     A writer that may repeat itself, such as a restarted stream, names the ``version`` that its
     write makes. If the table has reached that version already, the write does nothing.
@@ -34,6 +35,7 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     max_changes: int = 200
+    searched_by: Sequence[str] = ()
 
     def version(self) -> int:
         """Number of the last complete write, or 0 if the table has never been written."""
@@ -66,7 +68,7 @@ class StoredTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``keys``, which should be cheap to scan twice."""
-        nearby = self.read().where(in_range_of(keys, self.key[0]))
+        nearby = self.read().where(among(keys, self.key[0]))
         return join_on_values(nearby, keys.select(*self.key), self.key, "left_semi")
 
     def changes(self, after: int, through: int) -> DataFrame:
@@ -96,10 +98,17 @@ class StoredTable:
                 values = [n for n in self.schema.names if n in self.key or n in removed.columns]
                 taken_back = removed.select(*values, F.lit(-1).alias(SIGN))
                 changes = changes.unionByName(taken_back, allowMissingColumns=True)
-            writer = changes.withColumn(_VERSION, F.lit(number).cast(LONG)).write.format("parquet")
-            versions.publish(writer, versions.new_folder(self.path, number, versions.CHANGES))
-            if len(versions.parts_of(self.spark, self.path)) > self.max_changes:
-                self.compact()
+            self._write_changes(changes, number)
+
+    def upsert(self, rows: DataFrame, replaces: Column, version: int | None = None) -> None:
+        """Add ``rows`` in one pass over them. Those that meet ``replaces`` displace their key."""
+        if number := self._number_to_write(version):
+            signs = F.when(replaces, F.lit([-1, 1])).otherwise(F.lit([1]))
+            values = [name for name in self.schema.names if name not in self.key]
+            signed = rows.withColumn(SIGN, F.explode(signs)).withColumns(
+                {name: F.when(F.col(SIGN) > 0, F.col(name)) for name in values}
+            )
+            self._write_changes(self._conformed(signed, SIGN), number)
 
     def compact(self) -> None:
         """Fold the changes into a snapshot of the same version, which is faster to read."""
@@ -114,11 +123,19 @@ class StoredTable:
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> None:
         writer = self._conformed(rows).write.format("parquet").partitionBy(*self.partition_by)
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.searched_by}
+        writer = writer.options(**filters).option("parquet.bloom.filter.adaptive.enabled", "true")
         versions.publish(writer, versions.new_folder(self.path, number, versions.SNAPSHOT))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _write_changes(self, changes: DataFrame, number: int) -> None:
+        writer = changes.withColumn(_VERSION, F.lit(number).cast(LONG)).write.format("parquet")
+        versions.publish(writer, versions.new_folder(self.path, number, versions.CHANGES))
+        if len(versions.parts_of(self.spark, self.path)) > self.max_changes:
+            self.compact()
+
+    def _conformed(self, rows: DataFrame, *also: str) -> DataFrame:
         check_schema(self.path, rows.schema, self.schema)
-        return rows.select(*self.schema.names)
+        return rows.select(*self.schema.names, *also)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return self._conformed(rows).withColumn(SIGN, F.lit(sign))

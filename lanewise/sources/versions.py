@@ -7,6 +7,9 @@ overwritten or deleted. Each output takes one writer at a time.
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -27,9 +30,35 @@ class Version(NamedTuple):
     folder: str
 
 
+class Ledger:
+    """The versions that a long-running writer knows of, so that it lists each table only once."""
+
+    def __init__(self):
+        self.histories: dict[str, list[Version]] = {}
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Answer from the ledger in this block, and enter what the block publishes."""
+        token = _ledger.set(self)
+        try:
+            yield
+        finally:
+            _ledger.reset(token)
+
+
+_ledger: ContextVar[Ledger] = ContextVar("version_ledger")
+
+
 def list_versions(spark: SparkSession, path: str) -> list[Version]:
     """Complete versions, oldest first. A snapshot follows the changes of the same number."""
-    matches = (_FOLDER_NAME.fullmatch(name) for name in completed_folders(spark, path))
+    histories = _ledger.get(Ledger()).histories
+    if path not in histories:
+        histories[path] = _versions_named(path, completed_folders(spark, path))
+    return histories[path]
+
+
+def _versions_named(path: str, names: list[str]) -> list[Version]:
+    matches = map(_FOLDER_NAME.fullmatch, names)
     return sorted(Version(int(m[1]), m[2], f"{path}/{m[0]}") for m in matches if m)
 
 
@@ -75,3 +104,5 @@ def next_snapshot_folder(spark: SparkSession, path: str) -> str:
 def publish(writer: DataFrameWriter, folder: str) -> None:
     """Write ``folder`` and mark it complete, even on a cluster that has switched markers off."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    path, _, name = folder.rpartition("/")
+    _ledger.get(Ledger()).histories.get(path, []).extend(_versions_named(path, [name]))

@@ -40,7 +40,8 @@ def fact_table(spark: SparkSession, warehouse_dir: str) -> StoredTable:
     """The stored 18-column fact, in one folder per order year."""
     columns = schemas.column_types(schemas.ENRICHED_FACT) | {ORDER_YEAR: schemas.INT}
     path = f"{warehouse_dir}/{TABLE_FOLDERS['fact']}"
-    return StoredTable(spark, path, schemas.declare(**columns), ["order_id"], [ORDER_YEAR])
+    schema, searched_by = schemas.declare(**columns), ["order_id", "customer_id"]
+    return StoredTable(spark, path, schema, ["order_id"], [ORDER_YEAR], searched_by=searched_by)
 
 
 def with_order_year(fact: DataFrame) -> DataFrame:
@@ -74,7 +75,12 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Star:
             return fact_table(spark, warehouse_dir).read()
         return dimension_table(spark, warehouse_dir, name).read()
 
-    return Star(scan, DateRange(*scan("calendar").agg(F.min("date"), F.max("date")).first()))
+    return Star(scan, span_of(scan("calendar")))
+
+
+def span_of(calendar: DataFrame) -> DateRange:
+    """The first and last day of a calendar."""
+    return DateRange(*calendar.agg(F.min("date"), F.max("date")).first())
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:

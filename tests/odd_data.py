@@ -26,7 +26,7 @@ _SEGMENTS = ["Particular", "Particular", "Gran Cuenta", None, ""]
 
 
 def odd_tables(seed: int = 7, records: int = 2400) -> dict[str, list]:
-    """Rows for all seven input tables."""
+    """Rows for all input tables."""
     rng = random.Random(seed)
     customers = [f"C{number}" for number in range(60)] + ["", "～"]
     tenures = [None, 1, 2, 5]
@@ -55,6 +55,18 @@ def odd_tables(seed: int = 7, records: int = 2400) -> dict[str, list]:
             ("", "", 0),
             ("Idle", "Idle", 2),
         ],
+        "support_tickets": _tickets(rng, records),
+        "redispatches": [
+            (number, _typed_order_id(rng, records), "K1", None, rng.choice([None, "-4.50", 12]))
+            for number in range(records // 6)
+        ],
+        "carrier_penalty_terms": [
+            (5, "K0", _HOT_DAY, _HOT_DAY, "9.99", None, None),
+            (1, "K0", date(2024, 2, 29), date(2025, 12, 31), "1.25", 20, "0.0333"),
+            (3, "K0", date(2025, 3, 1), date(2025, 5, 1), 0, 0, 0),
+            (2, "K1", date(2024, 1, 1), None, 2, None, "0.5000"),
+            (4, "Unknown", date(2024, 1, 1), None, 1, 1, 1),
+        ],
     }
 
 
@@ -119,6 +131,20 @@ def _customer_updates(rng: random.Random) -> list[tuple]:
     return updates + rng.choices(updates, k=30)
 
 
+def _typed_order_id(rng: random.Random, records: int) -> str | None:
+    return rng.choice(["O0", "OV-0", rng.choice(_ODD_KEYS), *[f"O{rng.randrange(records)}"] * 5])
+
+
+def _tickets(rng: random.Random, records: int) -> list[tuple]:
+    opened = [datetime.combine(_HOT_DAY, time.max), datetime(2024, 2, 29)]
+    costs = [None, 0, "3.33"]
+    tickets = [
+        (n, _typed_order_id(rng, records), rng.choice(opened), "", "", rng.choice(costs))
+        for n in range(records // 3)
+    ]
+    return tickets + rng.choices(tickets, k=60)
+
+
 def _csv_lines() -> list[tuple]:
     good = "O1,C1,P1,K1,North,100.5,10,-60.25,2025-03-03,soon,,Entregado"
     amounts = ["", '""', '"7.5"', "007", "9999999999999999.99", "99999999999999999", "$41.4"]

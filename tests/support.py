@@ -1,7 +1,9 @@
 """Builders of small inputs, and comparisons of results, shared by the tests."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -101,6 +103,30 @@ def stop_after_write(monkeypatch, count: int) -> None:
     monkeypatch.setattr(versions, "publish", publish_and_stop)
 
 
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows ``action`` reads from files, by an event log of it written to ``folder``."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name,
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def query(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, over the input tables and the cleaned orders of a folder."""
     return run_sql(data_dir, catalog.over_cleaned_orders(statement))

@@ -117,11 +117,23 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 def test_other_tools_can_read_the_csv_files(spark, tmp_path):
     rows = frame(spark, [(' "Bahía",\n\\ ', None), (None, 3)], PAIRS)
     write_csv(rows.coalesce(1), str(tmp_path), {"key": "clave"})
-    [file] = Path(versions.latest_folder(spark, str(tmp_path))).glob("*.csv")
+    [file] = tmp_path.glob("*.csv")
     assert file.read_text("utf-8").endswith("\n,3\n")
     assert pyarrow.csv.read_csv(file).to_pylist()[0] == {"clave": ' "Bahía",\n\\ ', "value": None}
 
 
+def test_a_smaller_csv_table_replaces_a_larger_one_and_spares_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    write_csv(spark.range(9, numPartitions=3), str(tmp_path))
+    with pytest.raises(Exception, match="half way"):
+        write_csv(spark.range(9).where(F.raise_error("half way").isNull()), str(tmp_path))
+    assert sum(len(pyarrow.csv.read_csv(file)) for file in tmp_path.rglob("*.csv")) == 9
+    write_csv(spark.range(7, 8, numPartitions=1), str(tmp_path))
+    contents = [file.read_text() for file in sorted(tmp_path.rglob("*.csv"))]
+    assert contents == ["id\n7\n", "id\n", "id\n"]
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_single_files_with_spanish_headers(spark, tmp_path):
     content = "\ufeffid,nombre,sla_dias\r\nK1,Ñu,3.0\r\nK2,,\r\n"
     (tmp_path / "flota.csv").write_bytes(content.encode())
@@ -147,8 +159,20 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outer.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+def test_loops_and_computations_keep_only_their_last_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+
+    @scratch.keeps_only_result
+    def doubled(rows):
+        stored = scratch.materialize(rows)
+        return stored.union(stored)
+
+    table = doubled(spark.range(3))
+    table = scratch.advance(table, table.union(table))
+    assert table.count() == 12 and len(list(tmp_path.iterdir())) == 1
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/wh"}, sparkContext=context)
+    assert scratch.shared_root(session).startswith("hdfs:/wh/")
