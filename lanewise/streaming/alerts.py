@@ -14,22 +14,22 @@ from lanewise.sources.scratch import output_folder
 from lanewise.sources.tables import StoredTable
 from lanewise.streaming.feed import CATCH_UP, Pace, read_feed
 from lanewise.streaming.publishing import keep_published
+from lanewise.streaming.state import BATCH, batch_mark
 
 # Records that agree in these columns report the same delivery.
 DELIVERY = ("order_id", *LANE, "promised_date", "delivered_date")
 
 
-def reported_deliveries(records: DataFrame) -> DataFrame:
-    """The deliveries that raw records report, repeats included."""
+def new_deliveries(records: DataFrame) -> DataFrame:
+    """Each delivery that a stream of raw records reports, in the first micro-batch that has it."""
     delivered = valid_records(records).where(is_delivered() & F.col("delivered_date").isNotNull())
-    return delivered.select(*DELIVERY, "status")
+    seen = delivered.select(*DELIVERY, "status", batch_mark()).groupBy(*DELIVERY, "status")
+    return seen.agg(F.min(BATCH).alias(BATCH)).where(F.col(BATCH) == batch_mark()).drop(BATCH)
 
 
 def add_deliveries(table: StoredTable, deliveries: DataFrame, version: int) -> None:
-    """Store the deliveries that haven't been reported before."""
-    if not table.has_reached(version):
-        offered = changes.with_previous(table, deliveries.distinct())
-        table.apply(offered.where(changes.is_new()), version=version)
+    """Append new deliveries to the table."""
+    table.apply(deliveries, version=version)
 
 
 def sliding_alerts(daily: DataFrame, days: int = 7, target: float = ON_TIME_TARGET) -> DataFrame:
@@ -56,8 +56,8 @@ def run_stream_lane_sla_alerts(
 ) -> DataFrame:
     """Watch each lane's on-time rate over sliding seven-day windows, and alert below the target."""
     folder = f"{output_folder(spark, output_dir)}/live_alerts"
-    stream = reported_deliveries(read_feed(spark, data_dir, "staging_shipments", pace))
-    deliveries = StoredTable(spark, f"{folder}/deliveries", stream.schema, DELIVERY)
+    stream = new_deliveries(read_feed(spark, data_dir, "staging_shipments", pace))
+    deliveries = StoredTable(spark, f"{folder}/deliveries", stream.schema)
     daily = changes.MaintainedTotals(
         deliveries,
         f"{folder}/totals",

@@ -1,6 +1,5 @@
 """Reading input tables as streams, and running a stream to its end."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from lanewise.sources.filesystem import escape_glob
 from lanewise.sources.inputs import input_path
 from lanewise.sources.schemas import INPUTS
-from lanewise.sources.scratch import scratch_scope
 
 
 class Pace(NamedTuple):
@@ -47,23 +45,3 @@ def consume(writers: dict[str, DataStreamWriter], pace: Pace) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame,
-    folder: str,
-    pace: Pace,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Call ``handle`` with each micro-batch and the table version that it is to write.
-
-    After a stop the last micro-batch may come again, with the same rows and the same version.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_id + 1)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    consume({f"{folder}/checkpoint": writer}, pace)

@@ -16,7 +16,7 @@ from lanewise.operators.star import join_carrier, join_customer
 from lanewise.sources.inputs import read_input
 from lanewise.sources.scratch import output_folder
 from lanewise.streaming.feed import CATCH_UP, Pace, read_feed
-from lanewise.streaming.orders import orders_table, upsert_orders
+from lanewise.streaming.orders import new_winners, orders_table, upsert_orders
 from lanewise.streaming.publishing import keep_published
 
 
@@ -58,7 +58,7 @@ def run_stream_carrier_scorecard(
         ["delivered_count", "on_time_count", "late_count", "sales_sum"],
     )
     return keep_published(
-        read_feed(spark, data_dir, "staging_shipments", pace),
+        new_winners(read_feed(spark, data_dir, "staging_shipments", pace), orders),
         folder,
         pace,
         store=lambda batch, version: upsert_orders(orders, batch, version),
@@ -80,7 +80,7 @@ def run_stream_sales_ytd(
     from that segment even if the master has changed since.
     """
     folder = f"{output_folder(spark, output_dir)}/live_sales"
-    orders = orders_table(spark, folder, "segment", "sales_amount", "margin")
+    orders = orders_table(spark, folder, "customer_id", "segment", "sales_amount", "margin")
     totals = MaintainedTotals(
         orders,
         f"{folder}/totals",
@@ -93,4 +93,4 @@ def run_stream_sales_ytd(
         upsert_orders(orders, join_customer(batch, customers), version)
 
     records = read_feed(spark, data_dir, "staging_shipments", pace)
-    return keep_published(records, folder, pace, store, totals, sales_to_date)
+    return keep_published(new_winners(records, orders), folder, pace, store, totals, sales_to_date)

@@ -4,8 +4,6 @@ A closed order leaves the list but must be remembered, or an older record could
 state store does that: it holds each order's current record, and the table only the open ones.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +12,10 @@ from pyspark.sql import functions as F
 from lanewise.functions.shipments import is_cancelled
 from lanewise.operators.cleaning import default_status, valid_records
 from lanewise.sources import schemas
-from lanewise.sources.scratch import materialize, output_folder
+from lanewise.sources.scratch import output_folder
 from lanewise.sources.tables import StoredTable
-from lanewise.streaming.feed import CATCH_UP, Pace, for_each_batch, read_feed
+from lanewise.streaming.feed import CATCH_UP, Pace, read_feed
+from lanewise.streaming.state import for_each_update
 
 OPEN_ORDERS = schemas.declare(
     order_id=schemas.TEXT,
@@ -28,9 +27,6 @@ OPEN_ORDERS = schemas.declare(
     records=schemas.LONG,
 )
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def current_records(staging: DataFrame, batch: DataFrame) -> DataFrame:
     """Each order's last received valid record, whether it ``is_open``, and its ``records``."""
@@ -56,22 +52,8 @@ def current_records(staging: DataFrame, batch: DataFrame) -> DataFrame:
 
 def apply_order_states(table: StoredTable, states: DataFrame, version: int) -> None:
     """Insert, update or delete the row of each order that has received a record."""
-    # Also needed when the table has this version already: state is saved only as it is read.
-    states = materialize(states)
-    table.apply(states.where("is_open"), table.lookup(states), version)
-
-
-@contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB, whose state may outgrow memory, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    seen_before = states.where(F.col("records") > 1).select("order_id")
+    table.apply(states.where("is_open"), seen_before, version)
 
 
 def run_stream_open_orders(
@@ -84,6 +66,5 @@ def run_stream_open_orders(
         read_feed(spark, data_dir, "staging_shipments", pace),
         read_feed(spark, data_dir, "staging_batch", pace),
     )
-    with _state_off_the_heap(spark):
-        for_each_batch(states, folder, pace, partial(apply_order_states, table), "update")
+    for_each_update(states, folder, pace, partial(apply_order_states, table))
     return table.read()

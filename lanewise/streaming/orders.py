@@ -1,7 +1,9 @@
 """The live order fact.
 
-The stored table is itself the memory of which orders have been seen, so the history is not held a
-second time in a state store. A micro-batch scans it for its own orders and writes only changes.
+The state store holds each order's winning record, so a micro-batch never searches the table to
+learn what is new. It also holds the record that the order began with, which is nearly always the
+one that a later winner displaces. Only for an order that comes in three or more micro-batches is
+the displaced record looked up, and then only among the rows of those.
 """
 
 from functools import partial
@@ -9,30 +11,60 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.operators import changes
-from lanewise.operators.cleaning import clean_orders
+from lanewise.operators import cleaning
 from lanewise.sources import schemas
 from lanewise.sources.scratch import output_folder
 from lanewise.sources.tables import StoredTable
-from lanewise.streaming.feed import CATCH_UP, Pace, for_each_batch, read_feed
+from lanewise.streaming.feed import CATCH_UP, Pace, read_feed
+from lanewise.streaming.state import BATCH, batch_mark, for_each_update, stored_in_batches
 
 _PRECEDENCE = ("order_date", "ingest_seq")
 
 
 def orders_table(spark: SparkSession, folder: str, *columns: str) -> StoredTable:
-    """A stream's table of orders: ``columns``, and what it takes to rank a later copy."""
+    """A stream's table of orders: ``columns``, and what tells one copy of an order from another."""
     types = schemas.column_types(schemas.TRACED_FACT) | schemas.column_types(schemas.CUSTOMER)
-    schema = schemas.declare(**{name: types[name] for name in ("order_id", *_PRECEDENCE, *columns)})
+    chosen = {name: types[name] for name in ("order_id", *_PRECEDENCE, *columns)}
+    schema = schemas.declare(**chosen, **{BATCH: schemas.LONG})
     return StoredTable(spark, f"{folder}/orders", schema, ["order_id"])
 
 
-def upsert_orders(orders: StoredTable, records: DataFrame, version: int) -> None:
-    """Store the raw ``records`` that are the first valid copy of their order, or an earlier one."""
+def new_winners(records: DataFrame, orders: StoredTable) -> DataFrame:
+    """Of a stream of raw records, each that is the first valid copy of its order or an earlier one.
+
+    Beside it stand the ``earlier_batches`` with copies of it, and the winner of the ``first``.
+    """
+    records = cleaning.derive_columns(cleaning.default_status(cleaning.valid_records(records)))
+    values = [name for name in orders.schema.names[1:] if name in records.columns]
+    return (
+        records.select("order_id", *values, batch_mark())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.struct(*values, BATCH)).alias("winner"),
+            F.min(F.struct(BATCH, *values)).alias("first"),
+            F.array_remove(F.collect_set(BATCH), batch_mark()).alias("earlier_batches"),
+        )
+        .select("order_id", "winner.*", "first", "earlier_batches")
+        .where(F.col(BATCH) == batch_mark())
+    )
+
+
+def upsert_orders(orders: StoredTable, winners: DataFrame, version: int) -> None:
+    """Store rows of :func:`new_winners`, and take back the whole rows that they displace."""
     if orders.has_reached(version):
         return
-    offered = changes.with_previous(orders, clean_orders(records).select(*orders.schema.names))
-    wins = changes.is_new() | (F.struct(*_PRECEDENCE) < changes.previous(*_PRECEDENCE))
-    changes.upsert(orders, offered.where(wins), version)
+    first = winners.where(F.size("earlier_batches") == 1).select("order_id", "first.*")
+    if set(orders.schema.names) <= set(first.columns):
+        others = stored_in_batches(orders, winners.where(F.size("earlier_batches") > 1), "order_id")
+        displaced = others.unionByName(first)
+    else:
+        # The state lacks the columns that were added to a winner on its way to the table.
+        displaced = stored_in_batches(orders, winners, "order_id")
+    orders.apply(winners, displaced, version)
+
+
+def _replace_by_key(orders: StoredTable, winners: DataFrame, version: int) -> None:
+    orders.upsert(winners, F.size("earlier_batches") > 0, version)
 
 
 def run_stream_fact_upsert(
@@ -42,7 +74,7 @@ def run_stream_fact_upsert(
     folder = f"{output_folder(spark, output_dir)}/live_fact"
     fact = orders_table(spark, folder, *schemas.TRACED_FACT.names)
     records = read_feed(spark, data_dir, "staging_shipments", pace)
-    for_each_batch(records, folder, pace, partial(upsert_orders, fact))
+    for_each_update(new_winners(records, fact), folder, pace, partial(_replace_by_key, fact))
     return fact.read().select(
         "order_id",
         "ingest_seq",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from lanewise.operators.changes import MaintainedTotals
 from lanewise.sources.tables import StoredTable
-from lanewise.streaming.feed import Pace, for_each_batch
+from lanewise.streaming.feed import Pace
+from lanewise.streaming.state import for_each_update
 
 
 def keep_published(
@@ -31,5 +32,5 @@ def keep_published(
         totals.catch_up()
         published.replace(report(totals.table.read()), version)
 
-    for_each_batch(stream, folder, pace, handle)
+    for_each_update(stream, folder, pace, handle)
     return published.read()

@@ -1,8 +1,8 @@
 """The live daily trend of each carrier's moving average delivery time.
 
-No window reaches further into a day than its last 30 orders, so the trend keeps just their lead
-times for each day. A micro-batch refreshes these for the days it touches, and the averages, also
-of the following days, are then worked out from the kept values without going back to the orders.
+No window reaches further into a day than its last 30 orders, so the trend keeps just those for each
+day, and works out all averages from them. A new order is ranked among the kept ones of its day. The
+stored orders are read only for a full day that loses one of its kept orders.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,29 +15,35 @@ from lanewise.functions.shipments import order_sequence
 from lanewise.operators.relational import in_range_of, join_on_values, top_per_group
 from lanewise.sources import schemas
 from lanewise.sources.scratch import materialize, output_folder
-from lanewise.sources.tables import StoredTable
-from lanewise.streaming.feed import CATCH_UP, Pace, for_each_batch, read_feed
-from lanewise.streaming.orders import orders_table, upsert_orders
+from lanewise.sources.tables import SIGN, StoredTable
+from lanewise.streaming.feed import CATCH_UP, Pace, read_feed
+from lanewise.streaming.orders import new_winners, orders_table, upsert_orders
+from lanewise.streaming.state import for_each_update
 
 _DAY = ("carrier_id", "order_date")
+_KEPT = ("last_order_ids", "last_lead_times")
 
 TREND = schemas.declare(
     carrier_id=schemas.TEXT,
     order_date=schemas.DATE,
     window_orders=schemas.LONG,
     moving_avg_days=schemas.DOUBLE,
+    last_order_ids=ArrayType(schemas.TEXT),
     last_lead_times=ArrayType(schemas.INT),
 )
 
 
 def last_lead_times(orders: DataFrame) -> DataFrame:
-    """Per carrier and day, the lead times of its last orders, newest first; null if undelivered."""
+    """Per carrier and day, the ids and lead times of its last orders, newest first."""
     newest_first = [F.desc(key) for key in order_sequence()]
-    listed = F.sort_array(F.collect_list(F.struct("position", "actual_days")))
+    listed = F.sort_array(F.collect_list(F.struct("position", "order_id", "actual_days")))
     return (
         top_per_group(orders, _DAY, newest_first, MOVING_AVERAGE_ORDERS)
         .groupBy(*_DAY)
-        .agg(listed["actual_days"].alias("last_lead_times"))
+        .agg(
+            listed["order_id"].alias("last_order_ids"),
+            listed["actual_days"].alias("last_lead_times"),
+        )
     )
 
 
@@ -59,16 +65,24 @@ def with_moving_average(days: DataFrame) -> DataFrame:
     )
 
 
-def restate_trend(trend: StoredTable, orders: StoredTable) -> None:
-    """Bring the stored trend up to the version of the stored orders."""
-    reflected, latest = trend.version(), orders.version()
-    if reflected >= latest:
+def restate_trend(trend: StoredTable, orders: StoredTable, version: int) -> None:
+    """Bring the stored trend from the version before to this one of the stored orders."""
+    if trend.has_reached(version):
         return
-    touched = materialize(orders.changes(reflected, latest).select(*_DAY).distinct())
-    nearby = orders.read().where(in_range_of(touched, "order_date"))
-    refreshed = last_lead_times(join_on_values(nearby, touched, _DAY, "left_semi"))
-    untouched = join_on_values(trend.read(), touched, _DAY, "left_anti").select(*refreshed.columns)
-    trend.replace(with_moving_average(untouched.unionByName(refreshed)), latest)
+    changes, columns = orders.changes(version - 1, version), [*_DAY, "order_id", "actual_days"]
+    added = changes.where(F.col(SIGN) > 0).select(*columns)
+    removed = changes.where(F.col(SIGN) < 0).select(*_DAY, "order_id", F.lit(True).alias("left"))
+    is_full = F.size("last_order_ids") == MOVING_AVERAGE_ORDERS
+    kept = trend.read().select(*_DAY, F.inline(F.arrays_zip(*_KEPT)), is_full)
+    kept = join_on_values(kept.toDF(*columns, "full"), removed, [*_DAY, "order_id"], "left")
+
+    candidates = kept.where(F.col("left").isNull()).select(*columns).union(added)
+    short = materialize(kept.where(F.col("left") & F.col("full")).select(*_DAY).distinct())
+    if not short.isEmpty():
+        nearby = orders.read().where(in_range_of(short, "order_date")).select(*columns)
+        refilled = join_on_values(nearby, short, _DAY, "left_semi")
+        candidates = join_on_values(candidates, short, _DAY, "left_anti").union(refilled)
+    trend.replace(with_moving_average(last_lead_times(candidates)), version)
 
 
 def run_stream_carrier_moving_average(
@@ -81,7 +95,8 @@ def run_stream_carrier_moving_average(
 
     def handle(batch: DataFrame, version: int) -> None:
         upsert_orders(orders, batch, version)
-        restate_trend(trend, orders)
+        restate_trend(trend, orders, version)
 
-    for_each_batch(read_feed(spark, data_dir, "staging_shipments", pace), folder, pace, handle)
-    return trend.read().drop("last_lead_times")
+    records = read_feed(spark, data_dir, "staging_shipments", pace)
+    for_each_update(new_winners(records, orders), folder, pace, handle)
+    return trend.read().drop(*_KEPT)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewise import catalog
-from lanewise.sources import schemas
-from lanewise.streaming import figures, open_orders, trend
+from lanewise.sources import schemas, versions
+from lanewise.streaming import figures, open_orders, state, trend
 from lanewise.streaming.feed import Pace
 from tests.odd_data import odd_tables
 from tests.support import (
@@ -19,11 +19,12 @@ from tests.support import (
     numbered,
     record,
     rows_of,
+    rows_read,
     stop_after_write,
 )
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if job.package.endswith("streaming")}
-FEEDS = ("staging_shipments", "staging_batch")
+FEEDS = ("staging_shipments", "staging_batch", "support_tickets")
 FILE_BY_FILE = Pace(max_bytes=1)
 
 
@@ -127,6 +128,35 @@ def test_an_older_record_does_not_reopen_a_closed_order(spark, tmp_path):
     assert still_open() == [("B", 2)]
 
 
+@pytest.mark.parametrize("name", ["stream_carrier_scorecard", "stream_fact_upsert"])
+def test_batches_read_no_more_as_history_grows(spark, tmp_path, monkeypatch, configure, name):
+    configure("spark.sql.shuffle.partitions", "2")
+    inbox, read, listed = Inbox(tmp_path), [], []
+    inbox.receive(staging_batch=[], support_tickets=[])
+    for n in range(10):
+        earlier_copies = [record(f"O{old}-{n}", "2025-01-02") for old in range(n)]
+        records = [record(f"O{n}-{i}") for i in range(200 - n)] + earlier_copies
+        inbox.receive(staging_shipments=numbered(records))
+
+    def measured(entries, folder, pace, handle):
+        def measure(*arguments):
+            read.append(rows_read(spark, tmp_path, lambda: handle(*arguments)))
+
+        state.for_each_update(entries, folder, pace, measure)
+
+    def completed_folders(*arguments, original=versions.completed_folders):
+        listed.append(len(read))
+        return original(*arguments)
+
+    monkeypatch.setattr(versions, "completed_folders", completed_folders)
+    for module in ("orders", "publishing"):
+        monkeypatch.setattr(f"lanewise.streaming.{module}.for_each_update", measured)
+    result = STREAMS[name].run(spark, inbox.folder, inbox.output, FILE_BY_FILE)
+    assert_matches_sql(result, name, inbox.folder)
+    assert len(read) == 10 and 200 <= max(read) < 1.1 * read[1]
+    assert set(listed) <= {0, 10}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_nothing_has_arrived_yet(spark, tmp_path, name):
     inbox = Inbox(tmp_path)
