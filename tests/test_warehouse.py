@@ -1,8 +1,10 @@
 """Jobs that store tables: what they write, and that they can be stopped and run again."""
 
 import random
+from functools import partial
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,6 +27,7 @@ from tests.support import (
     query,
     record,
     rows_of,
+    rows_read,
     staging,
     stop_after_write,
     write_inputs,
@@ -48,6 +51,7 @@ def stored(spark, path: Path):
         ("monthly_summary_restatement", 3),
         ("monthly_summary_restatement", 4),
         ("customer_dim_upsert", 2),
+        ("penalty_settlement", 1),
     ],
 )
 def test_a_stopped_job_is_simply_run_again(spark, odd_dir, tmp_path, monkeypatch, name, writes):
@@ -97,6 +101,50 @@ def test_the_csv_export_replaces_all_six_tables(spark, small_dir, odd_dir, tmp_p
     raw = read_staging(spark, str(tmp_path / "raw/staging_shipments"), True, schemas.STAGING)
     assert_same_rows(raw, read_input(spark, odd_dir, "staging_shipments").replace("", None))
 
+    for name, folder in warehouse.TABLE_FOLDERS.items():
+        files = f"{tmp_path}/processed/{folder}/**/*.csv"
+        found = duckdb.read_csv(files, header=True, all_varchar=True, quotechar='"', escapechar='"')
+        assert len(found) == getattr(built, name).count()
+
+
+def test_other_sessions_see_corrections_and_a_repeated_cycle_writes_nothing(spark, tmp_path):
+    data_dir = write_inputs(
+        tmp_path / "in",
+        staging_shipments=numbered([record("A", took=9), record("B", "2025-03-05", 1)]),
+        staging_batch=numbered([record("A", "2025-03-07", 2)], "batch_seq"),
+        customer_updates=[(1, "C1", "Trade", None, None, day("2025-01-01"))],
+        carrier_master=[("K1", "Swift", 3)],
+    )
+    folder, other = str(tmp_path / "out"), spark.newSession()
+    for _ in range(2):
+        assert rows_of(JOBS["warehouse_update_cycle"].run(spark, data_dir, folder)) == [
+            ("after", "Trade", "Swift", 2, 200, 60, 1.0),
+            ("before", None, "Swift", 2, 200, 60, 0.5),
+        ]
+        assert warehouse.fact_table(spark, folder).version() == 2
+        assert warehouse.dimension_table(spark, folder, "customers").version() == 2
+    assert other.sql("SELECT otdr_pct FROM global_temp.carrier_scorecard").first() == (100,)
+    assert other.sql("SELECT late_rate_pct FROM global_temp.regional_bottlenecks").first() == (0,)
+    fact = warehouse.read_orders(spark, folder)
+    restated = fact.select("order_id", "purchase_seq", "moving_avg_days")
+    assert rows_of(restated) == [("A", 2, 1.5), ("B", 1, 1.0)]
+
+
+def test_a_merge_reads_less_than_a_build(spark, large_dir, tmp_path):
+    fact = warehouse.fact_table(spark, str(tmp_path))
+    measure = partial(rows_read, spark, tmp_path)
+    building = measure(lambda: build.build_fact(spark, large_dir, str(tmp_path)))
+
+    known = fact.read().where("purchase_seq = 3").dropna().orderBy("order_id").first()
+    keys = {"customer_id": known.customer_id, "carrier_id": known.carrier_id}
+    one_record = batch(spark, [record("new", "2026-06-30", **keys)])
+    assert measure(lambda: merge.merge_load(fact, one_record)) < fact.read().count() / 2
+
+    load = read_input(spark, large_dir, "staging_batch")
+    assert measure(lambda: merge.merge_load(fact, load)) < building
+    merge.merge_load(fact, load)
+    assert fact.version() == 3
+
 
 def test_the_csv_round_trip_invents_no_status(spark, tmp_path):
     records = [record("A", status=None), record("B", status=""), record("C", status=" late ")]
@@ -135,18 +183,19 @@ def test_a_compacted_merge_is_read_without_a_join(spark, odd_dir):
 def test_different_loads_are_all_appended(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), arrivals.STORED_STAGING)
     for order_id in "ABA":
-        arrivals.append_load(table, batch(spark, [record(order_id)]))
+        arrivals.append_batch(table, batch(spark, [record(order_id)]))
     assert rows_of(table.read().select("ingest_seq", "order_id")) == [(1, "A"), (2, "B")]
 
 
 def test_customer_updates_may_come_in_any_order(spark, odd_dir, tmp_path):
-    table = StoredTable(spark, str(tmp_path), customer_dimension.CURRENT_CUSTOMERS, ["customer_id"])
     master = read_input(spark, odd_dir, "customer_master")
-    table.replace(customer_dimension.initial_customers(master))
+    warehouse.dimension_table(spark, str(tmp_path), "customers").replace(master)
+    table = customer_dimension.current_customers(spark, str(tmp_path))
     updates = odd_tables()["customer_updates"]
     for part in (updates[::2], updates[1::2]):
         customer_dimension.apply_updates(table, frame(spark, part, schemas.CUSTOMER_UPDATES))
-    assert_matches_sql(table.read().drop("update_seq"), "customer_dim_upsert", odd_dir)
+    current = table.read().drop("update_seq").fillna({"action": "kept"})
+    assert_matches_sql(current, "customer_dim_upsert", odd_dir)
 
 
 def test_small_loads_restate_few_orders_yet_equal_a_rebuild(spark, tmp_path):
