@@ -22,6 +22,7 @@ from lanewise.llm.common.sampling import draw_sample, with_draw
 _SHORTEST, _LONGEST = 3, 6
 _HASH_BITS = 22
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+_SHORT_TEXT = 300
 _CHARACTERS_AT_ONCE = 1 << 18
 _ROWS_AT_ONCE = 2_048
 _NEWTON_STEPS = 30
@@ -42,12 +43,15 @@ class ToxicityModel:
         return slots
 
     def features(self, text: str | None) -> np.ndarray:
-        """The damped count of each of the model's n-grams in a whole text."""
+        """The damped count of each of the model's n-grams in a whole text.
+
+        A count weighs more in a short text, but no amount of other text can dilute it away.
+        """
         counts = np.zeros(len(self.ngrams) + 1, np.int64)
         for hashes in _ngram_hashes(text):
             slots = self._slots.take(hashes)
             counts += np.bincount(slots[slots > 0], minlength=len(counts))
-        return _damped(counts[1:])
+        return _damped(counts[1:]) * math.sqrt(1 + 5 / (1 + len(text or "") / _SHORT_TEXT))
 
     def score(self, texts: pa.Array) -> pa.Array:
         """For each text, how likely it is to be toxic."""
@@ -104,10 +108,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def log_count_ratios(
     texts: Sequence[str], toxic: np.ndarray, max_ngrams: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams that tell the classes apart, and their naive Bayes log-count ratios.
+    """The hashed n-grams that mark toxic text, and their naive Bayes log-count ratios.
 
     Among so many n-grams, some lean to one class by chance. So an n-gram stays only if its
-    likelihood-ratio statistic exceeds the log of their number.
+    likelihood-ratio statistic exceeds the log of their number. Those that mark other text are left
+    out, since harmless words don't make up for an insult.
     """
     counts, holders = np.zeros((2, 1 << _HASH_BITS), np.float32), np.zeros(1 << _HASH_BITS, "u4")
     for text, label in zip(texts, toxic):
@@ -119,6 +124,7 @@ def log_count_ratios(
     totals = counts.sum(axis=1, keepdims=True, dtype=float) + 1
     shares = (totals / totals.sum()).astype(np.float32)
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(0)))).sum(0)
+    statistic *= counts[1] * shares[0] > counts[0] * shares[1]
     best = np.argsort(-statistic, kind="stable")[:max_ngrams]
     best = best[statistic[best] > math.log1p(len(ngrams))]
     clean_rate, toxic_rate = counts[:, best] / shares + 1

@@ -15,11 +15,10 @@ from tests.llm.support import by_id, documents, prose
 LABELS = "doc_id long, toxic int"
 
 
-def test_an_ngram_of_one_class_gets_its_smoothed_log_ratio():
+def test_an_ngram_of_toxic_texts_gets_its_smoothed_log_ratio():
     # Each text has the one n-gram " a " or " b ", so both classes hold half of all counts.
     ngrams, ratios = log_count_ratios(["a"] * 5 + ["b"] * 5, np.repeat([1, 0], 5), max_ngrams=10)
-    assert len(ngrams) == 2
-    assert sorted(ratios) == pytest.approx([-math.log(11), math.log(11)])
+    assert len(ngrams) == 1 and ratios == pytest.approx([math.log(11)])
 
 
 def test_held_out_documents_are_told_apart(spark, large_dir):
@@ -28,8 +27,13 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     labels = [row for row in support.sample_table(large_dir, "labels") if rows[row["doc_id"]][1]]
-    clean, toxic = ([rows[r["doc_id"]].predicted for r in labels if r["toxic"] == n] for n in (0, 1))
-    assert np.mean(toxic) >= 0.95 and np.mean(clean) <= 0.005
+
+    def flagged(**kind: int) -> float:
+        return np.mean([rows[r["doc_id"]].predicted for r in labels if kind.items() <= r.items()])
+
+    # In about half of the junk that is labelled toxic, no toxic word is left to be found.
+    assert flagged(toxic=1, quality=1) >= 0.98 and flagged(toxic=1) >= 0.9
+    assert flagged(toxic=0) <= 0.005
 
 
 def test_held_out_labels_have_no_bearing(spark, small_dir, tmp_path):
