@@ -193,7 +193,8 @@ def _links(vectors: DataFrame, index: PivotIndex) -> DataFrame:
         F.lit(1).alias("weight"),
     )
     verify = partial(_verify, inverted=inverted, width=width, threshold=index.threshold)
-    compared = compare_in_tiles(entries, described.drop("settled"), index.block_rows, verify, _FOUND)
+    payload = described.drop("settled")
+    compared = compare_in_tiles(entries, payload, index.block_rows, verify, _FOUND)
     cores = with_group_totals(
         described.where("settled").select("key", F.col("pivots")[0].alias("core")),
         ["core"],

@@ -142,7 +142,8 @@ def _findings(docs: DataFrame, scan: SecretScan) -> DataFrame:
     widely_copied = (F.col("n_owners") >= scan.example_owners) & (
         F.col("n_repositories") >= scan.example_repositories
     )
-    verdict = F.when(widely_copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+    by_looks = F.when(F.col("random"), "live").otherwise("placeholder")
+    verdict = F.when(widely_copied, "example").otherwise(by_looks)
     base = _by_kind([F.lit(kind.base) for kind in scan.kinds])
     return counted.select(
         "key",

@@ -59,8 +59,8 @@ def encode_pieces(
 
     The ids are those that the sentencepiece library gives, without sampling, and its rules decide
     between merges that tie. Piece ``i`` stands for the UTF-8 bytes of the original text from
-    ``offsets[i]`` up to ``offsets[i + 1]``. That span is empty for the begin and end ids; of several
-    pieces that come from one character, the last holds it.
+    ``offsets[i]`` up to ``offsets[i + 1]``. That span is empty for the begin and end ids; of
+    several pieces that come from one character, the last holds it.
 
     Texts of any length are encoded whole, and a null or empty one gets only the begin and end ids
     asked for. Each row is encoded alone, so repeated rows get equal results and an empty table

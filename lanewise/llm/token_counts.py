@@ -33,7 +33,7 @@ _TREE = "struct<chars: array<int>, tokens: array<int>>"
 
 
 class SegmentTree:
-    """Sums of characters and tokens over a text's leaves. Node ``i`` is above ``2i`` and ``2i+1``."""
+    """Sums of characters and tokens over the leaves. Node ``i`` is above ``2i`` and ``2i+1``."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.chars, self.tokens = chars, tokens
@@ -141,7 +141,9 @@ def _regions(
     return [(low, high, "".join(parts) + text[end:high]) for low, high, end, parts in runs]
 
 
-def count_tokens(docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = 256) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, ranks_path: str | None = None, leaf_chars: int = 256
+) -> DataFrame:
     """Add to each document its ``n_tokens`` and the ``token_tree`` that ``apply_edits`` needs.
 
     ``ranks_path`` is a byte-level vocabulary in the tiktoken format; the strings of special tokens

@@ -55,7 +55,7 @@ def test_a_hot_group_and_loose_clusters_are_counted_once(spark, index):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(10 + i, vector) for i, vector in enumerate(unusable * 2)]
-    rows += [(3, [1e300, 0.0]), (3, [1e300, 0.0]), (None, [1e-300, 0.0]), (5, [2.0]), (6, [0.0, 1.0])]
+    rows += [(3, [1e300, 0.0])] * 2 + [(None, [1e-300, 0.0]), (5, [2.0]), (6, [0.0, 1.0])]
     table = spark.createDataFrame(rows, VECTORS).coalesce(2).selectExpr("*", "0 key", "0 kept")
     result = near_duplicate_vectors(table).collect()
     expected = {i: (0, i, True) for i, _ in rows}

@@ -61,7 +61,8 @@ def test_no_link_is_lost_among_drifting_copies_and_borderline_pairs(spark):
         for place in draw.sample(range(60), 2 if len(texts) < 40 else draw.randint(1, 2)):
             words[place] = f"x{draw.randrange(10**6)}"
         texts.append(" ".join(words))
-    texts += [numbered("a", 0, 22), numbered("a", 0, 19), numbered("b", 0, 22), numbered("b", 0, 18)]
+    texts += [numbered("a", 0, 22), numbered("a", 0, 19)]
+    texts += [numbered("b", 0, 22), numbered("b", 0, 18)]
     texts += ["Two  Words", "two\nwords", "two words more", "ÉTÉ", "été", texts[3].upper()]
     draw.shuffle(texts)
     # Wide buckets leave many links beside the hubs, and small blocks make many tiles.
@@ -82,7 +83,8 @@ def test_odd_rows_have_defined_groups(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = numbered("w", 0, 50)
-    rows = [(4, text, "a"), (4, text, "b"), (None, text, "c"), (9, f"{text} end", "d"), (7, None, "e")]
+    rows = [(4, text, "a"), (4, text, "b"), (None, text, "c")]
+    rows += [(9, f"{text} end", "d"), (7, None, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").coalesce(2)
     kept = by_id(drop_near_duplicates(docs))
     assert sorted(kept) == [4, 7] and kept[4].kept in "ab"

@@ -45,15 +45,16 @@ def check_mix(planned: list[tuple]) -> None:
 
 def test_the_report_meets_each_sources_target(spark, medium_dir):
     result = run_source_mix(spark, medium_dir)
-    rows = by_id(result)
-    check_mix([(d["source"], d["text"], rows[d["doc_id"]]) for d in support.sample_table(medium_dir)])
+    rows, docs = by_id(result), support.sample_table(medium_dir)
+    check_mix([(doc["source"], doc["text"], rows[doc["doc_id"]]) for doc in docs])
     assert "Python" not in support.plan_of(result)
 
 
 def test_the_sample_has_a_fixed_size_and_follows_the_pareto_ranking(spark):
     draw = random.Random(0)
     texts = ["w " * draw.choice([1, 4, 16]) for _ in range(3_000)] + ["w " * 2_000]
-    docs = documents(spark, texts).withColumn("u", uniform(row_key("doc_id", "text", "source"), seed=5))
+    key = row_key("doc_id", "text", "source")
+    docs = documents(spark, texts).withColumn("u", uniform(key, seed=5))
     mix = Mix({"web": 1}, budget=1.5, tolerance=1.0, seed=5)
     rows = plan_mix(docs.repartition(7), mix).collect()
     rows.sort(key=lambda row: row.u / (1 - row.u) * (1 - row.probability) / row.probability)
@@ -72,7 +73,8 @@ def test_rows_come_as_often_as_planned_and_unnamed_sources_not_at_all(spark):
     mixed = mix_sources(docs, Mix({"small": 3, "large": 1}, budget=0.6))
     assert mixed.columns == docs.columns
     uses = Counter((row.source, row.doc_id) for row in mixed.collect())
-    assert Counter((source, n) for (source, _), n in uses.items()) == {("small", 2): 5, ("large", 1): 8}
+    copies = Counter((source, n) for (source, _), n in uses.items())
+    assert copies == {("small", 2): 5, ("large", 1): 8}
 
 
 def test_odd_rows_are_mixed_like_others(spark):

@@ -29,7 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.lossless and len(row.ids) == row.n_tokens for row in kept["sentence_pieces"])
 
 
-@pytest.mark.parametrize("table, kept", [("odd_documents", {None, 1, 2, 8}), ("no_documents", set())])
+@pytest.mark.parametrize(
+    "table, kept", [("odd_documents", {None, 1, 2, 8}), ("no_documents", set())]
+)
 def test_odd_and_empty_tables_go_through(spark, tmp_path, table, kept):
     getattr(support, table)(spark).write.parquet(f"{tmp_path}/documents.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -74,13 +74,13 @@ def test_owners_tell_examples_from_live_credentials(spark):
     rows = [(f"{copied} secret=n0tS0Pr1vate", f"owner{i}", "docs") for i in range(5)]
     rows += [(f"use {own}", "owner0", f"repo{i // 2}") for i in range(12)]
     rows += [("db://admin:changeme1@host db://admin:Tr0ub4dor@host", None, None)]
-    docs = spark.createDataFrame(
-        [(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, org string, repo string"
-    )
+    schema = "doc_id long, text string, org string, repo string"
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], schema)
     found = by_id(find_secrets(docs.coalesce(2), SecretScan(owner="org", repository="repo")))
 
     def verdicts(doc_id: int) -> list[tuple]:
-        return [(s.verdict, s.n_owners, s.n_repositories, s.reported) for s in found[doc_id].secrets]
+        secrets = found[doc_id].secrets
+        return [(s.verdict, s.n_owners, s.n_repositories, s.reported) for s in secrets]
 
     assert verdicts(0) == [("example", 5, 5, False), ("example", 5, 5, True)]
     assert verdicts(5) == [("live", 1, 6, True)]

@@ -62,7 +62,8 @@ def test_any_series_of_edits_keeps_the_tree_exact(text, leaf_chars, data):
 def test_a_small_edit_encodes_little_of_a_long_text():
     text = support.prose(0, 50_000)
     tree = counter(256).tree(text)
-    edited, encoded = counter(256).edit(text, tree, [(9_000, 9_004, "new"), (200_000, 200_000, "!")])
+    edits = [(9_000, 9_004, "new"), (200_000, 200_000, "!")]
+    edited, encoded = counter(256).edit(text, tree, edits)
     assert encoded < 1_200 and tree.tokens[1] == whole_count(edited)
 
 
@@ -71,7 +72,8 @@ def test_the_report_equals_counting_before_and_after_redaction(spark, medium_dir
     redacted = support.by_id(redact_secrets(spark.read.parquet(f"{medium_dir}/documents.parquet")))
     for doc in support.sample_table(medium_dir):
         row, after = rows[doc["doc_id"]], redacted[doc["doc_id"]].text
-        assert (row.n_tokens, row.n_tokens_redacted) == (whole_count(doc["text"]), whole_count(after))
+        assert row.n_tokens == whole_count(doc["text"])
+        assert row.n_tokens_redacted == whole_count(after)
         assert (row.n_edits > 0) == (row.n_reencoded > 0) == (after != doc["text"])
     assert any(row.n_edits for row in rows.values())
 
