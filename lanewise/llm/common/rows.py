@@ -30,11 +30,20 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return _unpacked(rows.withColumn(name, record), name)
 
 
+def per_row(results: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with the corpus.
+
+    It grows with the corpus, so it is never broadcast. But each partition of it is far smaller
+    than the texts beside it, so it is hashed and the texts need no sorting.
+    """
+    return results.hint("shuffle_hash")
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results`` to the rows with that ``key``; other rows get nulls."""
     on, name = unused_name(rows, "_key"), unused_name(rows, "_record")
     packed = results.select("key", F.struct(results.drop("key").columns)).toDF(on, name)
-    return _unpacked(rows.withColumn(on, key).join(packed, on, "left").drop(on), name)
+    return _unpacked(rows.withColumn(on, key).join(per_row(packed), on, "left").drop(on), name)
 
 
 def first_rows_with(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
@@ -43,7 +52,7 @@ def first_rows_with(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFram
     tie_break = F.xxhash64(F.to_json(F.struct(rows.drop("text")["*"])))
     return (
         rows.withColumns({on: key, position: tie_break})
-        .join(chosen.select(F.col("key").alias(on)), on, "left_semi")
+        .join(per_row(chosen.select(F.col("key").alias(on))), on, "left_semi")
         .withColumn(position, F.row_number().over(Window.partitionBy(on).orderBy(position)))
         .where(F.col(position) == 1)
         .drop(on, position)

@@ -35,7 +35,14 @@ from lanewise.llm.common.batches import (
     run_starts,
     scramble,
 )
-from lanewise.llm.common.rows import KEY_TYPE, attach, first_rows_with, row_key, with_fields
+from lanewise.llm.common.rows import (
+    KEY_TYPE,
+    attach,
+    first_rows_with,
+    per_row,
+    row_key,
+    with_fields,
+)
 from lanewise.llm.common.salting import with_group_totals
 from lanewise.llm.common.tiles import Tiles, compare_in_tiles, unite
 from lanewise.llm.common.words import split_words
@@ -157,7 +164,8 @@ def _components(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     worded = sketches.where(F.col("n_shingles") > 0)
 
     stars = materialize(_stars(worded))
-    texts = materialize(texts.join(stars, "key", "left_semi").dropDuplicates(["key"]))
+    texts = texts.join(per_row(stars.select("key")), "key", "left_semi")
+    texts = materialize(texts.dropDuplicates(["key"]))
     is_spoke = F.col("key") != F.col("hub")
     roots = connected_components(_confirmed_links(stars, is_spoke, texts, method))
     further = materialize(_links_beside_hubs(_with_roots(stars, roots), texts, method))
