@@ -8,7 +8,7 @@ in about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.scratch import advance, materialize
+from lanewise.sources.scratch import advance, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
-        links = advance(links, _small_star(_large_star(links)))
+        # As a table of its own, this side lets the join split the partition of a hot root.
+        smallest = materialize(links.groupBy("node").agg(F.min("root")).toDF("root", "smallest"))
+        links = advance(links, _small_star(_large_star(links, smallest)))
+        release(smallest)
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
-    smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
     return links.join(smallest, "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
