@@ -73,8 +73,8 @@ def run_stream_fact_upsert(
     """Keep the order fact current, replacing an order when an earlier-dated copy turns up."""
     folder = f"{output_folder(spark, output_dir)}/live_fact"
     fact = orders_table(spark, folder, *schemas.TRACED_FACT.names)
-    records = read_feed(spark, data_dir, "staging_shipments", pace)
-    for_each_update(new_winners(records, fact), folder, pace, partial(_replace_by_key, fact))
+    winners = new_winners(read_feed(spark, data_dir, "staging_shipments", pace), fact)
+    for_each_update(winners.drop("first"), folder, pace, partial(_replace_by_key, fact))
     return fact.read().select(
         "order_id",
         "ingest_seq",
