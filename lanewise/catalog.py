@@ -5,6 +5,7 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module, resources
+from types import ModuleType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,14 +47,20 @@ def over_cleaned_orders(statement: str) -> str:
     return f"{shared}SELECT * FROM (\n{statement})"
 
 
+def jobs_in(module: ModuleType) -> list[Job]:
+    """The jobs that ``module`` defines."""
+    return [
+        Job(name.removeprefix(_PREFIX), member)
+        for name, member in vars(module).items()
+        if name.startswith(_PREFIX) and member.__module__ == module.__name__
+    ]
+
+
 @cache
 def jobs() -> dict[str, Job]:
     """Every batch job, stream and model, in the order of their modules."""
     found = {}
     for package in map(import_module, _JOB_PACKAGES):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if name.startswith(_PREFIX) and member.__module__ == module.name:
-                    job = Job(name.removeprefix(_PREFIX), member)
-                    found[job.name] = job
+            found |= {job.name: job for job in jobs_in(import_module(module.name))}
     return found

@@ -55,12 +55,12 @@ def _reader(option: inspect.Parameter) -> Callable[[str], object]:
     return _READERS.get(allowed[1] if is_optional else option.annotation, json.loads)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(jobs: Sequence[catalog.Job] = ()) -> argparse.ArgumentParser:
+    """The parser of a command for each of ``jobs``, by default all those of the warehouse."""
     parser = argparse.ArgumentParser(prog="lanewise", description="Shipment analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     tools = {"sql": query_star, "import_csv": import_csv, "files_to_fact": files_to_fact}
-    for job in [*catalog.jobs().values(), *map(catalog.Job._make, tools.items())]:
+    for job in jobs or [*catalog.jobs().values(), *map(catalog.Job._make, tools.items())]:
         command = commands.add_parser(
             job.name, help=job.purpose.replace("%", "%%"), description=inspect.getdoc(job.run)
         )
@@ -79,9 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[catalog.Job] = ()) -> None:
     """Run the job that the command line names."""
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(jobs).parse_args(arguments)
     options = {option.name: getattr(chosen, option.name) for option in chosen.job.options}
     spark = build_session(f"lanewise {chosen.job.name}")
     result = chosen.job.run(spark, chosen.data_dir, **options)
