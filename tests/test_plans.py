@@ -63,12 +63,13 @@ def test_the_facts_windows_run_on_blocks_with_one_shuffle_each(spark, small_dir)
     assert not re.search(r"Exchange hashpartitioning\((customer|carrier)_id", plan)
 
 
-def test_a_lookup_hands_its_key_range_to_the_scan(spark, tmp_path):
+def test_a_lookup_hands_its_keys_or_their_range_to_the_scan(spark, tmp_path):
     rows = spark.range(100)
     table = StoredTable(spark, str(tmp_path), rows.schema, ["id"])
     table.replace(rows)
-    plan = plan_of(table.lookup(spark.range(40, 43)))
-    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,42))" in plan
+    plan = plan_of(table.lookup(spark.range(40, 443)))
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,442))" in plan
+    assert "EqualTo(id,40)" in plan_of(table.lookup(spark.range(40, 41)))
 
 
 @pytest.mark.parametrize(
