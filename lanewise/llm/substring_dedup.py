@@ -73,8 +73,8 @@ def remove_repeats(
     """
     if min_bytes < 2 * WORD_BYTES:
         raise ValueError(f"A repeat is at least {2 * WORD_BYTES} bytes long")
-    # Both joins with this table read the same shuffle of it.
-    texts = docs.select(row_key().alias("key"), "text")
+    # Both joins with this table read the same shuffle of it, provided that neither casts the key.
+    texts = docs.select(row_key().cast(KEY_TYPE).alias("key"), "text")
     stretches = _deal_stretches(texts, min_bytes, copies_per_shard)
     search = partial(_search_shard, length=min_bytes)
     runs = map_groups(stretches, ["home", "part"], ["key", "start"], search, _RUN, shard_bytes)
@@ -236,7 +236,8 @@ def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         if len(start):
             reached = np.maximum.accumulate(end)
             gap = start[1:] > reached[:-1]
-            cuts = np.c_[start[np.append(True, gap)], reached[np.append(gap, True)]].ravel().tolist()
+            runs = start[np.append(True, gap)], reached[np.append(gap, True)]
+            cuts = np.column_stack(runs).ravel().tolist()
         bounds = [0, *cuts, len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
         counts.append(len(cuts) // 2)
