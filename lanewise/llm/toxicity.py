@@ -22,7 +22,6 @@ from lanewise.llm.common.sampling import draw_sample, with_draw
 _SHORTEST, _LONGEST = 3, 6
 _HASH_BITS = 22
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_SHORT_TEXT = 300
 _CHARACTERS_AT_ONCE = 1 << 18
 _ROWS_AT_ONCE = 2_048
 _NEWTON_STEPS = 30
@@ -43,15 +42,12 @@ class ToxicityModel:
         return slots
 
     def features(self, text: str | None) -> np.ndarray:
-        """The damped count of each of the model's n-grams in a whole text.
-
-        A count weighs more in a short text, but no amount of other text can dilute it away.
-        """
+        """The damped count of each of the model's n-grams in a whole text, however long."""
         counts = np.zeros(len(self.ngrams) + 1, np.int64)
         for hashes in _ngram_hashes(text):
             slots = self._slots.take(hashes)
             counts += np.bincount(slots[slots > 0], minlength=len(counts))
-        return _damped(counts[1:]) * math.sqrt(1 + 5 / (1 + len(text or "") / _SHORT_TEXT))
+        return _damped(counts[1:])
 
     def score(self, texts: pa.Array) -> pa.Array:
         """For each text, how likely it is to be toxic."""
