@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT segment, carrier_name, period_start
-    FROM (SELECT DISTINCT segment, carrier_name FROM calendar_fact),
+    FROM (SELECT DISTINCT segment, carrier_name FROM wide_fact),
         (SELECT DISTINCT date_trunc('quarter', date)::DATE AS period_start FROM calendar)
 ),
 in_view AS (
@@ -16,6 +16,8 @@ in_view AS (
         ON orders.segment IS NOT DISTINCT FROM cells.segment
         AND orders.carrier_name IS NOT DISTINCT FROM cells.carrier_name
         AND quarter(order_date) <= quarter(period_start)
+    UNION ALL BY NAME
+    SELECT *, true AS now FROM wide_fact WHERE order_date NOT IN (SELECT date FROM calendar)
 )
 SELECT
     segment,
