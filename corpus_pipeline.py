@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.jobs import TRAINING_MIX
 from lanewise.llm.minhash import MinMaxHash, drop_near_duplicates
 from lanewise.llm.mixing import mix_sources
-from lanewise.llm.quality import drop_low_quality
+from lanewise.llm.quality import calibrate_rules, drop_low_quality
 from lanewise.llm.secret_scan import redact_secrets
 from lanewise.llm.sentence_pieces import decode_pieces, encode_pieces
 from lanewise.sources.inputs import input_path
@@ -19,7 +19,7 @@ from lanewise.sources.scratch import advance, materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, calibrate_rules(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lanewise.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
 from lanewise.llm.language_id import fit_language_model, identify_languages
 from lanewise.llm.minhash import MinMaxHash, near_duplicates
 from lanewise.llm.mixing import Mix, plan_mix
-from lanewise.llm.quality import assess_quality
+from lanewise.llm.quality import assess_quality, calibrate_rules
 from lanewise.llm.secret_scan import KINDS, find_secrets, redaction_edits
 from lanewise.llm.sentence_pieces import decode_pieces, encode_pieces
 from lanewise.llm.substring_dedup import remove_repeats
@@ -118,7 +118,8 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures, and whether and why it is rejected."""
-    return assess_quality(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return assess_quality(docs, calibrate_rules(docs)).drop("text")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,23 @@ Prose of a given length compresses to a narrow range of sizes. Text that compres
 repetitive, and text that compresses much worse is noise, such as encoded binary data. The ratio is
 taken of the whole document, which shows repeats that lie far apart, and of its fixed chunks, which
 show a bad stretch that the rest would average out.
+
+The stock bands must be wide enough for any prose. That of one corpus varies far less, so
+``calibrate_rules`` raises their lower limits to just under it, which also catches text that is
+padded with separators or symbols. The upper limits stay, since good text that mixes languages or
+quotes identifiers compresses worse than its neighbours.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.llm.common.batches import in_slices, offsets_of, owners, records, scramble, utf8
 from lanewise.llm.common.rows import with_fields
@@ -42,17 +49,25 @@ _WHITE_SPACE = b" \t\n\v\f\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
+_LENGTH_CLASSES_PER_DOUBLING = 2
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
 
 _REPORT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, compression_ratio double, bad_chunk_share double,
     reason string
 """
+_PROFILE = "kept boolean, ratio double, script long, length_class long, family long"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. Limits between two ``bands`` are interpolated by log length."""
+    """What a document must meet. Limits between two ``bands`` are interpolated by log length.
+
+    ``floors`` are further lower limits for whole documents, by script and length class, as
+    ``calibrate_rules`` finds them.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -60,20 +75,39 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_bad_chunk_share: float = 0.3
     level: int = 3
+    floors: Mapping[tuple[int, int], float] = field(default_factory=dict)
 
     def report(self, text: Column | str) -> Column:
         """The struct of figures and verdicts that ``assess_quality`` describes."""
         return in_slices(lambda: self._assess, _REPORT)(text)
 
+    def profile(self, text: Column | str) -> Column:
+        """The struct of what ``calibrate_rules`` needs to know of a text."""
+        return in_slices(lambda: self._profile, _PROFILE)(text)
+
     def _assess(self, column: pa.Array) -> pa.Array:
-        texts, words = utf8(column), split_words(column)
+        return self._judge(column, split_words(column))
+
+    def _profile(self, column: pa.Array) -> pa.Array:
+        words = split_words(column)
+        report, (scripts, lengths) = self._judge(column, words), _scripts_and_lengths(column)
+        return records(
+            kept=report.field("kept"),
+            ratio=report.field("compression_ratio"),
+            script=scripts,
+            length_class=np.rint(lengths).astype(np.int64),
+            family=_families(words),
+        )
+
+    def _judge(self, column: pa.Array, words: Words) -> pa.StructArray:
+        texts = utf8(column)
         n_words, n_repeat_words = np.diff(words.offsets), _repeated_words(words)
         ratios, sides = self._against_bands(texts)
         bad_chunk_share = self._bad_chunk_share(texts)
         faults = {
             "too_few_words": n_words < self.min_words,
             "repeated_words": 100 * n_repeat_words > self.max_repeat_percent * n_words,
-            "repetitive": sides < 0,
+            "repetitive": (sides < 0) | (ratios < self._floors_of(column)),
             "incompressible": sides > 0,
             "bad_chunks": bad_chunk_share > self.max_bad_chunk_share,
         }
@@ -101,6 +135,15 @@ class QualityRules:
         lowest, highest = (np.interp(scale, np.log(n_bytes), limit) for limit in limits)
         return ratios, (ratios > highest).astype(int) - (ratios < lowest)
 
+    def _floors_of(self, column: pa.Array) -> np.ndarray:
+        """Each text's floor, between those of the two nearest classes. A missing one is 0."""
+        scripts, lengths = _scripts_and_lengths(column)
+        below, above = (
+            np.array([self.floors.get(cell, 0.0) for cell in zip(scripts, classes.astype(int))])
+            for classes in (np.floor(lengths), np.ceil(lengths))
+        )
+        return below + lengths % 1 * (above - below)
+
     def _bad_chunk_share(self, texts: Sequence[bytes]) -> np.ndarray:
         """The share of each text's bytes that lie in chunks outside their band."""
         starts = [range(0, len(text), self.chunk_bytes) for text in texts]
@@ -110,6 +153,42 @@ class QualityRules:
         return totals / [max(len(text), 1) for text in texts]
 
 
+def calibrate_rules(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    deviations: float = 3.5,
+    min_margin: float = 0.08,
+    min_texts: int = 20,
+) -> QualityRules:
+    """``rules`` with floors just under the ratios of all the ``docs`` that pass them.
+
+    Texts are classed by length and by script, which is told by the bytes to a character. A class's
+    floor lies ``deviations`` standard deviations, estimated from its quartiles, under its median,
+    and at least the share ``min_margin`` of that. No labels are needed, but most texts must be
+    good; calibrate code and prose apart.
+
+    Repeated rows and copies count once, and so do most near copies, so that a large group of them
+    cannot set the norm. Null and empty texts don't count. A class with fewer than ``min_texts``
+    gets no floor, nor does an empty table. Only one row for each class, of 252 at most, is fetched.
+    """
+    cell = ["script", "length_class"]
+    classes = (
+        with_fields(docs.select("text"), replace(rules, floors={}).profile("text"))
+        .where("kept")
+        .groupBy(*cell, "family")
+        # The exact percentile keeps a count for each distinct value, and rounding bounds those.
+        .agg(F.round(F.min("ratio"), 3).alias("ratio"))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("n_texts"), F.percentile("ratio", [0.25, 0.5, 0.75]))
+        .where(F.col("n_texts") >= min_texts)
+    )
+    floors = {}
+    for script, length_class, _, (lower, median, upper) in classes.collect():
+        margin = max(deviations * (upper - lower) / _QUARTILE_RANGE, min_margin * median)
+        floors[script, length_class] = median - margin
+    return replace(rules, floors=floors)
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add to each document the figures of its whole ``text`` and the verdict. Shuffles nothing.
 
@@ -134,6 +213,22 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(rules.report("text")["kept"])
 
 
+def _scripts_and_lengths(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bytes to a character, from 1 to 4, and its length on the scale of classes."""
+    n_bytes, n_characters = (
+        np.maximum(measure(column).fill_null(0).to_numpy(), 1)
+        for measure in (pc.binary_length, pc.utf8_length)
+    )
+    scripts = np.rint(n_bytes / n_characters).astype(np.int64)
+    return scripts, _LENGTH_CLASSES_PER_DOUBLING * np.log2(n_bytes)
+
+
+def _families(words: Words) -> np.ndarray:
+    """The smallest hash of each text's windows, which its near copies are likely to share."""
+    windows = np.split(words.windows(_REPEAT_WINDOW)[0].view(np.int64), words.offsets[1:-1])
+    return np.array([own.min(initial=np.iinfo(np.int64).max) for own in windows])
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip(_WHITE_SPACE)]
     return len(lines) - len(set(lines))

@@ -1,11 +1,16 @@
 """Quality rules against plain counting, and the compression bands on made-up junk."""
 
 import base64
+import math
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+import zstandard
+
 from lanewise.llm.jobs import run_quality_rules
-from lanewise.llm.quality import assess_quality, drop_low_quality
+from lanewise.llm.quality import assess_quality, calibrate_rules, drop_low_quality
 from tests.llm import support
 from tests.llm.support import by_id, documents, prose, words_of
 
@@ -39,6 +44,8 @@ def test_the_report_equals_plain_counting_and_keeps_good_prose(spark, medium_dir
     labels = support.sample_table(medium_dir, "labels")
     good = [rows[label["doc_id"]] for label in labels if label["quality"]]
     assert all(row.kept != row.base_failed for row in good)
+    junk = [rows[label["doc_id"]] for label in labels if not label["quality"]]
+    assert np.mean([row.kept for row in junk if not row.base_failed]) < 0.5
 
 
 def test_counts_at_their_limits(spark):
@@ -69,6 +76,43 @@ def test_the_bands_reject_what_the_counts_let_through(spark):
     assert sorted(by_id(drop_low_quality(documents(spark, texts)))) == [0, 1]
 
 
+def page(seed: int, separator: str = " ") -> str:
+    """Made-up prose of 2,048 bytes, which is the middle of length class 22."""
+    return prose(seed, 600).replace(" ", separator)[:2_048]
+
+
+def test_a_floor_follows_from_the_quartiles_and_catches_padding(spark):
+    clean = [page(i) for i in range(60)]
+    ratios = [round(len(zstandard.compress(text.encode(), 3)) / 2_048, 3) for text in clean]
+    lower, median, upper = np.quantile(ratios, [0.25, 0.5, 0.75])
+    floors = calibrate_rules(documents(spark, clean), min_margin=0).floors
+    assert floors == {(1, 22): pytest.approx(median - 3.5 * (upper - lower) / 1.349)}
+
+    docs = documents(spark, [*clean, page(60, "### ")])
+    assert len(by_id(drop_low_quality(docs))) == 61
+    assert sorted(by_id(drop_low_quality(docs, calibrate_rules(docs)))) == list(range(60))
+
+
+def test_neither_many_near_copies_nor_another_script_cost_clean_text(spark):
+    varied = prose(0, 600, "ta ne ri so ku me an lo vi ed or ush by fa gi ho ju pe qua wy xe zo")
+    copies = [f"{varied[:2_040]} {i}" for i in range(300)]
+    cyrillic = prose(0, 600, "та не ри со ку ме")[:1_110]
+    assert round(2 * math.log2(len(cyrillic.encode()))) == 22
+    docs = documents(spark, [*map(page, range(60)), *copies, cyrillic])
+    rules = calibrate_rules(docs)
+    rows = by_id(assess_quality(docs, rules))
+    assert rows[360].compression_ratio < rules.floors[1, 22]
+    assert rows[0].compression_ratio < 0.92 * rows[60].compression_ratio
+    assert all(row.kept for row in rows.values())
+
+
+def test_odd_rows_and_thin_classes_are_calibrated(spark):
+    docs = support.odd_documents(spark)
+    assert calibrate_rules(docs).floors == calibrate_rules(support.no_documents(spark)).floors == {}
+    rules = calibrate_rules(docs, min_texts=1)
+    assert rules.floors and drop_low_quality(docs, rules).count() == 6
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     docs = support.odd_documents(spark)
     result = assess_quality(docs)
