@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_TYPE = "struct<unnamed: boolean, id: long, variant: int>"
+KEY_TYPE = "struct<unnamed: boolean, id: long, variant: long>"
 
 
 def row_key(id_column: str = "doc_id", *content: str) -> Column:
     """A key that is never null and sorts by id, with null ids last.
 
-    It also holds a hash of ``content``, by default the text. So rows that wrongly share an id stay
-    apart, and only repeated rows share a key.
+    It also holds a 64-bit hash of ``content``, by default the text. So rows that lack or wrongly
+    share an id stay apart, even millions of them, and only repeated rows share a key.
     """
     return F.struct(
         F.col(id_column).isNull().alias("unnamed"),
         F.col(id_column).cast("long").alias("id"),
-        F.hash(*(content or ["text"])).alias("variant"),
+        F.xxhash64(*(content or ["text"])).alias("variant"),
     )
 
 
