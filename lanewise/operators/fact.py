@@ -7,18 +7,21 @@ from lanewise.domain import MOVING_AVERAGE_ORDERS
 from lanewise.functions.arithmetic import rounded_ratio
 from lanewise.functions.shipments import actual_days, order_sequence
 from lanewise.operators import cleaning
-from lanewise.operators.ordered import number_rows, trailing
+from lanewise.operators.ordered import Bounds, draw_bounds, number_rows, trailing
 from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT, RECORD
 from lanewise.sources.scratch import materialize
 
 
-def purchase_sequence(orders: DataFrame) -> DataFrame:
+def purchase_sequence(orders: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     """Number each customer's orders in time, cancelled ones too, in ``purchase_seq``."""
-    return number_rows(orders, ["customer_id"], order_sequence(), "purchase_seq")
+    return number_rows(orders, ["customer_id"], order_sequence(), "purchase_seq", bounds)
 
 
 def moving_avg_delivery(
-    orders: DataFrame, rows: int = MOVING_AVERAGE_ORDERS, source: DataFrame | None = None
+    orders: DataFrame,
+    rows: int = MOVING_AVERAGE_ORDERS,
+    source: DataFrame | None = None,
+    bounds: Bounds | None = None,
 ) -> DataFrame:
     """Add ``moving_avg_days``: the mean lead time of the carrier's last ``rows`` orders.
 
@@ -31,6 +34,7 @@ def moving_avg_delivery(
         order_sequence(),
         rows,
         source,
+        bounds,
         _days=(F.sum, actual_days()),
         _deliveries=(F.count, actual_days()),
     )
@@ -41,7 +45,11 @@ def moving_avg_delivery(
 def with_sequence_columns(orders: DataFrame) -> DataFrame:
     """Add both columns that depend on an order's predecessors."""
     stored = materialize(orders)
-    return moving_avg_delivery(purchase_sequence(stored), source=stored)
+    by_customer, by_carrier = draw_bounds(
+        stored, [["customer_id"], ["carrier_id"]], order_sequence(), MOVING_AVERAGE_ORDERS
+    )
+    numbered = purchase_sequence(stored, by_customer)
+    return moving_avg_delivery(numbered, source=stored, bounds=by_carrier)
 
 
 def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:

@@ -8,7 +8,8 @@ once, as they would be for the plain window, and the result is exactly the same.
 
 The blocks' bounds and the lead-in rows take further scans of just the columns involved, so the
 input should be a stored or materialized table. If it is costly to compute, pass as ``source`` a
-table that has the same rows in those columns.
+table that has the same rows in those columns. For several windows over one table, ``draw_bounds``
+finds the ``bounds`` of all of them at once.
 
 Sort keys ascend, with nulls first, and must tell the rows of a group apart. Negate a number to
 sort it descending.
@@ -24,6 +25,7 @@ from lanewise.functions.arithmetic import as_column
 from lanewise.operators.relational import computed_once, top_per_group
 
 Aggregate = tuple[Callable[[Column], Column], Column | str]
+Bounds = list[str]
 
 _MAX_BLOCKS = 16_384
 # Blocks are made smaller than this only to keep all cores busy.
@@ -43,6 +45,7 @@ def running(
     by: Sequence[str],
     order: Sequence[Column | str],
     source: DataFrame | None = None,
+    bounds: Bounds | None = None,
     **aggregates: Aggregate,
 ) -> DataFrame:
     """Add aggregates over each row and all that precede it in its group.
@@ -50,7 +53,10 @@ def running(
     An aggregate is a pair of a function and its input. The function must be able to combine its
     own results, as ``F.sum``, ``F.min`` and ``F.max`` do. Without ``by`` all rows form one group.
     """
-    blocks = _Blocks(rows if source is None else source, by, order, aggregates, _KEYS_PER_BLOCK)
+    source = rows if source is None else source
+    if bounds is None:
+        [bounds] = draw_bounds(source, [by], order)
+    blocks = _Blocks(source, by, order, aggregates, bounds)
     # Only one group can run on from a block into the next, and one row sums up its past.
     group = F.col("_group")
     runs_on = F.col(_KEY)["group"].eqNullSafe(blocks.group_at_end())
@@ -74,27 +80,60 @@ def trailing(
     order: Sequence[Column | str],
     length: int,
     source: DataFrame | None = None,
+    bounds: Bounds | None = None,
     **aggregates: Aggregate,
 ) -> DataFrame:
     """Add aggregates over each row and the ``length - 1`` that precede it in its group.
 
-    An aggregate is a pair of any aggregate function and its input.
+    An aggregate is a pair of any aggregate function and its input. Any ``bounds`` must have been
+    drawn for blocks of at least ``length`` rows.
     """
     if length < 1:
         raise ValueError("A trailing window holds at least one row")
+    source = rows if source is None else source
     # No block is shorter than the window, so the end of one block is all that the next one needs.
-    min_rows = max(_KEYS_PER_BLOCK, length)
-    blocks = _Blocks(rows if source is None else source, by, order, aggregates, min_rows)
+    if bounds is None:
+        [bounds] = draw_bounds(source, [by], order, min_rows=length)
+    blocks = _Blocks(source, by, order, aggregates, bounds)
     keys = [*by, *blocks.order]
     ends = top_per_group(blocks.source, [_BLOCK], [F.desc(key) for key in keys], length - 1, "_n")
     return blocks.window(rows, ends.select(_BLOCK, *keys, *aggregates), 1 - length)
 
 
 def number_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    bounds: Bounds | None = None,
 ) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each group from 1."""
-    return running(rows, by, order, **{name: (F.sum, F.lit(1))})
+    return running(rows, by, order, bounds=bounds, **{name: (F.sum, F.lit(1))})
+
+
+def draw_bounds(
+    rows: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    order: Sequence[Column | str],
+    min_rows: int = 1,
+) -> list[Bounds]:
+    """For each grouping, the sort keys, as JSON, that cut ``rows`` into blocks of about equal size.
+
+    They are evenly spaced in one random draw of rows. The draw decides how evenly the work is
+    spread, and has no bearing on the result. Only the last block may have under ``min_rows``.
+    """
+    total, spacing = rows.count(), max(_KEYS_PER_BLOCK, min_rows)
+    if total <= spacing:
+        return [[] for _ in groupings]
+
+    def bounds(by: Sequence[str]) -> Column:
+        drawn = F.sort_array(F.collect_list(_sort_key(by, list(ordering))))
+        spaced = F.filter(drawn, lambda _, index: (index > 0) & (index % spacing == 0))
+        return F.transform(spaced, lambda key: F.to_json(key, _EXACT_JSON))
+
+    ordering, wanted = _named(order), _block_count(rows.sparkSession, total) * spacing
+    draw = rows.withColumns(ordering).sample(fraction=min(1.0, wanted / total), seed=0)
+    return list(draw.agg(*map(bounds, groupings)).first())
 
 
 class _Blocks:
@@ -110,17 +149,16 @@ class _Blocks:
         by: Sequence[str],
         order: Sequence[Column | str],
         aggregates: dict[str, Aggregate],
-        min_rows: int,
+        bounds: Bounds,
     ):
         self.by = by
-        self.order = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
+        self.order = list(_named(order))
         self.functions = [(name, function) for name, (function, _) in aggregates.items()]
-        self._inputs = dict(zip(self.order, map(as_column, order))) | {
+        self._inputs = _named(order) | {
             name: as_column(value) for name, (_, value) in aggregates.items()
         }
-        keys = self._keyed(source).select(_KEY)
-        self._key_type = keys.schema[_KEY].dataType
-        self._bounds = _quantiles_as_json(keys, min_rows)
+        self._key_type = self._keyed(source).schema[_KEY].dataType
+        self._bounds = bounds
         self.source = self._placed(source)
 
     def group_at_end(self) -> Column:
@@ -146,9 +184,7 @@ class _Blocks:
         )
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        group = F.struct(*self.by) if self.by else F.lit(0)
-        key = F.struct(group.alias("group"), *self.order)
-        return rows.withColumns(self._inputs).withColumn(_KEY, key)
+        return rows.withColumns(self._inputs).withColumn(_KEY, _sort_key(self.by, self.order))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Find each row's block by a binary search of the bounds, one bit of its number a step."""
@@ -169,16 +205,12 @@ def _block_count(spark: SparkSession, rows: int) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful, _MAX_BLOCKS)
 
 
-def _quantiles_as_json(keys: DataFrame, spacing: int) -> list[str]:
-    """Every ``spacing``-th of a sorted random draw of keys, about one for each block.
+def _named(order: Sequence[Column | str]) -> dict[str, Column]:
+    return {
+        key if isinstance(key, str) else f"_order{i}": as_column(key) for i, key in enumerate(order)
+    }
 
-    The draw decides how evenly the work is spread, and has no bearing on the result.
-    """
-    total = keys.count()
-    if total <= spacing:
-        return []
-    wanted = _block_count(keys.sparkSession, total) * spacing
-    drawn = F.sort_array(F.collect_list(_KEY))
-    bounds = F.filter(drawn, lambda _, index: (index > 0) & (index % spacing == 0))
-    as_json = F.transform(bounds, lambda key: F.to_json(key, _EXACT_JSON))
-    return keys.sample(fraction=min(1.0, wanted / total), seed=0).agg(as_json).first()[0]
+
+def _sort_key(by: Sequence[str], order: Sequence[str]) -> Column:
+    group = F.struct(*by) if by else F.lit(0)
+    return F.struct(group.alias("group"), *order)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lanewise.operators.ordered import number_rows, running, trailing
+from lanewise.operators.ordered import draw_bounds, number_rows, running, trailing
 from lanewise.operators.quantiles import exact_quantiles
 from lanewise.sources import schemas
 from tests.support import assert_same_rows, frame, rows_of
@@ -59,6 +59,13 @@ def test_trailing_aggregates_equal_a_plain_window(spark, count, length):
     )
 
 
+def test_bounds_drawn_together_equal_those_drawn_alone(spark):
+    rows, groupings = frame(spark, skewed_rows(3000), SCHEMA), [["group"], ["value"], []]
+    together = draw_bounds(rows, groupings, sort_key())
+    assert all(together)
+    assert together == [draw_bounds(rows, [by], sort_key())[0] for by in groupings]
+
+
 def test_one_huge_group_is_spread_over_all_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(200_000).withColumns({"group": F.lit("hot"), "day": F.lit(1)})
