@@ -47,36 +47,40 @@ def compare_in_tiles(
     draw = F.xxhash64("key")
     own = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     partners = F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)
+    # A block is compared with itself where it meets the first settled one, and needs no extra trip.
+    home = F.when(n_settled > 0, n_open).otherwise(F.col("low"))
     dealt = (
-        sized.select("group", "key", own.alias("block"), F.explode(partners).alias("partner"))
+        sized.select("*", own.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .drop("partner")
+        .select("group", "key", "block", "low", "high", (F.col("high") == home).alias("at_home"))
+        .where((F.col("low") < F.col("high")) | F.col("at_home"))
         .join(payload, "key")
     )
 
     def compare_batch(batch: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-        blocks, low, high = (batch[name].to_numpy() for name in ("block", "low", "high"))
-        in_first, in_second = blocks == low, blocks == high
-        tiles = (
-            tuple(start + np.flatnonzero(side[start:end]) for side in (in_first, in_second))
-            for start, end in pairwise(offsets)
-        )
-        return compare(batch, (tile for tile in tiles if len(tile[0]) and len(tile[1])))
+        return compare(batch, _tiles(batch, offsets))
 
     return map_groups(dealt, ["group", "low", "high"], ["block", "key"], compare_batch, schema)
 
 
+def _tiles(batch: pa.RecordBatch, offsets: np.ndarray) -> Tiles:
+    blocks, low, at_home = (np.asarray(batch[name]) for name in ("block", "low", "at_home"))
+    for start, end in pairwise(offsets):
+        middle = start + np.count_nonzero(blocks[start:end] == low[start])
+        first, second = np.arange(start, middle), np.arange(middle, end)
+        if at_home[start] and len(first) > 1:
+            yield first, first
+        if len(first) and len(second):
+            yield first, second
+
+
 def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
     """Link each row of ``first`` with its row of ``second``, in place.
 
-    Afterwards ``roots`` holds for each row the smallest that it is connected with. The range of
-    rows in question must not have been linked with rows outside it.
+    Afterwards ``roots`` holds for each row the smallest that it is connected with.
     """
-    if not len(first):
-        return
-    rows = slice(min(first.min(), second.min()), max(first.max(), second.max()) + 1)
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while ((above := roots[roots[rows]]) != roots[rows]).any():
-            roots[rows] = above
+        while ((above := roots[roots]) != roots).any():
+            roots[:] = above

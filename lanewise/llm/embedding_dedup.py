@@ -31,6 +31,7 @@ from lanewise.operators.components import connected_components
 from lanewise.sources.scratch import keeps_only_result, materialize
 
 _COSINES_AT_ONCE = 1 << 21
+_STRIP_ROWS = 256
 # Cores are smaller by this much in cosine, so that rounding cannot link what isn't linked.
 _MARGIN = 1e-9
 _FOUND = f"key {KEY_TYPE}, n_links long, root {KEY_TYPE}"
@@ -55,7 +56,7 @@ class PivotIndex:
     max_pivots: int = 8_192
     seed: int = 0
     list_length: int = 32_768
-    block_rows: int = 1_024
+    block_rows: int = 4_096
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or not 1 <= self.min_shared <= self.nearest < 256:
@@ -223,7 +224,7 @@ def _verify(
     vectors, numbers = _unit_vectors(batch["embedding"], width), batch["group"].to_numpy()
     pivots = batch["pivots"].flatten().to_numpy().reshape(len(batch), -1)
     n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-    for first, second in tiles:
+    for first, second in _strips(tiles):
         candidates = inverted.candidates(numbers[first[0]], pivots[first], pivots[second])
         candidates &= first[:, None] < second
         has_any = candidates.any(axis=1)
@@ -237,6 +238,13 @@ def _verify(
     )
 
 
+def _strips(tiles: Tiles) -> Tiles:
+    """A few rows of a tile at a time with those after them, so that large tiles stay cheap."""
+    for first, second in tiles:
+        for start in range(0, len(first), _STRIP_ROWS):
+            yield first[start : start + _STRIP_ROWS], second[second >= first[start]]
+
+
 def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width))
     filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]

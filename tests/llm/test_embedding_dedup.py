@@ -52,6 +52,11 @@ def test_a_hot_group_and_loose_clusters_are_counted_once(spark, index):
     assert found_in(spark, vectors, index) == by_all_pairs(vectors)
 
 
+def test_a_loose_group_that_spans_several_strips_is_counted_once(spark):
+    vectors = 1 + 0.25 * np.random.default_rng(2).normal(size=(900, 24))
+    assert found_in(spark, vectors, PivotIndex(block_rows=600)) == by_all_pairs(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(10 + i, vector) for i, vector in enumerate(unusable * 2)]
