@@ -13,6 +13,7 @@ quotes identifiers compresses worse than its neighbours.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,8 @@ _REPEAT_WINDOW = 5
 _LENGTH_CLASSES_PER_DOUBLING = 2
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
+# How firmly a fitted slope is drawn to that of the bands: as by some twenty very long texts.
+_STOCK_SLOPE_WEIGHT = 1.0
 
 _REPORT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -66,7 +69,8 @@ class QualityRules:
     """What a document must meet. Limits between two ``bands`` are interpolated by log length.
 
     ``floors`` are further lower limits for whole documents, by script and length class, as
-    ``calibrate_rules`` finds them.
+    ``calibrate_rules`` finds them. Between and beyond its classes, a script's floor follows the
+    middle of the bands, raised to the power that ``slopes`` has for the script.
     """
 
     min_words: int = 10
@@ -76,6 +80,7 @@ class QualityRules:
     max_bad_chunk_share: float = 0.3
     level: int = 3
     floors: Mapping[tuple[int, int], float] = field(default_factory=dict)
+    slopes: Mapping[int, float] = field(default_factory=dict)
 
     def report(self, text: Column | str) -> Column:
         """The struct of figures and verdicts that ``assess_quality`` describes."""
@@ -130,19 +135,28 @@ class QualityRules:
         """Each text's ratio, and whether it is below (-1), in (0) or above (1) its band."""
         compress = zstandard.ZstdCompressor(level=self.level).compress
         ratios = np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
-        scale = np.log([max(len(text), 1) for text in texts])
-        n_bytes, *limits = zip(*sorted(self.bands))
-        lowest, highest = (np.interp(scale, np.log(n_bytes), limit) for limit in limits)
+        lowest, highest = self._band_at(np.log([max(len(text), 1) for text in texts]))
         return ratios, (ratios > highest).astype(int) - (ratios < lowest)
 
+    def _band_at(self, log_bytes: np.ndarray) -> list[np.ndarray]:
+        n_bytes, *limits = zip(*sorted(self.bands))
+        return [np.interp(log_bytes, np.log(n_bytes), limit) for limit in limits]
+
+    def _trend(self, lengths: np.ndarray, slope: float = 1.0) -> np.ndarray:
+        """How the ratio of prose falls along the scale of classes. What exceeds 1 is only frame."""
+        lowest, highest = self._band_at(lengths * np.log(2) / _LENGTH_CLASSES_PER_DOUBLING)
+        return np.minimum((lowest + highest) / 2, 1) ** slope
+
     def _floors_of(self, column: pa.Array) -> np.ndarray:
-        """Each text's floor, between those of the two nearest classes. A missing one is 0."""
+        """Each text's floor: those of its script's nearest classes, carried along the trend."""
         scripts, lengths = _scripts_and_lengths(column)
-        below, above = (
-            np.array([self.floors.get(cell, 0.0) for cell in zip(scripts, classes.astype(int))])
-            for classes in (np.floor(lengths), np.ceil(lengths))
-        )
-        return below + lengths % 1 * (above - below)
+        limits = np.zeros(len(lengths))
+        for script, cells in groupby(sorted(self.floors), key=lambda cell: cell[0]):
+            classes, known = np.array([(cell[1], self.floors[cell]) for cell in cells]).T
+            own, slope = scripts == script, self.slopes.get(script, 1.0)
+            levels = np.interp(lengths[own], classes, known / self._trend(classes, slope))
+            limits[own] = levels * self._trend(lengths[own], slope)
+        return limits
 
     def _bad_chunk_share(self, texts: Sequence[bytes]) -> np.ndarray:
         """The share of each text's bytes that lie in chunks outside their band."""
@@ -153,6 +167,35 @@ class QualityRules:
         return totals / [max(len(text), 1) for text in texts]
 
 
+class _Tally(NamedTuple):
+    """How many texts of one script have each length class and ratio."""
+
+    classes: np.ndarray
+    ratios: np.ndarray
+    counts: np.ndarray
+
+    def slope(self, trend: np.ndarray) -> float:
+        """The power of ``trend`` that best fits the classes' medians, each by its count."""
+        medians = np.zeros(len(self.ratios))
+        for length_class in np.unique(self.classes):
+            own = self.classes == length_class
+            medians[own] = _quartiles(self.ratios[own], self.counts[own])[1]
+        offsets = np.log(trend) - np.average(np.log(trend), weights=self.counts)
+        rise, run = (self.counts * offsets @ values for values in (np.log(medians), offsets))
+        return float((rise + _STOCK_SLOPE_WEIGHT) / (run + _STOCK_SLOPE_WEIGHT))
+
+    def pooled_quartiles(self, trend: np.ndarray, min_texts: int) -> dict[int, np.ndarray]:
+        """Each class's quartiles, with the nearest classes scaled to it until it has enough."""
+        quartiles = {}
+        for length_class, first in zip(*np.unique(self.classes, return_index=True)):
+            distances = np.abs(self.classes - length_class)
+            reach = np.searchsorted(np.bincount(distances, self.counts).cumsum(), min_texts)
+            pool = distances <= reach
+            scaled = self.ratios[pool] * trend[first] / trend[pool]
+            quartiles[int(length_class)] = _quartiles(scaled, self.counts[pool])
+        return quartiles
+
+
 def calibrate_rules(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
@@ -167,26 +210,32 @@ def calibrate_rules(
     and at least the share ``min_margin`` of that. No labels are needed, but most texts must be
     good; calibrate code and prose apart.
 
+    A class with fewer than ``min_texts`` is pooled with the nearest ones of its script until it
+    has as many, or all there are. Their ratios are scaled to its length by a curve that is fitted
+    on all the script's texts, and that also carries the floors to lengths that ``docs`` lack.
+
     Repeated rows and copies count once, and so do most near copies, so that a large group of them
-    cannot set the norm. Null and empty texts don't count. A class with fewer than ``min_texts``
-    gets no floor, nor does an empty table. Only one row for each class, of 252 at most, is fetched.
+    cannot set the norm. Null and empty texts don't count, and an empty table gives no floors. Only
+    a count for each class and ratio, to three places, is fetched.
     """
     cell = ["script", "length_class"]
-    classes = (
+    counts = (
         with_fields(docs.select("text"), replace(rules, floors={}).profile("text"))
         .where("kept")
         .groupBy(*cell, "family")
-        # The exact percentile keeps a count for each distinct value, and rounding bounds those.
         .agg(F.round(F.min("ratio"), 3).alias("ratio"))
-        .groupBy(*cell)
-        .agg(F.count("*").alias("n_texts"), F.percentile("ratio", [0.25, 0.5, 0.75]))
-        .where(F.col("n_texts") >= min_texts)
+        .groupBy(*cell, "ratio")
+        .count()
     )
-    floors = {}
-    for script, length_class, _, (lower, median, upper) in classes.collect():
-        margin = max(deviations * (upper - lower) / _QUARTILE_RANGE, min_margin * median)
-        floors[script, length_class] = median - margin
-    return replace(rules, floors=floors)
+    floors, slopes = {}, {}
+    for script, rows in groupby(sorted(counts.collect()), key=lambda row: row.script):
+        tally = _Tally(*map(np.array, zip(*(row[1:] for row in rows))))
+        slopes[script] = tally.slope(rules._trend(tally.classes))
+        quartiles = tally.pooled_quartiles(rules._trend(tally.classes, slopes[script]), min_texts)
+        for length_class, (lower, median, upper) in quartiles.items():
+            margin = max(deviations * (upper - lower) / _QUARTILE_RANGE, min_margin * median)
+            floors[script, length_class] = float(median - margin)
+    return replace(rules, floors=floors, slopes=slopes)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -223,6 +272,15 @@ def _scripts_and_lengths(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scripts, _LENGTH_CLASSES_PER_DOUBLING * np.log2(n_bytes)
 
 
+def _quartiles(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The interpolated quartiles of ``values``, each taken ``counts`` times."""
+    order = np.argsort(values)
+    ranks, sums = (np.append(0, np.cumsum(part[order])) for part in (counts, counts * values))
+    width = min(ranks[-1], 1)
+    starts = (ranks[-1] - width) * np.array([0.25, 0.5, 0.75])
+    return (np.interp(starts + width, ranks, sums) - np.interp(starts, ranks, sums)) / width
+
+
 def _families(words: Words) -> np.ndarray:
     """The smallest hash of each text's windows, which its near copies are likely to share."""
     windows = np.split(words.windows(_REPEAT_WINDOW)[0].view(np.int64), words.offsets[1:-1])

@@ -106,9 +106,31 @@ def test_neither_many_near_copies_nor_another_script_cost_clean_text(spark):
     assert all(row.kept for row in rows.values())
 
 
+def test_a_very_long_padded_text_among_short_prose_goes_and_long_prose_stays(spark):
+    # Made up for the test: prose, and as much text that is deliberately padded with symbols.
+    clean, padded = prose(60, 9_000)[:45_000], prose(61, 9_000).replace(" ", "### ")[:45_000]
+    short = [page(i) for i in range(60)]
+    docs = documents(spark, [*short, clean, padded, padded])
+    assert drop_low_quality(docs).count() == 63
+    for seen in ([clean, padded, padded], [padded], []):
+        rows = by_id(assess_quality(docs, calibrate_rules(documents(spark, short + seen))))
+        assert [rows[i].reason for i in range(63)] == [None] * 61 + ["repetitive"] * 2
+
+
+def test_a_floor_holds_up_to_both_edges_of_its_class(spark):
+    # Made up for the test: prose and deliberately padded text at the ends of length class 22.
+    edges = [prose(60, 600).replace(" ", gap)[:n] for gap in (" ", "### ") for n in (1_730, 2_430)]
+    rules = calibrate_rules(documents(spark, [page(i) for i in range(60)]))
+    rows = by_id(assess_quality(documents(spark, edges), rules))
+    assert [rows[i].reason for i in range(4)] == [None, None, "repetitive", "repetitive"]
+
+
 def test_odd_rows_and_thin_classes_are_calibrated(spark):
     docs = support.odd_documents(spark)
-    assert calibrate_rules(docs).floors == calibrate_rules(support.no_documents(spark)).floors == {}
+    assert calibrate_rules(support.no_documents(spark)).floors == {}
+    pooled = calibrate_rules(docs)
+    assert pooled.floors.keys() == calibrate_rules(docs, min_texts=1).floors.keys()
+    assert min(pooled.floors.values()) > 0.25 and drop_low_quality(docs, pooled).count() == 6
     rules = calibrate_rules(docs, min_texts=1)
     assert rules.floors and drop_low_quality(docs, rules).count() == 6
 
