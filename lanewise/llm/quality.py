@@ -6,9 +6,9 @@ taken of the whole document, which shows repeats that lie far apart, and of its
 show a bad stretch that the rest would average out.
 
 The stock bands must be wide enough for any prose. That of one corpus varies far less, so
-``calibrate_rules`` raises their lower limits to just under it, which also catches text that is
-padded with separators or symbols. The upper limits stay, since good text that mixes languages or
-quotes identifiers compresses worse than its neighbours.
+``calibrate_rules`` raises their lower limits to just under it, for documents and for chunks, which
+also catches text that is padded with separators or symbols. The upper limits stay, since good text
+that mixes languages or quotes identifiers compresses worse than its neighbours.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,12 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.common.batches import in_slices, offsets_of, owners, records, scramble, utf8
+from lanewise.llm.common.batches import (
+    in_slices,
+    lists,
+    offsets_of,
+    owners,
+    records,
+    scramble,
+    utf8,
+)
 from lanewise.llm.common.rows import with_fields
 from lanewise.llm.common.words import Words, split_words
 
@@ -36,6 +43,9 @@ class Band(NamedTuple):
     highest: float
 
 
+Floors = Mapping[tuple[int, int], float]
+Slopes = Mapping[int, float]
+
 # For alphabetic scripts at Zstandard's level 3. Very short texts are all frame, and always pass.
 PROSE_BANDS = (
     Band(1, 0.0, 16.0),
@@ -61,7 +71,27 @@ _REPORT = """
     base_failed boolean, kept boolean, compression_ratio double, bad_chunk_share double,
     reason string
 """
-_PROFILE = "kept boolean, ratio double, script long, length_class long, family long"
+_PROFILE = """
+    kept boolean, ratio double, script long, length_class long, family long,
+    chunks array<struct<script: long, length_class: long, ratio: double, share: double>>
+"""
+
+
+class _Sizes(NamedTuple):
+    """Of some texts or chunks: their bytes, compression ratios and bytes to a character."""
+
+    n_bytes: np.ndarray
+    ratios: np.ndarray
+    scripts: np.ndarray
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """Each length on the scale of classes."""
+        return _LENGTH_CLASSES_PER_DOUBLING * np.log2(self.n_bytes)
+
+    @property
+    def classes(self) -> np.ndarray:
+        return np.rint(self.lengths).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -70,7 +100,8 @@ class QualityRules:
 
     ``floors`` are further lower limits for whole documents, by script and length class, as
     ``calibrate_rules`` finds them. Between and beyond its classes, a script's floor follows the
-    middle of the bands, raised to the power that ``slopes`` has for the script.
+    middle of the bands, raised to the power that ``slopes`` has for the script. ``chunk_floors``
+    and ``chunk_slopes`` are the same for chunks, each by its own script and length.
     """
 
     min_words: int = 10
@@ -79,8 +110,10 @@ class QualityRules:
     chunk_bytes: int = 2_048
     max_bad_chunk_share: float = 0.3
     level: int = 3
-    floors: Mapping[tuple[int, int], float] = field(default_factory=dict)
-    slopes: Mapping[int, float] = field(default_factory=dict)
+    floors: Floors = field(default_factory=dict)
+    slopes: Slopes = field(default_factory=dict)
+    chunk_floors: Floors = field(default_factory=dict)
+    chunk_slopes: Slopes = field(default_factory=dict)
 
     def report(self, text: Column | str) -> Column:
         """The struct of figures and verdicts that ``assess_quality`` describes."""
@@ -91,28 +124,40 @@ class QualityRules:
         return in_slices(lambda: self._profile, _PROFILE)(text)
 
     def _assess(self, column: pa.Array) -> pa.Array:
-        return self._judge(column, split_words(column))
+        texts = utf8(column)
+        return self._judge(texts, split_words(column), self._measure(texts), *self._chunks(texts))
 
     def _profile(self, column: pa.Array) -> pa.Array:
-        words = split_words(column)
-        report, (scripts, lengths) = self._judge(column, words), _scripts_and_lengths(column)
+        texts, words = utf8(column), split_words(column)
+        whole, (chunks, offsets) = self._measure(texts), self._chunks(texts)
+        shares = chunks.n_bytes / whole.n_bytes[owners(offsets)]
         return records(
-            kept=report.field("kept"),
-            ratio=report.field("compression_ratio"),
-            script=scripts,
-            length_class=np.rint(lengths).astype(np.int64),
+            kept=self._judge(texts, words, whole, chunks, offsets).field("kept"),
+            ratio=whole.ratios,
+            script=whole.scripts,
+            length_class=whole.classes,
             family=_families(words),
+            chunks=lists(
+                np.diff(offsets),
+                records(
+                    script=chunks.scripts,
+                    length_class=chunks.classes,
+                    ratio=chunks.ratios,
+                    share=shares,
+                ),
+            ),
         )
 
-    def _judge(self, column: pa.Array, words: Words) -> pa.StructArray:
-        texts = utf8(column)
+    def _judge(
+        self, texts: np.ndarray, words: Words, whole: _Sizes, chunks: _Sizes, offsets: np.ndarray
+    ) -> pa.StructArray:
         n_words, n_repeat_words = np.diff(words.offsets), _repeated_words(words)
-        ratios, sides = self._against_bands(texts)
-        bad_chunk_share = self._bad_chunk_share(texts)
+        sides = self._sides(whole, self.floors, self.slopes)
+        bad_chunk_share = self._bad_chunk_share(whole, chunks, offsets)
         faults = {
             "too_few_words": n_words < self.min_words,
             "repeated_words": 100 * n_repeat_words > self.max_repeat_percent * n_words,
-            "repetitive": (sides < 0) | (ratios < self._floors_of(column)),
+            "repetitive": sides < 0,
             "incompressible": sides > 0,
             "bad_chunks": bad_chunk_share > self.max_bad_chunk_share,
         }
@@ -126,17 +171,29 @@ class QualityRules:
             n_repeat_words=n_repeat_words,
             base_failed=faults["too_few_words"] | faults["repeated_words"],
             kept=reasons == "",
-            compression_ratio=ratios,
+            compression_ratio=whole.ratios,
             bad_chunk_share=bad_chunk_share,
             reason=pa.array(reasons, mask=reasons == ""),
         )
 
-    def _against_bands(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's ratio, and whether it is below (-1), in (0) or above (1) its band."""
+    def _measure(self, texts: Sequence[bytes]) -> _Sizes:
         compress = zstandard.ZstdCompressor(level=self.level).compress
         ratios = np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
-        lowest, highest = self._band_at(np.log([max(len(text), 1) for text in texts]))
-        return ratios, (ratios > highest).astype(int) - (ratios < lowest)
+        n_bytes = np.array([max(len(text), 1) for text in texts])
+        n_characters = [max(len(text.translate(None, _CONTINUATION_BYTES)), 1) for text in texts]
+        return _Sizes(n_bytes, ratios, np.rint(n_bytes / n_characters).astype(np.int64))
+
+    def _chunks(self, texts: Sequence[bytes]) -> tuple[_Sizes, np.ndarray]:
+        """The sizes of all the chunks of ``texts``, and the offsets of each text's among them."""
+        starts = [range(0, len(text), self.chunk_bytes) for text in texts]
+        chunks = [text[i : i + self.chunk_bytes] for text, own in zip(texts, starts) for i in own]
+        return self._measure(chunks), offsets_of(list(map(len, starts)))
+
+    def _sides(self, sizes: _Sizes, floors: Floors, slopes: Slopes) -> np.ndarray:
+        """Whether each ratio is below its band or floor (-1), above its band (1) or neither (0)."""
+        lowest, highest = self._band_at(np.log(sizes.n_bytes))
+        lowest = np.maximum(lowest, self._floors_of(sizes, floors, slopes))
+        return np.where(sizes.ratios < lowest, -1, sizes.ratios > highest)
 
     def _band_at(self, log_bytes: np.ndarray) -> list[np.ndarray]:
         n_bytes, *limits = zip(*sorted(self.bands))
@@ -147,28 +204,25 @@ class QualityRules:
         lowest, highest = self._band_at(lengths * np.log(2) / _LENGTH_CLASSES_PER_DOUBLING)
         return np.minimum((lowest + highest) / 2, 1) ** slope
 
-    def _floors_of(self, column: pa.Array) -> np.ndarray:
+    def _floors_of(self, sizes: _Sizes, floors: Floors, slopes: Slopes) -> np.ndarray:
         """Each text's floor: those of its script's nearest classes, carried along the trend."""
-        scripts, lengths = _scripts_and_lengths(column)
-        limits = np.zeros(len(lengths))
-        for script, cells in groupby(sorted(self.floors), key=lambda cell: cell[0]):
-            classes, known = np.array([(cell[1], self.floors[cell]) for cell in cells]).T
-            own, slope = scripts == script, self.slopes.get(script, 1.0)
+        lengths, limits = sizes.lengths, np.zeros(len(sizes.ratios))
+        for script, cells in groupby(sorted(floors), key=lambda cell: cell[0]):
+            classes, known = np.array([(cell[1], floors[cell]) for cell in cells]).T
+            own, slope = sizes.scripts == script, slopes.get(script, 1.0)
             levels = np.interp(lengths[own], classes, known / self._trend(classes, slope))
             limits[own] = levels * self._trend(lengths[own], slope)
         return limits
 
-    def _bad_chunk_share(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The share of each text's bytes that lie in chunks outside their band."""
-        starts = [range(0, len(text), self.chunk_bytes) for text in texts]
-        chunks = [text[i : i + self.chunk_bytes] for text, own in zip(texts, starts) for i in own]
-        bad_bytes = np.abs(self._against_bands(chunks)[1]) * [len(chunk) for chunk in chunks]
-        totals = np.bincount(owners(offsets_of(list(map(len, starts)))), bad_bytes, len(texts))
-        return totals / [max(len(text), 1) for text in texts]
+    def _bad_chunk_share(self, whole: _Sizes, chunks: _Sizes, offsets: np.ndarray) -> np.ndarray:
+        """The share of each text's bytes in chunks outside their band or under their floor."""
+        is_bad = self._sides(chunks, self.chunk_floors, self.chunk_slopes) != 0
+        totals = np.bincount(owners(offsets), is_bad * chunks.n_bytes, len(whole.n_bytes))
+        return totals / whole.n_bytes
 
 
 class _Tally(NamedTuple):
-    """How many texts of one script have each length class and ratio."""
+    """How many texts of one script, or shares of texts, have each length class and ratio."""
 
     classes: np.ndarray
     ratios: np.ndarray
@@ -214,28 +268,46 @@ def calibrate_rules(
     has as many, or all there are. Their ratios are scaled to its length by a curve that is fitted
     on all the script's texts, and that also carries the floors to lengths that ``docs`` lack.
 
+    Chunks get floors of their own in the same way, from all the chunks of those texts. Each counts
+    by its share of its text's bytes, so that one very long text cannot set their norm.
+
     Repeated rows and copies count once, and so do most near copies, so that a large group of them
     cannot set the norm. Null and empty texts don't count, and an empty table gives no floors. Only
     a count for each class and ratio, to three places, is fetched.
     """
     cell = ["script", "length_class"]
+    profile = replace(rules, floors={}, chunk_floors={}).profile("text")
+    whole = F.struct(*cell, "text.ratio", F.lit(1.0).alias("share"))
     counts = (
-        with_fields(docs.select("text"), replace(rules, floors={}).profile("text"))
+        # A filter is not pushed through inline, so each text is profiled once, by one worker.
+        docs.select(F.inline(F.array(profile)))
         .where("kept")
         .groupBy(*cell, "family")
-        .agg(F.round(F.min("ratio"), 3).alias("ratio"))
-        .groupBy(*cell, "ratio")
-        .count()
+        .agg(F.min(F.struct("ratio", "chunks")).alias("text"))
+        .select(F.posexplode(F.concat(F.array(whole), "text.chunks")).alias("place", "part"))
+        .select((F.col("place") > 0).alias("is_chunk"), "part.*")
+        .groupBy("is_chunk", *cell, F.round("ratio", 3))
+        .agg(F.sum("share"))
+        .collect()
+    )
+
+    def limits(of_chunks: bool) -> tuple[Floors, Slopes]:
+        floors, slopes = {}, {}
+        rows = sorted(row[1:] for row in counts if row.is_chunk == of_chunks)
+        for script, own in groupby(rows, key=lambda row: row[0]):
+            tally = _Tally(*map(np.array, zip(*(row[1:] for row in own))))
+            slopes[script] = tally.slope(rules._trend(tally.classes))
+            pooled = tally.pooled_quartiles(rules._trend(tally.classes, slopes[script]), min_texts)
+            for length_class, (lower, median, upper) in pooled.items():
+                margin = max(deviations * (upper - lower) / _QUARTILE_RANGE, min_margin * median)
+                floors[script, length_class] = float(median - margin)
+        return floors, slopes
+
+    floors, slopes = limits(of_chunks=False)
+    chunk_floors, chunk_slopes = limits(of_chunks=True)
+    return replace(
+        rules, floors=floors, slopes=slopes, chunk_floors=chunk_floors, chunk_slopes=chunk_slopes
     )
-    floors, slopes = {}, {}
-    for script, rows in groupby(sorted(counts.collect()), key=lambda row: row.script):
-        tally = _Tally(*map(np.array, zip(*(row[1:] for row in rows))))
-        slopes[script] = tally.slope(rules._trend(tally.classes))
-        quartiles = tally.pooled_quartiles(rules._trend(tally.classes, slopes[script]), min_texts)
-        for length_class, (lower, median, upper) in quartiles.items():
-            margin = max(deviations * (upper - lower) / _QUARTILE_RANGE, min_margin * median)
-            floors[script, length_class] = float(median - margin)
-    return replace(rules, floors=floors, slopes=slopes)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -262,16 +334,6 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(rules.report("text")["kept"])
 
 
-def _scripts_and_lengths(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's bytes to a character, from 1 to 4, and its length on the scale of classes."""
-    n_bytes, n_characters = (
-        np.maximum(measure(column).fill_null(0).to_numpy(), 1)
-        for measure in (pc.binary_length, pc.utf8_length)
-    )
-    scripts = np.rint(n_bytes / n_characters).astype(np.int64)
-    return scripts, _LENGTH_CLASSES_PER_DOUBLING * np.log2(n_bytes)
-
-
 def _quartiles(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The interpolated quartiles of ``values``, each taken ``counts`` times."""
     order = np.argsort(values)

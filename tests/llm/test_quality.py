@@ -125,6 +125,30 @@ def test_a_floor_holds_up_to_both_edges_of_its_class(spark):
     assert [rows[i].reason for i in range(4)] == [None, None, "repetitive", "repetitive"]
 
 
+def partly_padded(seed: int, n_padded: int) -> str:
+    """Ten pages made up for the test, of which ``n_padded`` are deliberately padded."""
+    return "".join(page(seed + i, "### " if 3 <= i < 3 + n_padded else " ") for i in range(10))
+
+
+def test_a_padded_stretch_that_the_whole_text_averages_out_is_found_in_its_chunks(spark):
+    texts = [partly_padded(100, 4), partly_padded(200, 3), partly_padded(300, 0)]
+    docs = documents(spark, [*texts, *map(page, range(60))])
+    rows = by_id(assess_quality(docs, calibrate_rules(docs)))
+    assert [rows[i].bad_chunk_share for i in range(3)] == [0.4, 0.3, 0]
+    assert [rows[i].reason for i in range(63)] == ["bad_chunks"] + [None] * 62
+
+
+def test_chunks_are_calibrated_without_short_texts_and_no_long_one_sets_their_norm(spark):
+    # Made up for the test: a deliberately padded text with more chunks than all others together.
+    huge = "".join(page(1_000 + i, "### ") for i in range(400))
+    clean = [partly_padded(10 * i, 0) for i in range(30)]
+    docs = documents(spark, [huge, partly_padded(500, 4), *clean])
+    rows = by_id(assess_quality(docs, calibrate_rules(docs)))
+    assert not any(row.base_failed for row in rows.values())
+    assert [rows[i].bad_chunk_share for i in range(32)] == [1, 0.4] + [0] * 30
+    assert [rows[i].kept for i in range(32)] == [False] * 2 + [True] * 30
+
+
 def test_odd_rows_and_thin_classes_are_calibrated(spark):
     docs = support.odd_documents(spark)
     assert calibrate_rules(support.no_documents(spark)).floors == {}
