@@ -4,6 +4,9 @@ The work grows with the orders that the load can influence: those that its custo
 it, and those within one moving-average window of its own. The fact is scanned for the load's
 orders, customers, carriers and days alone, so files without any of them are skipped. Years before
 the load's are opened only for the customers and carriers with too little past in the later ones.
+
+Sequences and averages are worked out on the few columns that they depend on. Whole rows are
+fetched last, by order id, so a hot customer's never gather in one task.
 """
 
 from dataclasses import replace
@@ -29,6 +32,8 @@ from lanewise.sources.warehouse import fact_table, with_order_year
 _SEQUENCE_COLUMNS = ("purchase_seq", "moving_avg_days")
 _CARRIER_DAY = ("carrier_id", "order_date")
 _ENTERS, _REPLACES = "_enters", "_replaces"
+# Where an order's whole row is found, and the value that it holds of the column being restated.
+_ADDRESS, _HELD = ("order_id", _ENTERS, "order_date"), "_held"
 
 
 def with_origin(fact: StoredTable) -> StoredTable:
@@ -62,21 +67,34 @@ def replace_orders(fact: StoredTable, orders: DataFrame) -> None:
     both_places = F.array(F.struct(*places), changes.previous(*places))
     moved = orders.select(F.inline(both_places)).dropna(subset="order_date")
 
-    staying = join_on_values(fact.read(), leaving.select("order_id"), ["order_id"], "left_anti")
+    stored = fact.read().withColumns({_ENTERS: F.lit(False), _REPLACES: F.lit(True)})
+    staying = join_on_values(stored, leaving.select("order_id"), ["order_id"], "left_anti")
     entering = orders.withColumns({_ENTERS: F.lit(True), _REPLACES: ~changes.is_new()})
-    merged = staying.withColumns({_ENTERS: F.lit(False), _REPLACES: F.lit(True)}).unionByName(
-        entering.drop(changes.PREVIOUS), allowMissingColumns=True
-    )
+    entering = entering.drop(changes.PREVIOUS)
+    merged = staying.unionByName(entering, allowMissingColumns=True)
     is_recent = F.col(ORDER_YEAR) >= moved.agg(F.min(ORDER_YEAR)).first()[0]
-    # An order may be restated in one column or in both; a struct tells a new null from no change.
     both = _renumbered(merged, moved, is_recent).unionByName(
         _reaveraged(merged, moved, is_recent), allowMissingColumns=True
     )
-    restated = both.groupBy("row").agg(*[F.max(name).alias(name) for name in _SEQUENCE_COLUMNS])
-    row = F.col("row")
-    for name in _SEQUENCE_COLUMNS:
-        row = row.withField(name, F.coalesce(name, F.struct(f"row.{name}"))[name])
-    fact.upsert(restated.select(F.inline(F.array(row))), replaces=F.col(_REPLACES))
+    whole_rows = stored.unionByName(entering, allowMissingColumns=True)
+    fact.upsert(_restated(whole_rows, both), replaces=F.col(_REPLACES))
+
+
+def _restated(whole_rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows that have ``changed`` in one sequence column or in both, with their new values."""
+    key = ["order_id", _ENTERS]
+    values = [F.max(name).alias(name) for name in changed.columns if name not in key]
+    changed = materialize(changed.repartition(*key).groupBy(*key).agg(*values))
+    of_stored = changed.where(~F.col(_ENTERS))
+    is_near = among(of_stored, ORDER_YEAR) & among(of_stored, "order_id")
+    nearby = whole_rows.where(F.col(_ENTERS) | is_near)
+    rows = join_on_values(nearby, changed.drop(ORDER_YEAR).hint("shuffle_hash"), key)
+    return rows.withColumns(
+        {
+            name: F.when(F.col(f"_has_{name}"), F.col(f"_new_{name}")).otherwise(F.col(name))
+            for name in _SEQUENCE_COLUMNS
+        }
+    )
 
 
 def _renumbered(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataFrame:
@@ -89,19 +107,21 @@ def _renumbered(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataF
     def steps(customers: DataFrame, years: Column) -> DataFrame:
         nearby = merged.where(years & among(customers, "customer_id"))
         is_later = F.col("order_date") >= F.col("since")
+        row = F.struct(*_ADDRESS, F.col("purchase_seq").alias(_HELD))
         return (
             join_on_values(nearby, customers, ["customer_id"])
-            .groupBy("customer_id", F.when(is_later, F.struct(merged.columns)).alias("row"))
+            .groupBy("customer_id", F.when(is_later, row).alias("row"))
             .agg(F.max(F.when(is_later, 1).otherwise(F.col("purchase_seq"))).alias("step"))
-            .select("*", "row.order_date", "row.order_id")
+            .select("customer_id", "step", "row.*")
         )
 
-    customers = moved.groupBy("customer_id").agg(F.min("order_date").alias("since"))
+    customers = materialize(moved.groupBy("customer_id").agg(F.min("order_date").alias("since")))
     recent = materialize(steps(customers, is_recent))
-    unseeded = join_on_values(customers, recent.where("row IS NULL"), ["customer_id"], "left_anti")
+    is_seed = F.col(_ENTERS).isNull()
+    unseeded = join_on_values(customers, recent.where(is_seed), ["customer_id"], "left_anti")
     all_steps = recent.union(materialize(steps(materialize(unseeded), ~is_recent)))
     numbered = running(all_steps, ["customer_id"], order_sequence(), purchase_seq=(F.sum, "step"))
-    return _changed(numbered.dropna(subset="row"), "purchase_seq")
+    return _changed(numbered.where(~is_seed), "purchase_seq")
 
 
 def _reaveraged(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataFrame:
@@ -112,17 +132,19 @@ def _reaveraged(merged: DataFrame, moved: DataFrame, is_recent: Column) -> DataF
     older = merged.where(~is_recent & among(_in_sequence(counts).where(is_short), "carrier_id"))
     days = materialize(_days_in_reach(counts.union(_daily_orders(older, moved.limit(0)))))
     is_near = among(with_order_year(days), ORDER_YEAR) & in_range_of(days, "order_date")
-    row = F.struct(merged.columns).alias("row")
+    held = F.col("moving_avg_days").alias(_HELD)
     in_reach = join_on_values(carried.where(is_near), days, _CARRIER_DAY).select(
-        *_CARRIER_DAY, "order_id", "delivered_date", "reaverage", row
+        *_ADDRESS, "carrier_id", "delivered_date", "reaverage", held
     )
     averaged = moving_avg_delivery(materialize(in_reach))
     return _changed(averaged.where("reaverage"), "moving_avg_days")
 
 
 def _changed(recomputed: DataFrame, name: str) -> DataFrame:
-    differs = F.col("row")[_ENTERS] | ~F.col(name).eqNullSafe(F.col("row")[name])
-    return recomputed.where(differs).select("row", F.struct(name).alias(name))
+    """The new values of the column ``name``, with a flag that tells a new null from no change."""
+    differs = F.col(_ENTERS) | ~F.col(name).eqNullSafe(F.col(_HELD))
+    new = [F.col(name).alias(f"_new_{name}"), F.lit(True).alias(f"_has_{name}")]
+    return with_order_year(recomputed.where(differs)).select("order_id", _ENTERS, ORDER_YEAR, *new)
 
 
 def _daily_orders(orders: DataFrame, moved: DataFrame) -> DataFrame:

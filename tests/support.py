@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -105,6 +106,23 @@ def stop_after_write(monkeypatch, count: int) -> None:
 
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """How many rows ``action`` reads from files, by an event log of it written to ``folder``."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many bytes ``action`` writes to shuffles."""
+    tasks = task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def bulky_text(seed: int, size: int = 2_000) -> str:
+    """Random text made up for tests. It doesn't compress, so it shows in every shuffle it joins."""
+    return random.Random(seed).randbytes(size // 2).hex()
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of ``action``, by an event log of it written to ``folder``."""
     jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     settings = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -123,8 +141,7 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / name).read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
 def query(data_dir: str, statement: str) -> pa.Table:

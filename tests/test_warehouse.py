@@ -21,6 +21,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     batch,
+    bulky_text,
+    bytes_shuffled,
     day,
     frame,
     numbered,
@@ -222,3 +224,13 @@ def test_small_loads_restate_few_orders_yet_equal_a_rebuild(spark, tmp_path):
         assert_same_rows(project_fact(fact.read()), fact_enriched(staging(spark, received)))
         written = fact.changes(version - 1, version).where(f"{SIGN} > 0").count()
         assert len(load) < written < len(received) / 5
+
+
+def test_restating_a_hot_customer_shuffles_whole_rows_once(spark, tmp_path):
+    received = [record(f"O{n}", dest_region=bulky_text(n)) for n in range(1000)]
+    fact = warehouse.fact_table(spark, str(tmp_path))
+    fact.replace(warehouse.with_order_year(fact_enriched(staging(spark, received))))
+    load = [record("O500", "2025-03-01", 9)]
+    correct = partial(corrections.apply_corrections, fact, batch(spark, load))
+    assert bytes_shuffled(spark, tmp_path, correct) < 1.5 * 1000 * len(bulky_text(0))
+    assert_same_rows(project_fact(fact.read()), fact_enriched(staging(spark, received + load)))
