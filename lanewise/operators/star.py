@@ -1,7 +1,9 @@
 """The star schema and its four many-to-one relationships.
 
 No join here carries a broadcast hint. Spark broadcasts a dimension whose files are small enough;
-a larger one is shuffled, and adaptive execution then splits the partitions of hot keys.
+a larger one is shuffled, and adaptive execution then splits the partitions of hot keys. Customers
+are always shuffled: millions of them fit in a few megabytes of Parquet, yet fill hundreds of
+megabytes in every task that they are broadcast to.
 """
 
 from collections.abc import Callable, Iterable
@@ -81,7 +83,8 @@ def join_carrier(fact: DataFrame, carriers: DataFrame, how: str = "inner") -> Da
 
 def join_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's attributes, null for an unknown customer."""
-    return fact.join(customers, "customer_id", "left")
+    # Hashing each partition's customers lets the orders of a hot one stream past, unsorted.
+    return fact.join(customers.hint("shuffle_hash"), "customer_id", "left")
 
 
 def join_product(fact: DataFrame, products: DataFrame) -> DataFrame:

@@ -107,3 +107,14 @@ def test_the_copies_of_a_hot_order_are_split(lopsided_records):
     conflicts = duplicate_conflicts(lopsided_records)
     assert conflicts.collect() == [("hot", 20_000, 20_000, "dest_region", 0, 59_997)]
     assert "skew=true" in plan_of(conflicts)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_customer_join_holds_neither_all_customers_nor_a_hot_ones_orders(
+    spark, small_dir, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    tables = [read_input(spark, small_dir, n) for n in ("staging_shipments", "customer_master")]
+    plan = plan_of(join_customer(*tables))
+    assert re.search("ShuffledHashJoin.*BuildRight", plan)
+    assert not re.search("Broadcast|Sort", plan)
