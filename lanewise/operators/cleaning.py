@@ -7,8 +7,9 @@ from lanewise.domain import UNKNOWN_STATUS
 from lanewise.functions import shipments
 from lanewise.functions.dates import parse_date
 from lanewise.operators.ordered import running
-from lanewise.operators.relational import computed_once, first_per_group
+from lanewise.operators.relational import computed_once, first_per_group, flag_possible_matches
 from lanewise.sources.schemas import DATE_COLUMNS, RECORD
+from lanewise.sources.scratch import materialize
 
 ARRIVAL = "ingest_seq"
 
@@ -104,3 +105,18 @@ def clean_orders(staging: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame
     Records are validated before duplicates are removed, so an order survives a bad first copy.
     """
     return derive_columns(default_status(dedup_earliest(valid_records(staging), arrival)))
+
+
+def stored_orders(staging: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame:
+    """The twelve record columns of :func:`clean_orders`, stored for jobs that scan them often.
+
+    Most orders are received once. A pass over the ids finds those that may not be, and only their
+    records are sorted and shuffled to choose among them.
+    """
+    hashes = staging.select(F.hash("order_id").alias("hash"))
+    repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
+    records = valid_records(staging).select(*RECORD.names, *{arrival} - {None, *RECORD.names})
+    records = materialize(flag_possible_matches(records, "order_id", repeated, "_contested"))
+    contested = F.col("_contested")
+    winners = materialize(dedup_earliest(records.where(contested), arrival))
+    return default_status(records.where(~contested).union(winners)).select(*RECORD.names)

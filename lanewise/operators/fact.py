@@ -8,8 +8,7 @@ from lanewise.functions.arithmetic import rounded_ratio
 from lanewise.functions.shipments import actual_days, order_sequence
 from lanewise.operators import cleaning
 from lanewise.operators.ordered import number_rows, trailing
-from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT, RECORD
-from lanewise.sources.scratch import materialize
+from lanewise.sources.schemas import BASIC_FACT, ENRICHED_FACT
 
 
 def purchase_sequence(orders: DataFrame) -> DataFrame:
@@ -39,9 +38,8 @@ def moving_avg_delivery(
 
 
 def with_sequence_columns(orders: DataFrame) -> DataFrame:
-    """Add both columns that depend on an order's predecessors."""
-    stored = materialize(orders)
-    return moving_avg_delivery(purchase_sequence(stored), source=stored)
+    """Add both columns that depend on an order's predecessors. ``orders`` should be stored."""
+    return moving_avg_delivery(purchase_sequence(orders), source=orders)
 
 
 def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:
@@ -52,7 +50,7 @@ def project_fact(orders: DataFrame, enriched: bool = True) -> DataFrame:
 def fact_enriched(staging: DataFrame, arrival: str | None = cleaning.ARRIVAL) -> DataFrame:
     """The 18-column fact: each order's earliest valid record, with sequence and moving average."""
     # The derived columns are cheaper to work out again than to carry through two shuffles.
-    orders = cleaning.clean_orders(staging, arrival).select(*RECORD.names)
+    orders = cleaning.stored_orders(staging, arrival)
     return project_fact(cleaning.derive_columns(with_sequence_columns(orders)))
 
 

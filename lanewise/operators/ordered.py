@@ -50,7 +50,7 @@ def running(
     An aggregate is a pair of a function and its input. The function must be able to combine its
     own results, as ``F.sum``, ``F.min`` and ``F.max`` do. Without ``by`` all rows form one group.
     """
-    blocks = _Blocks(rows if source is None else source, by, order, aggregates, _KEYS_PER_BLOCK)
+    blocks = _Blocks(rows if source is None else source, by, order, aggregates)
     # Only one group can run on from a block into the next, and one row sums up its past.
     group = F.col("_group")
     runs_on = F.col(_KEY)["group"].eqNullSafe(blocks.group_at_end())
@@ -83,10 +83,9 @@ def trailing(
     if length < 1:
         raise ValueError("A trailing window holds at least one row")
     # No block is shorter than the window, so the end of one block is all that the next one needs.
-    min_rows = max(_KEYS_PER_BLOCK, length)
-    blocks = _Blocks(rows if source is None else source, by, order, aggregates, min_rows)
+    blocks = _Blocks(rows if source is None else source, by, order, aggregates, length)
     keys = [*by, *blocks.order]
-    ends = top_per_group(blocks.source, [_BLOCK], [F.desc(key) for key in keys], length - 1, "_n")
+    ends = top_per_group(blocks.tails(), [_BLOCK], [F.desc(key) for key in keys], length - 1, "_n")
     return blocks.window(rows, ends.select(_BLOCK, *keys, *aggregates), 1 - length)
 
 
@@ -110,7 +109,7 @@ class _Blocks:
         by: Sequence[str],
         order: Sequence[Column | str],
         aggregates: dict[str, Aggregate],
-        min_rows: int,
+        tail_rows: int = 1,
     ):
         self.by = by
         self.order = [key if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order)]
@@ -120,9 +119,15 @@ class _Blocks:
         }
         keys = self._keyed(source).select(_KEY)
         self._key_type = keys.schema[_KEY].dataType
-        self._bounds = _quantiles_as_json(keys, min_rows)
+        spacing = max(_KEYS_PER_BLOCK, tail_rows)
+        self._bounds, self._tail_starts = _quantiles_as_json(keys, spacing, tail_rows)
         self.source = self._placed(source)
 
+    def tails(self) -> DataFrame:
+        """The end of each block that another one follows, at least ``tail_rows`` long."""
+        start = F.get(self._constant(self._tail_starts), F.col(_BLOCK))
+        return self.source.where(F.col(_KEY) >= start)
+
     def group_at_end(self) -> Column:
         """The group in which a row's block ends and the next one begins."""
         return F.get(self._constant(self._bounds)["group"], F.col(_BLOCK))
@@ -169,16 +174,19 @@ def _block_count(spark: SparkSession, rows: int) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful, _MAX_BLOCKS)
 
 
-def _quantiles_as_json(keys: DataFrame, spacing: int) -> list[str]:
+def _quantiles_as_json(keys: DataFrame, spacing: int, lead: int) -> tuple[list[str], list[str]]:
     """Every ``spacing``-th of a sorted random draw of keys, about one for each block.
 
+    The second list has the keys drawn ``lead`` places earlier, so at least as many rows earlier.
     The draw decides how evenly the work is spread, and has no bearing on the result.
     """
     total = keys.count()
     if total <= spacing:
-        return []
+        return [], []
     wanted = _block_count(keys.sparkSession, total) * spacing
     drawn = F.sort_array(F.collect_list(_KEY))
-    bounds = F.filter(drawn, lambda _, index: (index > 0) & (index % spacing == 0))
-    as_json = F.transform(bounds, lambda key: F.to_json(key, _EXACT_JSON))
-    return keys.sample(fraction=min(1.0, wanted / total), seed=0).agg(as_json).first()[0]
+    bounds = F.filter("drawn", lambda _, index: (index > 0) & (index % spacing == 0))
+    earlier = F.filter("drawn", lambda _, index: (index + lead) % spacing == 0)
+    as_json = [F.transform(of, lambda key: F.to_json(key, _EXACT_JSON)) for of in (bounds, earlier)]
+    sample = keys.sample(fraction=min(1.0, wanted / total), seed=0)
+    return tuple(sample.agg(drawn.alias("drawn")).select(*as_json).first())

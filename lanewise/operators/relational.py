@@ -10,6 +10,8 @@ from lanewise.sources.scratch import materialize
 
 # The most values that are handed to a scan one by one.
 _LISTED_VALUES = 200
+# The 64-bit words of a bitmap of keys. It is broadcast, so its size is fixed.
+_BITMAP_WORDS = 1 << 20
 
 
 def computed_once(rows: DataFrame, name: str) -> DataFrame:
@@ -94,6 +96,26 @@ def among(keys: DataFrame, name: str) -> Column:
     return is_listed | F.col(name).isNull() if None in values else is_listed
 
 
+def flag_possible_matches(rows: DataFrame, key: str, hashes: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is true wherever ``F.hash(key)`` is in the one column of ``hashes``.
+
+    ``rows`` are not shuffled, so those without the flag can be kept out of a join or a grouping.
+    Some others get it too, about 1.5% for each million hashes; that costs only time.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)))
+
+    wanted, own = F.col(hashes.columns[0]), F.hash(key)
+    bitmap = hashes.groupBy(word(wanted).alias("_word")).agg(F.bit_or(bit(wanted)).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word(own) == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit(own)) != 0
+    return probed.withColumn(flag, is_set).drop("_word", "_bits")
+
+
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates over all of ``rows`` beside each row, without gathering them in one task."""
     rows = materialize(rows)

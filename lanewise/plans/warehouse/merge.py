@@ -20,7 +20,7 @@ from lanewise.operators import changes
 from lanewise.operators.cleaning import clean_orders
 from lanewise.operators.fact import moving_avg_delivery
 from lanewise.operators.ordered import running
-from lanewise.operators.relational import among, in_range_of, join_on_values
+from lanewise.operators.relational import among, flag_possible_matches, in_range_of, join_on_values
 from lanewise.operators.star import ORDER_YEAR
 from lanewise.plans.warehouse.build import ensure_fact
 from lanewise.sources import schemas
@@ -88,6 +88,8 @@ def _restated(whole_rows: DataFrame, changed: DataFrame) -> DataFrame:
     of_stored = changed.where(~F.col(_ENTERS))
     is_near = among(of_stored, ORDER_YEAR) & among(of_stored, "order_id")
     nearby = whole_rows.where(F.col(_ENTERS) | is_near)
+    hashes = changed.select(F.hash("order_id").alias("hash"))
+    nearby = flag_possible_matches(nearby, "order_id", hashes, "_wanted").where("_wanted")
     rows = join_on_values(nearby, changed.drop(ORDER_YEAR).hint("shuffle_hash"), key)
     return rows.withColumns(
         {

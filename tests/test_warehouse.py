@@ -234,3 +234,19 @@ def test_restating_a_hot_customer_shuffles_whole_rows_once(spark, tmp_path):
     correct = partial(corrections.apply_corrections, fact, batch(spark, load))
     assert bytes_shuffled(spark, tmp_path, correct) < 1.5 * 1000 * len(bulky_text(0))
     assert_same_rows(project_fact(fact.read()), fact_enriched(staging(spark, received + load)))
+
+
+def test_a_build_shuffles_orders_without_copies_for_its_two_windows_alone(spark, tmp_path):
+    received = [record(f"O{n}", dest_region=bulky_text(n)) for n in range(1000)]
+    received += [record("O7", "2025-03-01"), record("O8"), record(None), record(None, took=1)]
+    data_dir = write_inputs(tmp_path / "in", staging_shipments=numbered(received))
+    run = partial(build.build_fact, spark, data_dir, str(tmp_path))
+    assert bytes_shuffled(spark, tmp_path, run) < 2.6 * 1000 * len(bulky_text(0))
+    built = project_fact(warehouse.fact_table(spark, str(tmp_path)).read())
+    assert_matches_sql(built, "fact_enriched_build", data_dir)
+
+
+def test_a_crowded_bitmap_of_order_ids_changes_no_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.relational._BITMAP_WORDS", 1)
+    merged = merge.run_fact_incremental_merge(spark, odd_dir)
+    assert_matches_sql(merged, "fact_incremental_merge", odd_dir)
