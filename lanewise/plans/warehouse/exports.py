@@ -9,9 +9,9 @@ from lanewise.operators.fact import fact_basic, fact_enriched
 from lanewise.operators.star import Star, join_star
 from lanewise.sources import schemas
 from lanewise.sources.concurrency import run_together
-from lanewise.sources.csv_files import write_csv
+from lanewise.sources.csv_files import read_csv, write_csv
 from lanewise.sources.inputs import check_inputs, read_input
-from lanewise.sources.scratch import keeps_only_result, materialize, output_folder
+from lanewise.sources.scratch import materialize, output_folder, scratch_scope
 from lanewise.sources.star_csv import headers_of, read_staging, read_star_csv, write_star_csv
 from lanewise.sources.warehouse import STAR_INPUTS, TABLE_FOLDERS, derive_star
 
@@ -40,16 +40,18 @@ def wide_orders(star: Star) -> DataFrame:
     return wide.withColumnRenamed("region", "customer_region")
 
 
-@keeps_only_result
+@scratch_scope()
 def files_to_fact(spark: SparkSession, staging_dir: str, output_dir: str) -> DataFrame:
     """Clean a folder of staging CSV files into the fact, and export that as CSV for the dashboard.
 
     Headers are Spanish on both sides. The files have no order of arrival, so the records' own
-    values decide between copies of the same date. Returns the fact.
+    values decide between copies of the same date. Returns the fact as a scan of the export, which
+    is its only copy and is replaced by the next run.
     """
-    fact = materialize(fact_enriched(read_staging(spark, staging_dir, spanish=True), arrival=None))
-    write_csv(fact, f"{output_dir}/{TABLE_FOLDERS['fact']}", headers_of("fact", spanish=True))
-    return fact
+    fact = fact_enriched(read_staging(spark, staging_dir, spanish=True), arrival=None)
+    path, headers = f"{output_dir}/{TABLE_FOLDERS['fact']}", headers_of("fact", spanish=True)
+    write_csv(fact, path, headers)
+    return read_csv(spark, path, schemas.ENRICHED_FACT, headers, exported_only=True)
 
 
 def run_staging_files_to_fact(

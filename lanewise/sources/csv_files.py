@@ -57,12 +57,17 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    headers: Mapping[str, str] | None = None,
+    exported_only: bool = False,
 ) -> DataFrame:
     """Read CSV files under a declared schema. Empty fields, quoted or not, are null.
 
     ``headers`` maps column names to the names that the files carry. An unexpected header, or a
-    value that doesn't fit its column, fails the job.
+    value that doesn't fit its column, fails the job. ``exported_only`` passes over the files in
+    the folder that :func:`write_csv` didn't put there.
     """
     in_file = {field.name: (headers or {}).get(field.name, field.name) for field in schema}
     # Tools that hold whole numbers with gaps as floats write 3 as "3.0".
@@ -76,6 +81,8 @@ def read_csv(
     if filesystem.is_complete(spark, path):
         # Only files from elsewhere need their line ending guessed, which costs them any NULs.
         reader = reader.option("lineSep", _LINE_END)
+    if exported_only:
+        reader = reader.option("pathGlobFilter", _ANY_FILE_NAME)
     return reader.csv(path).select(
         *[F.col(in_file[field.name]).cast(field.dataType).alias(field.name) for field in schema]
     )

@@ -32,6 +32,7 @@ from tests.support import (
     rows_read,
     staging,
     stop_after_write,
+    task_metrics,
     write_inputs,
 )
 
@@ -250,3 +251,14 @@ def test_a_crowded_bitmap_of_order_ids_changes_no_result(spark, odd_dir, monkeyp
     monkeypatch.setattr("lanewise.operators.relational._BITMAP_WORDS", 1)
     merged = merge.run_fact_incremental_merge(spark, odd_dir)
     assert_matches_sql(merged, "fact_incremental_merge", odd_dir)
+
+
+def test_the_exported_fact_is_written_once_and_read_without_other_files(spark, tmp_path):
+    received = numbered([record(f"O{n}", took=n % 7) for n in range(50)])
+    data_dir = write_inputs(tmp_path / "in", staging_shipments=received)
+    run = partial(exports.run_staging_files_to_fact, spark, data_dir, str(tmp_path))
+    tasks = task_metrics(spark, tmp_path, run)
+    # The staging files, the cleaned records and the export.
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == 3 * 50
+    (tmp_path / "file_exchange/fact_shipments/notes.txt").write_text("for the dashboard")
+    assert_matches_sql(run(), "staging_files_to_fact", data_dir)
