@@ -10,6 +10,7 @@ from lanewise import catalog
 from lanewise.operators.fact import fact_enriched
 from lanewise.operators.star import join_customer
 from lanewise.plans.dashboard import kpis, pages, trends
+from lanewise.plans.delivery import backlog
 from lanewise.plans.staging.quality import duplicate_conflicts
 from lanewise.plans.warehouse.build import run_warehouse_refresh
 from lanewise.sources import schemas
@@ -118,3 +119,19 @@ def test_a_customer_join_holds_neither_all_customers_nor_a_hot_ones_orders(
     plan = plan_of(join_customer(*tables))
     assert re.search("ShuffledHashJoin.*BuildRight", plan)
     assert not re.search("Broadcast|Sort", plan)
+
+
+def test_the_overdue_queue_meets_customers_apart_from_the_sort_of_all_records(
+    spark, small_dir, monkeypatch
+):
+    plans = []
+
+    def note_and_materialize(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(backlog, "materialize", note_and_materialize)
+    backlog.run_overdue_order_queue(spark, small_dir)
+    [plan] = [plan for plan in plans if "customer_master" in plan]
+    assert "Broadcast" not in plan
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2
