@@ -101,14 +101,15 @@ def join_star(star: Star, columns: Iterable[str]) -> DataFrame:
     """The fact, joined to just the dimensions that hold ``columns``. No order is lost."""
     rows = star.fact
     wanted = set(columns) - set(rows.columns)
-    if wanted & set(schemas.CALENDAR.names):
-        rows = join_calendar(rows, star.calendar)
-    if wanted & set(schemas.CARRIER.names):
-        rows = join_carrier(rows, star.carriers, "left")
+    # The joins that may shuffle the orders come first, while those are still narrow.
     if wanted & set(schemas.PRODUCT.names):
         rows = join_product(rows, star.products)
     if wanted & set(schemas.CUSTOMER.names):
         rows = join_customer(rows, star.customers)
+    if wanted & set(schemas.CALENDAR.names):
+        rows = join_calendar(rows, star.calendar)
+    if wanted & set(schemas.CARRIER.names):
+        rows = join_carrier(rows, star.carriers, "left")
     unknown = sorted(wanted - set(rows.columns))
     if unknown:
         raise ValueError(f"The star has no column {', '.join(unknown)}")

@@ -262,3 +262,15 @@ def test_the_exported_fact_is_written_once_and_read_without_other_files(spark, t
     assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == 3 * 50
     (tmp_path / "file_exchange/fact_shipments/notes.txt").write_text("for the dashboard")
     assert_matches_sql(run(), "staging_files_to_fact", data_dir)
+
+
+def test_the_reloaded_star_shuffles_no_carrier_attributes_with_the_orders(spark, tmp_path):
+    data_dir = write_inputs(
+        tmp_path / "in",
+        staging_shipments=numbered([record(f"O{n}", carrier_id=f"K{n}") for n in range(200)]),
+        customer_master=[("C1", "Trade", "North", 3)],
+        carrier_master=[(f"K{n}", bulky_text(n), 3) for n in range(200)],
+    )
+    wide = exports.run_star_csv_reload(spark, data_dir)
+    assert bytes_shuffled(spark, tmp_path, wide.collect) < 0.5 * 200 * len(bulky_text(0))
+    assert_matches_sql(wide, "star_csv_reload", data_dir)
