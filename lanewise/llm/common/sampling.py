@@ -17,27 +17,33 @@ def with_draw(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"text": text, "cost": cost, "draw": uniform(text, seed=0)})
 
 
-def draw_sample(rows: DataFrame, max_bytes: int) -> pa.Table:
+def draw_sample(rows: DataFrame, max_bytes: int, texts: DataFrame | None = None) -> pa.Table:
     """A repeatable random sample of ``label`` and ``text``, of ``max_bytes`` at most.
 
     Each label has an equal share of the bytes. Texts are whole, copies count once, and a text
     that alone exceeds its label's share is passed over. Rows without a label are left out.
+
+    Where the labels come from a join, leave ``text`` out of ``rows`` and pass the table from before
+    the join as ``texts``. Only the drawn texts are then fetched, however rare a label is.
     """
     rows = rows.where(F.col("label").isNotNull() & (F.col("cost") <= max_bytes))
     totals = dict(rows.groupBy("label").agg(F.sum("cost")).collect())
     if not totals:
-        return rows.select("label", "text").limit(0).toArrow()
+        return rows.select("label", F.lit("").alias("text")).limit(0).toArrow()
     share = max_bytes // len(totals)
     chances = F.map_from_arrays(F.lit(list(totals)), F.lit([share / n for n in totals.values()]))
     draw = F.col("draw")
     # The first condition says no more than the second, but can be tested before labels are joined.
     drawn = (draw < share / min(totals.values())) & (draw < chances[F.col("label")])
+    rows, max_rows = rows.where(drawn & (F.col("cost") <= share)), max_bytes // _ROW_BYTES
+    if texts is not None:
+        chosen = rows.dropDuplicates(["draw", "label", "cost"]).orderBy("draw", "label")
+        rows = texts.join(F.broadcast(chosen.limit(max_rows)), rows.drop("label").columns)
     return (
-        rows.where(drawn & (F.col("cost") <= share))
-        .select("draw", "label", "cost", "text")
+        rows.select("draw", "label", "cost", "text")
         .distinct()
         .orderBy("draw", "label")
-        .limit(max_bytes // _ROW_BYTES)
+        .limit(max_rows)
         .withColumn("spent", F.sum("cost").over(Window.orderBy("draw", "label")))
         .where(F.col("spent") <= max_bytes)
         .select("label", "text")

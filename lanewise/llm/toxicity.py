@@ -74,8 +74,8 @@ def fit_toxicity_model(
     """
     marks = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marks = marks.agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    labelled = with_draw(docs.select("doc_id", "text")).join(marks, "doc_id")
-    sample = draw_sample(labelled, max_sample_bytes)
+    drawable = with_draw(docs.select("doc_id", "text"))
+    sample = draw_sample(drawable.drop("text").join(marks, "doc_id"), max_sample_bytes, drawable)
     texts, toxic = sample["text"].to_pylist(), sample["label"].to_numpy()
     if len(set(toxic)) < 2:
         odds = (toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)

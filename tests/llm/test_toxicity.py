@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.llm.common.sampling import draw_sample, with_draw
 from lanewise.llm.jobs import run_toxicity
 from lanewise.llm.toxicity import fit_toxicity_model, log_count_ratios, score_toxicity
 from tests.llm import support
 from tests.llm.support import by_id, documents, prose
+from tests.support import bulky_text, bytes_shuffled
 
 LABELS = "doc_id long, toxic int"
 
@@ -67,3 +69,21 @@ def test_odd_rows_and_labels_still_give_scores(spark, labels):
     assert rows[0] == rows[1] and rows[0].kept == "mine"
     assert len({row.score for row in rows if not support.words_of(row.text)}) == 1
     assert score_toxicity(support.no_documents(spark), model).collect() == []
+
+
+def test_a_rare_label_does_not_shuffle_the_corpus(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [bulky_text(i) for i in range(1000)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(1000)], LABELS)
+    shuffled = bytes_shuffled(spark, tmp_path, lambda: fit_toxicity_model(docs, labels, 50_000))
+    assert shuffled < sum(map(len, texts)) / 4
+
+
+def test_fetching_texts_after_the_draw_gives_the_same_sample(spark):
+    drawable = with_draw(documents(spark, [None, "", *(prose(i % 60, 30) for i in range(198))]))
+    labels = spark.range(150).selectExpr("id AS doc_id", "int(id % 7 = 0) AS label")
+    labelled = drawable.join(labels, "doc_id")
+    expected = draw_sample(labelled, 8_000).to_pylist()
+    assert {row["label"] for row in expected} == {0, 1}
+    assert draw_sample(labelled.drop("text"), 8_000, drawable).to_pylist() == expected
