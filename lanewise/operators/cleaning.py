@@ -107,6 +107,18 @@ def clean_orders(staging: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame
     return derive_columns(default_status(dedup_earliest(valid_records(staging), arrival)))
 
 
+def orders_where(staging: DataFrame, condition: Column, arrival: str | None = ARRIVAL) -> DataFrame:
+    """The rows of :func:`clean_orders` that meet ``condition``, for when few of them do.
+
+    An order can meet it only if one of its records does. A first pass finds those orders, and only
+    their records are sorted and shuffled: all of them, since the one that counts may not meet it.
+    """
+    meeting = derive_columns(default_status(valid_records(staging))).where(condition)
+    hashes = meeting.select(F.hash("order_id").alias("hash"))
+    records = flag_possible_matches(staging, "order_id", hashes, "_wanted")
+    return clean_orders(records.where("_wanted").drop("_wanted"), arrival).where(condition)
+
+
 def stored_orders(staging: DataFrame, arrival: str | None = ARRIVAL) -> DataFrame:
     """The twelve record columns of :func:`clean_orders`, stored for jobs that scan them often.
 

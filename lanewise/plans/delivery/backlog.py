@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lanewise.domain import REPORTED_DAYS, REPORTING_DATE, DateRange
 from lanewise.functions import shipments
 from lanewise.functions.arithmetic import MONEY_TOTAL, or_zero
+from lanewise.operators.cleaning import orders_where
 from lanewise.operators.ordered import number_rows
 from lanewise.operators.periods import fill_periods
 from lanewise.operators.star import join_customer
+from lanewise.sources.inputs import read_input
 from lanewise.sources.scratch import materialize
 from lanewise.sources.warehouse import derive_star, read_orders
 
@@ -58,25 +60,31 @@ def open_backlog_daily(fact: DataFrame, period: DateRange = REPORTED_DAYS) -> Da
     )
 
 
+def _is_overdue(as_of: date) -> Column:
+    today, delivered = F.lit(as_of), F.col("delivered_date")
+    return (
+        F.coalesce(delivered > today, F.lit(True))
+        & ~shipments.is_cancelled()
+        & (F.col("promised_date") < today)
+        & (F.col("order_date") <= today)
+    )
+
+
 def overdue_order_queue(
     orders: DataFrame, customers: DataFrame, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Undelivered orders past their promise, numbered per carrier: oldest, then dearest first."""
-    today, delivered = F.lit(as_of), F.col("delivered_date")
-    overdue = orders.where(
-        (F.col("order_date") <= today)
-        & (F.col("promised_date") < today)
-        & (delivered.isNull() | (delivered > today))
-        & ~shipments.is_cancelled()
+    overdue = orders.where(_is_overdue(as_of)).select(
+        "order_id", "carrier_id", "customer_id", "promised_date", "sales_amount", "ingest_seq"
     )
-    queue = join_customer(overdue, customers).select(
+    queue = join_customer(materialize(overdue), customers).select(
         "order_id",
         "carrier_id",
         "customer_id",
         "segment",
         "promised_date",
         "sales_amount",
-        F.datediff(today, "promised_date").alias("days_overdue"),
+        F.datediff(F.lit(as_of), "promised_date").alias("days_overdue"),
         "ingest_seq",
     )
     urgency = ["promised_date", -F.col("sales_amount"), "ingest_seq"]
@@ -95,5 +103,5 @@ def run_overdue_order_queue(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The overdue orders, in the order in which each carrier should be chased for them."""
-    star = derive_star(spark, data_dir)
-    return overdue_order_queue(star.fact, star.customers, as_of)
+    orders = orders_where(read_input(spark, data_dir, "staging_shipments"), _is_overdue(as_of))
+    return overdue_order_queue(orders, derive_star(spark, data_dir).customers, as_of)

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.sources.schemas import INPUTS, check_schema
 
+# To drop copies, a task sorts all the records of its split, which take several times their size in
+# Parquet. So these tables are cut finer than Spark would, at about a million records.
+_SORTED_BY_SPLIT = ("staging_shipments", "staging_batch")
+_SPLIT_SETTING, _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes", "32m"
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where ``table`` lies in an input folder."""
@@ -11,8 +16,26 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan an input table under its declared schema."""
-    return spark.read.schema(INPUTS[table]).parquet(input_path(data_dir, table))
+    """Scan an input table under its declared schema.
+
+    Shipment records come in small splits, unless the session has chosen a split size.
+    """
+    schema, path = INPUTS[table], input_path(data_dir, table)
+    if table not in _SORTED_BY_SPLIT or spark.conf.get(_SPLIT_SETTING, None):
+        return spark.read.schema(schema).parquet(path)
+    # A scan is split as the session that opened it says, and a union runs in that of its left side.
+    records = _with_small_splits(spark).read.schema(schema).parquet(path)
+    return spark.range(0).select().limit(0).unionByName(records, allowMissingColumns=True)
+
+
+def _with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` but for the split size, so that no other scan is affected."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set(_SPLIT_SETTING, _SPLIT_SIZE)
+    return session
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *tables: str) -> None:

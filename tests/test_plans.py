@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from lanewise.sources import schemas
 from lanewise.sources.inputs import read_input
 from lanewise.sources.scratch import materialize
 from lanewise.sources.tables import StoredTable
+from lanewise.sources.warehouse import read_orders
+from tests import support
 
 
 @pytest.fixture(autouse=True)
@@ -135,3 +138,43 @@ def test_the_overdue_queue_meets_customers_apart_from_the_sort_of_all_records(
     [plan] = [plan for plan in plans if "customer_master" in plan]
     assert "Broadcast" not in plan
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
+
+
+def test_the_overdue_queue_sorts_only_the_records_of_orders_that_may_be_overdue(spark, tmp_path):
+    record = support.record
+    records = [record(f"D{n}", customer_id=support.bulky_text(n)) for n in range(500)]
+    records += [record("open", took=None), record("open")]
+    records += [record("closed", took=None), record("closed", "2025-03-02")]
+    records += [record("rebooked", sales_amount=0), record("rebooked", took=None, status=None)]
+    records += [record(None), record(None, "2025-03-01", delivered_date="2025-3-4")]
+    folder = support.write_inputs(tmp_path / "in", staging_shipments=support.numbered(records))
+    positions = {}
+
+    def run() -> None:
+        queue = backlog.run_overdue_order_queue(spark, folder)
+        positions.update(queue.select("order_id", "queue_position").collect())
+
+    shuffled = support.bytes_shuffled(spark, tmp_path, run)
+    assert positions == {None: 1, "open": 2, "rebooked": 3}
+    assert shuffled < 50_000
+
+
+def test_the_records_that_a_task_sorts_do_not_grow_with_staging(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", "1")
+    # Each small file counts as 8 MB towards a split.
+    configure("spark.sql.files.openCostInBytes", "8m")
+    table, settings = tmp_path / "staging_shipments.parquet", spark.conf.getAll
+    table.mkdir()
+
+    def most_in_a_task(files: int) -> int:
+        for n, record in enumerate(support.numbered(support.record(f"O{n}") for n in range(files))):
+            pq.write_table(support.arrow_table([record], schemas.STAGING), table / f"{n}.parquet")
+        orders = read_orders(spark, str(tmp_path))
+        assert orders.sparkSession is spark and orders.count() == files
+        tasks = support.task_metrics(spark, tmp_path, orders.collect)
+        return max(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    assert most_in_a_task(6) == most_in_a_task(24) == 4
+    assert spark.conf.getAll == settings
+    configure("spark.sql.files.maxPartitionBytes", "64m")
+    assert most_in_a_task(24) == 8
